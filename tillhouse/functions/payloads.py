@@ -17,7 +17,7 @@ _END_MARK = "__end_of_payload"
 
 # Text on which a lenient parser agrees with a strict one: it ends at its first closing brace and has no apostrophe
 # or control character.
-_PLAIN_OBJECT = r"\A[^}'\x00-\x1f]*+\}\z"
+_PLAIN_OBJECT = r"\A[^}'\x00-\x1f]*\}\z"
 
 
 def json_object_sql(text: str, keys: Iterable[str] = ()) -> str:

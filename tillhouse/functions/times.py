@@ -34,8 +34,9 @@ def parse_time(text: Column | str) -> Column:
 
 def nearest_second_sql(time: str) -> str:
     """SQL that rounds the expression ``time`` to the nearest second, halves up. It is text so that views can use it."""
-    shifted = f"({time} + INTERVAL '0.5' SECOND)"
-    return f"{shifted} - make_dt_interval(0, 0, 0, extract(SECOND FROM {shifted}) % 1)"
+    origin = f"TIMESTAMP_NTZ '{datetime.min.isoformat(' ')}'"
+    whole_seconds = f"CAST({time} - {origin} + INTERVAL '0.5' SECOND AS BIGINT)"
+    return f"{origin} + CAST({whole_seconds} AS INTERVAL SECOND)"
 
 
 def day_of(time: Column | str) -> Column:

@@ -13,12 +13,12 @@ from tillhouse.sources.warehouse import MARTS, Warehouse
 SKETCH_BITS = 14
 """A HyperLogLog sketch of 2**14 registers takes at most 16 KiB and has a standard error of 0.8%."""
 
-_SCHEMA = "day date, event_count bigint, users binary, sessions binary, month date"
+_SCHEMA = "day date, event_count bigint, users binary, sessions binary"
 
 
 def sketch_table(warehouse: Warehouse) -> KeyedTable:
-    """One row per day with its event count and a sketch each of its users and sessions."""
-    return warehouse.keyed_table(MARTS, "daily_activity_sketches", _SCHEMA, ["day", "month"], partition_by="month")
+    """One row per day with its event count and a sketch each of its users and sessions, stored by month."""
+    return warehouse.keyed_table(MARTS, "daily_activity_sketches", _SCHEMA, ["day"], F.trunc("day", "month"))
 
 
 def _sketch(column: str) -> Column:
@@ -37,12 +37,12 @@ def store_daily_sketches(warehouse: Warehouse, events: DataFrame) -> None:
             _sketch("session_id").alias("sessions"),
         )
     )
-    sketch_table(warehouse).merge(daily.withColumn("month", F.trunc("day", "month")))
+    sketch_table(warehouse).merge(daily)
 
 
 def activity_by_period(sketches: DataFrame) -> DataFrame:
     """Events and estimated distinct users and sessions per day, week and month, from the daily summaries alone."""
-    starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.col("month")}
+    starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return (
         sketches.select("*", F.inline(F.array(*periods)))

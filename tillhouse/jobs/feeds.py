@@ -104,6 +104,14 @@ def feed_outcomes(warehouse: Warehouse, feed: str) -> DataFrame:
     return loaded.unionByName(rejected.select("record_id", F.col("reason").alias("outcome")), allowMissingColumns=True)
 
 
+def _unsettled_records(warehouse: Warehouse, inbound: DataFrame, feed: str) -> DataFrame:
+    """Each record of the feed that has no outcome yet, once. Ids rise with arrival, so older loads are not read."""
+    delivered = inbound.where(F.col("feed") == feed)
+    oldest = delivered.agg(F.min("record_id")).scalar()
+    settled = feed_outcomes(warehouse, feed).select("record_id").where(F.col("record_id") >= oldest)
+    return delivered.distinct().join(settled, "record_id", "left_anti")
+
+
 def load_feed(warehouse: Warehouse, inbound: DataFrame, feed: str, clock: datetime | None = None) -> FeedLoad:
     """Settle every record of ``feed`` that no earlier run has: append it to its raw table, or set it aside.
 
@@ -114,8 +122,7 @@ def load_feed(warehouse: Warehouse, inbound: DataFrame, feed: str, clock: dateti
     if feed not in LOADABLE_FEEDS:
         raise ValueError(f"The feeds that can be loaded are {', '.join(LOADABLE_FEEDS)}; {feed!r} is not one of them.")
     table = warehouse.raw(FEEDS[feed].name)
-    settled = feed_outcomes(warehouse, feed).select("record_id")
-    records = inbound.where(F.col("feed") == feed).distinct().join(settled, "record_id", "left_anti")
+    records = _unsettled_records(warehouse, inbound, feed)
     judged = pin(fill_defaults(check_records(records, table.spec), table.spec, clock or datetime.now()))
     order = ["record_id"]
     if feed == "signup":

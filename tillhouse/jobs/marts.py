@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults
+from tillhouse.jobs.parallel import in_parallel
 from tillhouse.jobs.product_snapshot import snapshot_table
 from tillhouse.jobs.views import publish_staging_view
 from tillhouse.plans.clickstream import collapse_retries
@@ -20,7 +21,12 @@ from tillhouse.plans.staging import STAGING_MODELS
 from tillhouse.sources.warehouse import MARTS, STAGING, Warehouse
 
 VIEWS = {model.name: model for model in STAGING_MODELS}
-MODELS = (*VIEWS, "dim_date", "dim_user", "dim_product")
+DIMENSION_INPUTS = {
+    "dim_date": (),
+    "dim_user": ("stg_signup_events", "stg_login_events", "stg_orders"),
+    "dim_product": ("stg_products", "stg_order_items", "stg_orders"),
+}
+MODELS = (*VIEWS, *DIMENSION_INPUTS)
 
 
 def build_models(
@@ -35,22 +41,23 @@ def build_models(
         raise ValueError(f"Unknown models {unknown}; choose from {', '.join(MODELS)}.")
     today = (clock or datetime.now()).date()
     run_date = run_date or today
+    dimensions = [name for name in DIMENSION_INPUTS if name in select]
+    needed = set(select).union(*[DIMENSION_INPUTS[name] for name in dimensions])
+    views = {name: publish_staging_view(warehouse, model, clock) for name, model in VIEWS.items() if name in needed}
 
-    @cache
     def build(name: str) -> DataFrame:
-        if name in VIEWS:
-            return publish_staging_view(warehouse, VIEWS[name], clock)
+        inputs = [views[view] for view in DIMENSION_INPUTS[name]]
         if name == "dim_date":
             return warehouse.replace_table(MARTS, name, calendar_dimension(warehouse.spark))
         if name == "dim_user":
-            users = user_dimension(build("stg_signup_events"), build("stg_login_events"), build("stg_orders"), today)
-            return warehouse.replace_table(MARTS, name, users)
-        inputs = build("stg_products"), build("stg_order_items"), build("stg_orders")
+            return warehouse.replace_table(MARTS, name, user_dimension(*inputs, today))
         table = snapshot_table(warehouse)
         table.merge(product_snapshots(*inputs, run_date, run_date))
         return table.read()
 
-    return {name: build(name) for name in select}
+    tables = in_parallel(warehouse.spark, *[partial(build, name) for name in dimensions])
+    built = views | dict(zip(dimensions, tables))
+    return {name: built[name] for name in select}
 
 
 def describe_models(models: dict[str, DataFrame]) -> DataFrame:

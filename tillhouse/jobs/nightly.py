@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import defaults
 from tillhouse.jobs.booking import book_purchases
 from tillhouse.jobs.feeds import load_feed
+from tillhouse.jobs.parallel import in_parallel
 from tillhouse.jobs.product_snapshot import backfill_snapshots, snapshot_table
 from tillhouse.jobs.refunds import pay_cancellations, pay_returns
 from tillhouse.jobs.status import run_notice_pass, run_timed_pass
@@ -31,8 +32,9 @@ def run_nightly(
     """Run the night's jobs on the deliveries in ``inbox_dir``, and return each table's rows before and after.
 
     Each job sees what the earlier ones wrote: a user whose first login arrives tonight can sign up tonight, and a
-    purchase loaded tonight is booked, placed and priced tonight. A job that fails ends the run with its error. Start
-    the run again with the same ``run_time``, and it leaves the same tables as if it had never stopped.
+    purchase loaded tonight is booked, placed and priced tonight. Jobs that share no table run side by side. A job
+    that fails stops those that depend on it and fails the run. Start the run again with the same ``run_time``, and it
+    leaves the same tables as if it had never stopped.
 
     Purchases can arrive months late, so by default the whole product snapshot is refreshed.
     """
@@ -40,14 +42,22 @@ def run_nightly(
     inbound, terms, requests = read_tables(spark, inbox_dir, "inbound_records", "checkout_terms", "return_requests")
     before = dict(count_rows(written_tables(warehouse)).collect())
 
-    for feed in ("login", "signup", "session"):
-        load_feed(warehouse, inbound, feed, run_time)
-    book_purchases(warehouse, terms)
-    run_notice_pass(warehouse, inbound, run_time)
-    run_timed_pass(warehouse, run_time)
-    pay_cancellations(warehouse)
-    pay_returns(warehouse, requests)
-    backfill_snapshots(warehouse, snapshots_from, run_time.date())
+    def load_accounts() -> None:
+        load_feed(warehouse, inbound, "login", run_time)
+        load_feed(warehouse, inbound, "signup", run_time)
+
+    def fulfil_orders() -> None:
+        run_notice_pass(warehouse, inbound, run_time)
+        run_timed_pass(warehouse, run_time)
+        pay_cancellations(warehouse)
+        pay_returns(warehouse, requests)
+
+    def process_sales() -> None:
+        load_feed(warehouse, inbound, "session", run_time)
+        book_purchases(warehouse, terms)
+        in_parallel(spark, fulfil_orders, lambda: backfill_snapshots(warehouse, snapshots_from, run_time.date()))
+
+    in_parallel(spark, load_accounts, process_sales)
 
     rows_before = F.create_map(*[F.lit(value) for entry in before.items() for value in entry])[F.col("table_name")]
     return count_rows(written_tables(warehouse)).select(

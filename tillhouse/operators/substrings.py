@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import pin
 
 GRAM_WIDTHS = (0, 1, 2, 4, 8, 16)
 """The lengths of the indexed substrings. Width 0 lets the empty needle find every text."""
@@ -22,7 +23,7 @@ def count_containing(needles: DataFrame, texts: DataFrame) -> DataFrame:
     Texts are indexed by their substrings of a few widths. A text that contains a needle contains all its substrings,
     so the needle is only compared with the texts under the rarest of its widest ones.
     """
-    postings = (
+    postings = pin(
         texts.where(F.col("text").isNotNull())
         .groupBy("text")
         .agg(F.count("*").alias("copies"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import any_row, sum_or_zero
 from tillhouse.functions.identifiers import ORDER_ID_PATTERN, PRODUCT_ID_PATTERN, USER_ID_PATTERN, has_format
 from tillhouse.functions.money import MONEY_TOTAL, money_or_zero, money_sum, tax_on
+from tillhouse.plans.purchases import first_purchases
 from tillhouse.sources.files import read_raw_tables, read_tables
 
 # check name: (table, column, the table whose column of that name must hold the value)
@@ -87,6 +88,31 @@ def reconcile_payouts(payouts: DataFrame, orders: DataFrame, events: DataFrame)
     )
 
 
+def reconcile_purchases(events: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per order id whose purchase event, header and lines do not agree, with the first ``finding``.
+
+    The three belong together, but no transaction spans their tables. The first event that names an order speaks for it.
+    """
+    listed = F.json_array_length("order_contents")
+    purchases = first_purchases(events).select("order_id", "event_id", listed.alias("listed_lines"))
+    headers = orders.select("order_id", F.lit(True).alias("has_header"))
+    lines = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("stored_lines"))
+    finding = (
+        F.when(F.col("has_header").isNull() & (F.col("stored_lines") > 0), "lines_without_header")
+        .when(F.col("has_header").isNull(), "not_booked")
+        .when(F.col("stored_lines") == 0, "header_without_lines")
+        .when(F.col("event_id").isNull(), "no_purchase_event")
+        .when(~F.col("listed_lines").eqNullSafe(F.col("stored_lines")), "line_count_differs")
+    )
+    return (
+        purchases.join(headers, "order_id", "full")
+        .join(lines, "order_id", "full")
+        .fillna(0, "stored_lines")
+        .select("order_id", "event_id", "listed_lines", "stored_lines", finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per link and format check: the rows checked, those without a value, and those whose value fails.
 
@@ -139,6 +165,11 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_payouts(*tables)
 
 
+def purchase_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, order headers and order lines that are missing one another."""
+    return reconcile_purchases(*read_tables(spark, data_dir, "session_events", "shop_orders", "order_items"))
+
+
 def raw_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dangling links and malformed identifiers in the raw tables."""
     return check_integrity(read_raw_tables(spark, data_dir))

@@ -35,10 +35,14 @@ def gap_quantiles(events: DataFrame) -> DataFrame:
 
 
 def _sketched_counts(users: DataFrame, k: int) -> DataFrame:
-    """Up to ``k`` users who stand out from the sketch's error. Only sketches are shuffled, and merged in two levels."""
+    """Up to ``k`` users who stand out from the sketch's error. Only sketches are shuffled, and merged in two levels.
+
+    The last level groups by a constant because Spark cannot combine zero sketches, as an ungrouped aggregate might.
+    """
     return (
         users.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS}) AS sketch"), F.count("*").alias("events"))
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_USERS}) AS sketch"), F.sum("events").alias("events"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")), "events")
         .toDF("user_id", "approx_events", "total_events")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of, hours_between, seconds_between, week_start
+from tillhouse.functions.aggregates import ratio
+from tillhouse.functions.times import SECONDS_PER_HOUR, day_of, hours_between, seconds_between, week_start
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.ordered import previous_row, scan_groups
 from tillhouse.operators.quantiles import exact_quantiles
@@ -62,6 +63,27 @@ def pair_with_previous_status(events: DataFrame) -> DataFrame:
     )
 
 
+def measure_steps(events: DataFrame) -> DataFrame:
+    """Per allowed step: how often it was taken, its share of the allowed steps out of that status, and the wait before.
+
+    This is the lifecycle as it really runs, cancellation and return rates included.
+    """
+    hours = F.col("dwell_seconds") / SECONDS_PER_HOUR
+    steps = F.count("*")
+    return (
+        pair_with_previous_status(events)
+        .where("is_allowed")
+        .groupBy("from_status", "to_status")
+        .agg(
+            steps.alias("steps"),
+            ratio(steps, F.sum(steps).over(Window.partitionBy("from_status"))).alias("step_share"),
+            F.min(hours).alias("min_hours"),
+            F.avg(hours).alias("mean_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
+
+
 def track_deliveries(events: DataFrame) -> DataFrame:
     """All events, with each delivery's tracking number and carrier replaced by those of the order's first shipment.
 
@@ -141,6 +163,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_with_previous_status(read_table(spark, data_dir, "order_status_events"))
 
 
+def lifecycle_step_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and after how long, orders take each step of the lifecycle."""
+    return measure_steps(read_table(spark, data_dir, "order_status_events"))
+
+
 def carry_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status log with shipment details copied onto deliveries."""
     return track_deliveries(read_table(spark, data_dir, "order_status_events"))

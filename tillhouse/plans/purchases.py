@@ -17,20 +17,27 @@ _WIDE_PRICE = "decimal(18,2)"
 _WIDE_SUM = "decimal(33,2)"
 
 
+def first_purchases(events: DataFrame) -> DataFrame:
+    """For each order id, the first purchase event that names it, with its ``order_contents`` as text."""
+    purchase = F.struct("event_id", "event_time", "user_id", "session_id", "order_contents")
+    return (
+        with_click_fields(events_of_type(events, "purchase"), "order_id", "order_contents")
+        .where(F.col("order_id") != "")
+        .groupBy("order_id")
+        .agg(F.min_by(purchase, "event_id").alias("purchase"))
+        .select("order_id", "purchase.*")
+    )
+
+
 def unbooked_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per purchase that is ready to become an order, with its typed ``lines``.
+    """The ``first_purchases`` that are ready to become an order, with their typed ``lines``.
 
-    The first event that names an order speaks for it; retries are ignored. It is ready if the order is not stored yet
-    and it lists at least one line, each with a whole quantity and a numeric price.
+    One is ready if its order is not stored yet and it lists at least one line, each with a whole quantity and a
+    numeric price.
     """
-    purchases = with_click_fields(events_of_type(events, "purchase"), "order_id", "order_contents")
-    purchase = F.struct("event_id", "event_time", "user_id", "session_id", "order_contents")
     unbooked = (
-        purchases.where(F.col("order_id") != "")
-        .groupBy("order_id")
-        .agg(F.min_by(purchase, "event_id").alias("purchase"))
+        first_purchases(events)
         .join(orders.select("order_id"), "order_id", "left_anti")
-        .select("order_id", "purchase.*")
         .withColumn("lines", record_list("order_contents", {**PURCHASED_LINE_FIELDS, "price": "string"}))
     )
     is_priced = F.forall("lines", lambda line: line["quantity"].isNotNull() & line["price"].rlike(_NUMBER))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import ratio
-from tillhouse.functions.money import MONEY_TOTAL, money_sum
-from tillhouse.functions.times import day_of, week_start
+from tillhouse.functions.money import MONEY_TOTAL, money_or_zero, money_sum
+from tillhouse.functions.times import date_key, day_of, week_start
 from tillhouse.operators.calendar import fill_missing_days, running_total
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.plans.dimensions import dated_lines
+from tillhouse.plans.dimensions import calendar_dimension, dated_lines
 from tillhouse.plans.payouts import completed_payouts
 from tillhouse.sources.files import read_table, read_tables
 from tillhouse.sources.scratch import pin
@@ -40,6 +40,15 @@ def revenue_by_day(orders: DataFrame, payouts: DataFrame) -> DataFrame:
     return fill_missing_days(daily, "revenue_date").withColumn("running_net", running_net)
 
 
+def sales_by_calendar_day(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The calendar dimension with each day's orders and revenue, ready to slice by weekday, week, month or quarter."""
+    daily = orders.groupBy(date_key("order_date").alias("date_key")).agg(
+        F.count("*").alias("order_count"), F.sum("total").alias("revenue")
+    )
+    days = calendar.join(daily, "date_key", "left")
+    return days.fillna(0, "order_count").withColumn("revenue", money_or_zero("revenue"))
+
+
 def best_sellers(items: DataFrame, orders: DataFrame, products: DataFrame, places: int = TOP_PRODUCTS) -> DataFrame:
     """The catalog products with the most revenue in each week and category; the smaller id wins a tie."""
     weekly = (
@@ -86,6 +95,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_day(*read_tables(spark, data_dir, "shop_orders", "refund_return_events"))
 
 
+def calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the calendar dimension with its orders and revenue."""
+    return sales_by_calendar_day(read_table(spark, data_dir, "shop_orders"), calendar_dimension(spark))
+
+
 def weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category in each week."""
     return best_sellers(*read_tables(spark, data_dir, "order_items", "shop_orders", "products"))

@@ -11,11 +11,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def declare_table(spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None) -> None:
-    """Make the catalog table ``name`` show what is in ``location`` now. The table is external: it owns no files."""
+def declare_table(spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str) -> None:
+    """Make the partitioned catalog table ``name`` show what is in ``location`` now. The table owns no files."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {quoted(location)}")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partition_by}) LOCATION {quoted(location)}"
+    )
+    spark.catalog.recoverPartitions(name)

@@ -4,30 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources import folders
-from tillhouse.sources.catalog import declare_table
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.catalog import declare_table, quoted
+from tillhouse.sources.scratch import store
 
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes the stored rows and the batch, and returns the rows that are to be stored for the keys in the batch."""
 
 _BUCKET = "bucket_of_"
+_PERIOD = "period"
 _REPLAYED = "_REPLAYED"
 
 
-def _take_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return batch
-
-
 class KeyedTable:
     """A table in which a merge rewrites only the partitions that its batch touches.
 
-    ``partition_by`` is one of the keys. Without it, rows are spread over hash buckets of the keys: as many as the
-    cluster has cores when the table is created.
+    ``partition_by`` is one of the keys or an expression over them, such as the month of a date. Without it, rows are
+    spread over hash buckets of the keys: as many as the cluster has cores when the table is created.
 
     Plain Parquet has no ``MERGE``. The merged partitions are therefore staged, then written over the old ones, and the
     staged copy is kept until that has succeeded. If the job stops in between, the next merge finishes the overwrite
@@ -41,85 +38,95 @@ class KeyedTable:
         location: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: str | None = None,
+        partition_by: str | Column | None = None,
     ):
-        if partition_by is not None and partition_by not in keys:
-            raise ValueError(f"The partition column {partition_by} must be one of the keys {list(keys)}.")
         self.spark = spark
         self.name = name
         self.location = location
         self.keys = list(keys)
-        self.partition = partition_by or self._bucket_column()
         self._staging = f"{location}_merges"
-        empty = spark.read.schema(schema).parquet()
-        self._columns = empty.columns
-        self._stored_schema = self._with_partition(empty).schema
+        self._partition, self._partition_value = self._partitioning(partition_by)
+        self._no_rows = spark.read.schema(schema).parquet().where(F.lit(False))
+        self._stored_schema = self._as_stored(self._no_rows).schema
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been merged yet."""
-        return self._read_stored().select(self._columns)
+        return self._read_stored().select(self._no_rows.columns) if self._is_written() else self._no_rows
 
-    def merge(self, batch: DataFrame, resolve: Resolver = _take_batch) -> None:
+    def merge(self, batch: DataFrame, combine: Combiner | None = None, remove_where: Column | None = None) -> None:
         """Replace all stored rows whose key occurs in ``batch``, and keep the others. Null is a key like any other.
 
-        By default the whole batch takes their place, repeated keys included. ``resolve`` can combine it with the
-        stored rows instead; a key for which it returns no row is removed.
+        By default the whole batch takes their place, repeated keys included. ``combine`` can make the new rows from the
+        batch and the stored ones instead. New rows that meet ``remove_where`` are not stored, which removes their key.
         """
+
+        def new_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            rows = combine(stored, changes) if combine else changes
+            return self._as_stored(rows if remove_where is None else rows.where(~remove_where.eqNullSafe(True)))
+
         self._finish_stopped_merge()
-        batch = pin(batch)
-        keys = self._with_partition(batch.select(self.keys))
-        touched = self._partitions_of(keys)
-        if touched:
-            stored = self._read_stored().where(F.col(self.partition).isin(touched)).select(self._columns)
-            kept = join_null_safe(stored, keys.distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(resolve(stored, batch).to(stored.schema))
-            with folders.folder_until_success(self.spark, self._staging) as staged:
-                self._with_partition(merged).write.parquet(f"{staged}/rows")
-                folders.mark_complete(self.spark, staged)
-                written = self._overwrite_from(staged)
-                if resolve is not _take_batch:
-                    self._empty_partitions(touched - self._partitions_of(written))
-        folders.touch(self.spark, f"{self.location}/_SUCCESS")
-        declare_table(self.spark, self.name, self.location, self._stored_schema, self.partition)
-
-    def _bucket_column(self) -> str:
-        """The column's name carries the number of buckets, so that every later writer hashes the same way."""
-        existing = folders.matching(self.spark, f"{self.location}/{_BUCKET}*=*")
-        if existing:
-            return existing[0].rpartition("/")[2].partition("=")[0]
-        return f"{_BUCKET}{self.spark.sparkContext.defaultParallelism}"
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.partition in self.keys:
-            return rows
-        buckets = int(self.partition.removeprefix(_BUCKET))
-        return rows.withColumn(self.partition, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int"))
+        if not self._is_written():
+            self._overwrite(new_rows(self._no_rows, batch))
+            return
+        with folders.folder_until_success(self.spark, self._staging) as staged:
+            batch = store(batch, f"{staged}/batch")
+            touched = self._partitions_of(batch)
+            if not touched:
+                return
+            stored = self._read_stored().where(F.col(self._partition).isin(touched))
+            kept = join_null_safe(stored, batch.select(self.keys).distinct(), self.keys, "left_anti")
+            merged = store(kept.unionByName(new_rows(stored.select(self._no_rows.columns), batch)), f"{staged}/merged")
+            folders.mark_complete(self.spark, staged)
+            self._overwrite(merged)
+            if remove_where is not None:
+                self._clear_partitions(touched - self._partitions_of(merged))
+
+    def _partitioning(self, partition_by: str | Column | None) -> tuple[str, Column]:
+        if isinstance(partition_by, Column):
+            return _PERIOD, partition_by
+        if partition_by is not None:
+            if partition_by not in self.keys:
+                raise ValueError(f"The partition column {partition_by} must be one of the keys {self.keys}.")
+            return partition_by, F.col(partition_by)
+        # The column's name carries the number of buckets, so that every later writer hashes the same way.
+        buckets = self.spark.sparkContext.defaultParallelism
+        if existing := folders.matching(self.spark, f"{self.location}/{_BUCKET}*=*"):
+            buckets = int(existing[0].rpartition(_BUCKET)[2].partition("=")[0])
+        return f"{_BUCKET}{buckets}", F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's types, with their partition."""
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._no_rows.schema])
+        missing = F.raise_error(f"{self.name} is partitioned by {self._partition}, which must not be null.")
+        return typed.withColumn(self._partition, F.coalesce(self._partition_value, missing))
 
     def _partitions_of(self, rows: DataFrame) -> set:
-        """One value per day or bucket."""
-        values = {row[0] for row in rows.select(self.partition).distinct().collect()}
-        if None in values:
-            raise ValueError(f"{self.name} is partitioned by {self.partition}, which must not be null.")
-        return values
+        """One value per day, period or bucket."""
+        keys = self._no_rows.unionByName(rows.select(self.keys), allowMissingColumns=True)
+        return {row[0] for row in self._as_stored(keys).select(self._partition).distinct().collect()}
+
+    def _is_written(self) -> bool:
+        return folders.exists(self.spark, self.location)
 
     def _read_stored(self) -> DataFrame:
-        paths = [self.location] if folders.exists(self.spark, self.location) else []
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return self.spark.read.schema(self._stored_schema).parquet(self.location)
 
-    def _overwrite_from(self, staged: str) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema).parquet(f"{staged}/rows")
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, and bring the catalog up to date."""
+        writer = rows.hint("rebalance", self._partition).write.partitionBy(self._partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        return rows
+        declare_table(self.spark, self.name, self.location, self._stored_schema, self._partition)
 
-    def _empty_partitions(self, values: set) -> None:
+    def _clear_partitions(self, values: set) -> None:
         """A dynamic overwrite skips a partition that has lost its last row, so that one is overwritten by name."""
-        nothing = self.spark.read.schema(self._stored_schema).parquet().drop(self.partition)
+        nothing = self._no_rows.drop(self._partition)
         for value in values:
-            nothing.write.mode("overwrite").parquet(f"{self.location}/{self.partition}={value}")
+            target = f"{self.name} PARTITION ({self._partition} = {quoted(str(value))})"
+            self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{nothing}}", nothing=nothing)
 
     def _finish_stopped_merge(self) -> None:
         for staged in folders.completed(self.spark, self._staging):
             if not folders.exists(self.spark, f"{staged}/{_REPLAYED}"):
-                self._overwrite_from(staged)
+                merged = self.spark.read.schema(self._no_rows.schema).parquet(f"{staged}/merged")
+                self._overwrite(self._as_stored(merged))
                 folders.touch(self.spark, f"{staged}/{_REPLAYED}")

@@ -35,13 +35,16 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{folders.folder_until_exit(spark, shared_folder(spark) + '/temporary')}/rows"
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to the unused ``path``, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, the table can be read by
     column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = temporary_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, temporary_path(rows.sparkSession))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources import folders
 from tillhouse.sources.append_table import AppendTable
-from tillhouse.sources.catalog import declare_table, quoted
+from tillhouse.sources.catalog import quoted
 from tillhouse.sources.files import table_path
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TABLES, TableSpec
@@ -36,7 +37,8 @@ class Warehouse:
         self.history_dir = folders.qualified(spark, str(history_dir)) if history_dir else None
         self.prefix = prefix
         self._namespaces: set[str] = set()
-        self._append_tables: dict[tuple[str, str], AppendTable] = {}
+        self._append_tables: dict[str, AppendTable] = {}
+        self._declaring = threading.Lock()
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
@@ -50,9 +52,10 @@ class Warehouse:
             return self.spark.catalog.currentDatabase()
         layer = layer.strip()
         name = f"{self.prefix}{layer}"
-        if name not in self._namespaces:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(f'{self.root}/{layer}')}")
-            self._namespaces.add(name)
+        with self._declaring:
+            if name not in self._namespaces:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(f'{self.root}/{layer}')}")
+                self._namespaces.add(name)
         return name
 
     def location(self, layer: str, name: str) -> str:
@@ -65,16 +68,17 @@ class Warehouse:
 
     def append_table(self, layer: str, spec: TableSpec) -> AppendTable:
         """The insert-only table that ``spec`` declares, created if it is missing."""
-        if (layer, spec.name) not in self._append_tables:
-            name = f"{self.namespace(layer)}.{spec.name}"
-            history = self._history(spec.name) if layer == RAW else None
-            table = AppendTable(self.spark, spec, name, self.location(layer, spec.name), history)
-            table.ensure()
-            self._append_tables[layer, spec.name] = table
-        return self._append_tables[layer, spec.name]
+        name = f"{self.namespace(layer)}.{spec.name}"
+        with self._declaring:
+            if name not in self._append_tables:
+                history = self._history(spec.name) if layer == RAW else None
+                table = AppendTable(self.spark, spec, name, self.location(layer, spec.name), history)
+                table.ensure()
+                self._append_tables[name] = table
+        return self._append_tables[name]
 
     def keyed_table(
-        self, layer: str, name: str, schema: str, keys: Sequence[str], partition_by: str | None = None
+        self, layer: str, name: str, schema: str, keys: Sequence[str], partition_by: str | Column | None = None
     ) -> KeyedTable:
         """A table that is maintained by merging; its first merge creates it."""
         full_name = f"{self.namespace(layer)}.{name}"
@@ -89,10 +93,7 @@ class Warehouse:
     def replace_table(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild a table whole, and return it."""
         full_name = f"{self.namespace(layer)}.{name}"
-        location = self.location(layer, name)
-        rows.write.mode("overwrite").parquet(location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        declare_table(self.spark, full_name, location, rows.schema, None)
+        rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=self.location(layer, name))
         return self.spark.table(full_name)
 
     def _history(self, name: str) -> str | None:

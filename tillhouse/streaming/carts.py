@@ -37,10 +37,6 @@ def open_carts_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(LIVE, "open_carts", schema, ["session_id"])
 
 
-def _drop_closed(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("items_count").isNotNull())
-
-
 def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``open_carts_table`` up to date, removing carts that are emptied or bought.
 
@@ -56,7 +52,7 @@ def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         moves = history.where(F.col("is_add").isNotNull())
         to_replay = lookup(moves, touched.join(bought, "session_id", "left_anti"), "session_id", "left_semi")
         carts = cart_totals(live_lines(to_replay, ordered_sessions(to_replay)))
-        table.merge(touched.join(carts, "session_id", "left"), _drop_closed)
+        table.merge(touched.join(carts, "session_id", "left"), remove_where=F.col("items_count").isNull())
 
     purchases = events_of_type(events, "purchase").where(F.col("session_id").isNotNull())
     entries = cart_moves(events).unionByName(purchases.select("event_id", "session_id"), allowMissingColumns=True)

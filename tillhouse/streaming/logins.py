@@ -33,8 +33,8 @@ def read_successful_logins(warehouse: Warehouse) -> DataFrame:
 
 def daily_activity_table(warehouse: Warehouse) -> KeyedTable:
     """Login attempts and exact distinct users per day, stored by year."""
-    schema = "event_date date, events bigint, unique_users bigint, year int"
-    return warehouse.keyed_table(LIVE, "daily_activity", schema, ["event_date", "year"], partition_by="year")
+    schema = "event_date date, events bigint, unique_users bigint"
+    return warehouse.keyed_table(LIVE, "daily_activity", schema, ["event_date"], F.year("event_date"))
 
 
 def track_daily_activity(logins: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -50,7 +50,6 @@ def track_daily_activity(logins: DataFrame, warehouse: Warehouse) -> DataStreamW
         attempts.union(first_sightings)
         .groupBy("event_date")
         .agg(F.count_if(F.col("user_id").isNull()).alias("events"), F.count("user_id").alias("unique_users"))
-        .withColumn("year", F.year("event_date"))
     )
     table = daily_activity_table(warehouse)
     return for_each_batch(totals, warehouse, "daily_activity", lambda changed, _: table.merge(changed))
@@ -136,7 +135,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logins; returns the live attempts and users per day."""
     warehouse = Warehouse.sandbox(spark)
     drain(track_daily_activity(replay_table(spark, data_dir, "login_events"), warehouse))
-    return daily_activity_table(warehouse).read().drop("year")
+    return daily_activity_table(warehouse).read()
 
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

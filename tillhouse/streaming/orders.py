@@ -15,7 +15,7 @@ from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
 from tillhouse.streaming.runner import drain, for_each_batch, replay_table
 
-_PRICE_KEYS = ["sale_date", "product_id", "unit_price", "month"]
+_PRICE_KEYS = ["sale_date", "product_id", "unit_price"]
 
 
 def order_state_table(warehouse: Warehouse) -> KeyedTable:
@@ -43,10 +43,9 @@ def track_order_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def sold_prices_table(warehouse: Warehouse) -> KeyedTable:
     """Lines and units per day, product and price, stored by month, with the last batch that added to each row."""
     schema = (
-        f"sale_date date, product_id string, unit_price {MONEY}, line_count bigint, units bigint, "
-        "last_batch bigint, month date"
+        f"sale_date date, product_id string, unit_price {MONEY}, line_count bigint, units bigint, last_batch bigint"
     )
-    return warehouse.keyed_table(LIVE, "sold_prices", schema, _PRICE_KEYS, partition_by="month")
+    return warehouse.keyed_table(LIVE, "sold_prices", schema, _PRICE_KEYS, F.trunc("sale_date", "month"))
 
 
 def _add_once(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -67,7 +66,6 @@ def track_sold_prices(items: DataFrame, orders: DataFrame, warehouse: Warehouse)
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = (
             dated_lines(batch, orders, "unit_price", "quantity")
-            .withColumn("month", F.trunc("sale_date", "month"))
             .groupBy(_PRICE_KEYS)
             .agg(F.count("*").alias("line_count"), sum_or_zero("quantity").alias("units"))
         )
@@ -89,4 +87,4 @@ def stream_sold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     orders = read_table(spark, data_dir, "shop_orders")
     drain(track_sold_prices(replay_table(spark, data_dir, "order_items"), orders, warehouse))
-    return sold_prices_table(warehouse).read().drop("last_batch", "month")
+    return sold_prices_table(warehouse).read().drop("last_batch")

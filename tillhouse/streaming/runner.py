@@ -16,7 +16,7 @@ from tillhouse.sources.warehouse import LIVE, Warehouse
 
 REPLAY_BATCHES = 3
 
-_REPLAY_FILE_BYTES = 128 << 20
+_REPLAY_FILE_BYTES = 8 << 20
 
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
