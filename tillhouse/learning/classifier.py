@@ -13,7 +13,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.sources.scratch import pin
 
 RIDGE = 1.0
-"""The penalty on squared weights, against the summed loss. It keeps rare features from deciding a score."""
+"""The penalty on squared coefficients. It keeps rare features from deciding a score, and fades as examples grow."""
 
 
 def learn_probability(examples: DataFrame, label: Column, features: Sequence[Column]) -> Column:
@@ -27,7 +27,10 @@ def learn_probability(examples: DataFrame, label: Column, features: Sequence[Col
     total, positives = merged.agg(sum_or_zero("count"), sum_or_zero(F.col("count") * F.col("label"))).first()
     if not 0 < positives < total:
         return F.lit((positives + 1) / (total + 2))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=RIDGE / total, tol=1e-4)
-    model = regression.fit(merged.withColumn("features", array_to_vector("features")))
+    # Spark starts a row of large weight at a probability next to 0 or 1, from where the fit can diverge. As shares of
+    # the total, the weights give the same model and a start near one half.
+    weighted = merged.withColumns({"features": array_to_vector("features"), "share": F.col("count") / total})
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=RIDGE / total, tol=1e-4)
+    model = regression.fit(weighted)
     log_odds = sum((float(weight) * value for weight, value in zip(model.coefficients, values)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

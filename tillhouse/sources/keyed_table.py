@@ -27,8 +27,8 @@ class KeyedTable:
     spread over hash buckets of the keys: as many as the cluster has cores when the table is created.
 
     Plain Parquet has no ``MERGE``. The merged partitions are therefore staged, then written over the old ones, and the
-    staged copy is kept until that has succeeded. If the job stops in between, the next merge finishes the overwrite
-    first, so no stored row is lost. A table has one writer at a time.
+    staged copy is kept until that has succeeded. If the job stops in between, ``read`` takes those partitions from
+    the staged copy and the next merge finishes the overwrite, so no row is lost. A table has one writer at a time.
     """
 
     def __init__(
@@ -51,7 +51,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been merged yet."""
-        return self._read_stored().select(self._no_rows.columns) if self._is_written() else self._no_rows
+        if not self._is_written():
+            return self._no_rows
+        rows = self._read_stored()
+        for merged in self._stopped_merges().values():
+            rows = rows.where(~F.col(self._partition).isin(self._partitions_of(merged))).unionByName(merged)
+        return rows.select(self._no_rows.columns)
 
     def merge(self, batch: DataFrame, combine: Combiner | None = None, remove_where: Column | None = None) -> None:
         """Replace all stored rows whose key occurs in ``batch``, and keep the others. Null is a key like any other.
@@ -102,8 +107,7 @@ class KeyedTable:
 
     def _partitions_of(self, rows: DataFrame) -> set:
         """One value per day, period or bucket."""
-        keys = self._no_rows.unionByName(rows.select(self.keys), allowMissingColumns=True)
-        return {row[0] for row in self._as_stored(keys).select(self._partition).distinct().collect()}
+        return {row[0] for row in self._as_stored(rows).select(self._partition).distinct().collect()}
 
     def _is_written(self) -> bool:
         return folders.exists(self.spark, self.location)
@@ -124,9 +128,15 @@ class KeyedTable:
             target = f"{self.name} PARTITION ({self._partition} = {quoted(str(value))})"
             self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{nothing}}", nothing=nothing)
 
+    def _stopped_merges(self) -> dict[str, DataFrame]:
+        """The folder and merged rows of a merge that was staged but not finished. There is at most one."""
+        return {
+            staged: self.spark.read.schema(self._stored_schema).parquet(f"{staged}/merged")
+            for staged in folders.completed(self.spark, self._staging)
+            if not folders.exists(self.spark, f"{staged}/{_REPLAYED}")
+        }
+
     def _finish_stopped_merge(self) -> None:
-        for staged in folders.completed(self.spark, self._staging):
-            if not folders.exists(self.spark, f"{staged}/{_REPLAYED}"):
-                merged = self.spark.read.schema(self._no_rows.schema).parquet(f"{staged}/merged")
-                self._overwrite(self._as_stored(merged))
-                folders.touch(self.spark, f"{staged}/{_REPLAYED}")
+        for staged, merged in self._stopped_merges().items():
+            self._overwrite(merged)
+            folders.touch(self.spark, f"{staged}/{_REPLAYED}")
