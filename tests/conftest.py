@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from tests.support import settings
-from tillhouse.operators.skew import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from tests.support import AS_IF_LARGE, settings
 from tillhouse.session import build_session
 from tillhouse.sources.folders import unique_name
 from tillhouse.sources.warehouse import Warehouse
@@ -55,6 +54,5 @@ def warehouse(reopen):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths of large ones: no broadcasts, and hot keys from a few dozen rows."""
-    with settings(spark, {MIN_SLICE_ROWS: 10, SMALL_INPUT_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.skew import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from tillhouse.sources.schemas import TABLES
 
+AS_IF_LARGE = {MIN_SLICE_ROWS: 10, SMALL_INPUT_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+"""Makes small inputs take the paths of large ones: no broadcasts, and hot keys from a few dozen rows."""
+
 
 class Stopped(Exception):
     """Stands for the application being killed."""

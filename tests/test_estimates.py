@@ -38,7 +38,8 @@ def test_gap_quantiles_are_gaps_of_nearly_the_right_rank(spark, large_dir):
         SELECT event_type, list(gap ORDER BY gap) FROM (
             SELECT event_type, date_diff('microsecond', event_time,
                 lead(event_time) OVER (PARTITION BY session_id ORDER BY event_time, event_id)) / 1e6 AS gap
-            FROM session_events WHERE session_id IS NOT NULL AND event_time IS NOT NULL AND event_type <> 'review_submit'
+            FROM session_events
+            WHERE session_id IS NOT NULL AND event_time IS NOT NULL AND event_type <> 'review_submit'
         ) WHERE gap IS NOT NULL GROUP BY ALL ORDER BY event_type
         """
     )

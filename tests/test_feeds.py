@@ -48,7 +48,8 @@ def test_the_nested_payload_is_stored_as_the_same_json_value(spark, warehouse):
     bodies = [f'{{"parameters": {payload}}}' for payload in [*payloads, "null"]]
     bodies.append('{"a": 1, "a": 2, "parameters": {"b": 1}}')
     load = load_feed(warehouse, inbound(spark, "session", *bodies), "session")
-    stored = [text and json.loads(text, parse_float=Decimal) for _, text in values(load.outcomes, "event_id", "parameters")]
+    texts = values(load.outcomes, "event_id", "parameters")
+    stored = [text and json.loads(text, parse_float=Decimal) for _, text in texts]
     assert stored == [*[json.loads(payload, parse_float=Decimal) for payload in payloads], None, {"b": 1}]
 
 

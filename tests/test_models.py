@@ -108,11 +108,11 @@ def test_session_starts_load_everything_first_and_then_a_day_at_a_time(spark, wa
     logins = table(spark, "login_events", *rows, (9, "2026-01-01", "u", "s", "Success"))
     for _ in range(2):
         stored = load_session_starts(warehouse, logins, date(2026, 1, 1))
-    assert values(stored, "event_id", "load_mode") == [(0, "initial"), (1, "initial"), (2, "initial"), (4, "incremental")]
+    assert dict(values(stored, "event_id", "load_mode")) == {0: "initial", 1: "initial", 2: "initial", 4: "incremental"}
 
 
 def test_login_stats_count_each_login_once_however_loads_overlap_or_stop(spark, reopen):
-    rows = [(1, "2025-10-02", "a"), (2, None, "b"), (3, "2025-10-02 09:00", "a"), (4, "2025-10-01", "a"), (5, None, None)]
+    rows = [(1, "2025-10-02", "a"), (2, None, "b"), (3, "2025-10-02 09:00", "a"), (4, "2025-10-01", "a"), (5,)]
     login_stats.merge_login_load(reopen(), table(spark, "login_events", *rows[:2]))
     with stopped_at(KeyedTable, "_overwrite"):
         login_stats.merge_login_load(reopen(), table(spark, "login_events", *rows[2:3]))

@@ -55,12 +55,14 @@ def check_tables(warehouse, expected):
     for name, rows in nightly.written_tables(warehouse).items():
         columns = STATED_SIGNUP_COLUMNS if name == "signup_events" else rows.columns
         payloads = TABLES[name].columns_of_type(JSON) if name in TABLES else []
-        assert_same_rows(rows.select(columns).toArrow(), expected.table(name).to_arrow_table().select(columns), payloads)
+        stated = expected.table(name).to_arrow_table()
+        assert_same_rows(rows.select(columns).toArrow(), stated.select(columns), payloads)
     rejected = " UNION ALL ".join(
         f"SELECT record_id, outcome FROM load_{feed}_events WHERE outcome <> 'loaded'"
         for feed in ("login", "signup", "session")
     )
-    assert values(rejected_records(warehouse).read(), "record_id", "reason") == sorted(expected.sql(rejected).fetchall())
+    set_aside = rejected_records(warehouse).read()
+    assert values(set_aside, "record_id", "reason") == sorted(expected.sql(rejected).fetchall())
 
 
 def test_a_whole_run_and_then_a_second_one(reopen, medium_dir, expected):

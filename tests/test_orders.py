@@ -75,6 +75,21 @@ def test_booking_takes_only_sound_first_purchases_and_survives_a_stop(spark, reo
     assert lines == [(7, "HAS_LINES", "old"), (8, "Z", "pen"), (9, "Z", "mug"), (10, "Z", "mug"), (11, "A", "mug")]
 
 
+def test_booking_searches_each_load_of_the_clickstream_once(spark, warehouse, monkeypatch):
+    terms, read_part, searched = table(spark, "checkout_terms"), AppendTable.read_part, []
+
+    def counting_read(self, part_id):
+        searched.append(part_id)
+        return read_part(self, part_id)
+
+    monkeypatch.setattr(AppendTable, "read_part", counting_read)
+    store(warehouse, "session_events", purchase(1, "A", ("mug", 1, 10)), purchase(2, "EMPTY"))
+    booking.book_purchases(warehouse, terms)
+    store(warehouse, "session_events", purchase(3, "B", ("mug", 1, 10)), purchase(4, "EMPTY", ("mug", 1, 10)))
+    assert values(booking.book_purchases(warehouse, terms), "order_id") == ["B"]
+    assert sorted(searched) == sorted(warehouse.raw("session_events").part_ids())
+
+
 @pytest.fixture
 def three_orders(spark):
     orders = [("1", "2025-10-01 00:30"), ("2", "2025-10-04 00:20"), ("3", "2025-10-04 09:20"), ("undated",)]
@@ -97,7 +112,8 @@ def test_an_order_that_closes_later_has_a_status_but_is_not_open(three_orders):
     as_of = at("2025-10-05")
     history = values(order_state.status_as_of(*three_orders, as_of), "order_id", "current_status")
     assert history == [("1", "shipped"), ("2", "processing"), ("3", "new")]
-    assert values(order_state.orders_due(*three_orders, as_of), "order_id", "urgency") == [("2", "waiting"), ("3", "due")]
+    worklist = order_state.orders_due(*three_orders, as_of)
+    assert values(worklist, "order_id", "urgency") == [("2", "waiting"), ("3", "due")]
     steps = values(timed_steps(*three_orders, as_of), "order_id", "status", "event_time")
     assert steps == [("3", "placed", at("2025-10-04 09:20"))]
 
@@ -147,9 +163,13 @@ def test_notices_move_an_order_one_step_per_pass(spark, reopen):
 
 def test_a_catch_up_equals_its_passes_run_one_by_one(spark):
     rng, start, days = random.Random(7), at("2025-12-01"), 6
-    orders = table(spark, "shop_orders", *[(f"{n}", start + timedelta(hours=12 * rng.randrange(50))) for n in range(150)])
+
+    def within(half_days):
+        return start + timedelta(hours=12 * rng.randrange(half_days))
+
+    orders = table(spark, "shop_orders", *[(f"{number}", within(50)) for number in range(150)])
     statuses = ["delivered"] * 5 + ["shipped", "final", None]
-    log = [(f"{rng.randrange(150)}", rng.choice(statuses), start + timedelta(hours=12 * rng.randrange(30))) for _ in range(150)]
+    log = [(f"{rng.randrange(150)}", rng.choice(statuses), within(30)) for _ in range(150)]
     given = table(spark, "order_status_events", *status_log(*log))
     (resume_day,) = values(resume_point(orders, given))
     assert resume_day == date(2025, 12, 16)
@@ -158,7 +178,8 @@ def test_a_catch_up_equals_its_passes_run_one_by_one(spark):
     for number in range(days):
         day = resume_day + timedelta(days=number)
         events = table(spark, "order_status_events", *status_log(*log))
-        emitted = values(timed_steps(orders, events, datetime.combine(day, time.min)), "order_id", "status", "event_time")
+        steps = timed_steps(orders, events, datetime.combine(day, time.min))
+        emitted = values(steps, "order_id", "status", "event_time")
         log += emitted
         expected += [(*step, number + 1, day) for step in emitted]
     assert {step[3] for step in expected} == set(range(1, days + 1))
@@ -174,7 +195,8 @@ def test_a_catch_up_without_events_starts_at_the_first_order(warehouse):
 
 
 def test_each_refunded_order_is_paid_once_by_its_cause(spark, warehouse):
-    store(warehouse, "shop_orders", *[{"order_id": name, "total": "53.95"} for name in ("CANCELLED", "RETURNED", "PAID")])
+    orders = [{"order_id": name, "total": "53.95"} for name in ("CANCELLED", "RETURNED", "PAID")]
+    store(warehouse, "shop_orders", *orders)
     log = status_log(
         ("CANCELLED", "cancelled", "2025-10-01"),
         ("CANCELLED", "shipped", "2025-10-02"),
@@ -200,5 +222,6 @@ def test_each_refunded_order_is_paid_once_by_its_cause(spark, warehouse):
     assert cancellation[:5] == (6, "CANCELLED", "refund", at("2025-10-03"), Decimal("53.95"))
     assert cancellation[5:] == (None, "customer_cancelled", "completed")
     assert returned[:5] == (7, "RETURNED", "return", at("2025-10-02"), Decimal("55.50"))
-    assert [(line["product_id"], line["refund_amount"]) for line in json.loads(returned[5])] == [("mug", 30), ("lamp", 25.5)]
+    listed = [(line["product_id"], line["refund_amount"]) for line in json.loads(returned[5])]
+    assert listed == [("mug", 30), ("lamp", 25.5)]
     assert returned[6:] == (None, "completed")

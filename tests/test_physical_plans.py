@@ -45,7 +45,8 @@ def test_a_backfill_scans_each_table_once_and_pushes_its_days_down(raw):
 
 
 def test_one_days_logins_are_selected_in_the_scan(raw):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(logins.successful_logins(raw["login_events"], date(2026, 1, 2))))
+    plan = plan_of(logins.successful_logins(raw["login_events"], date(2026, 1, 2)))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "EqualTo(status,success)" in pushed and "LessThan(event_time,2026-01-03T00:00)" in pushed
 
 

@@ -68,3 +68,8 @@ def test_a_replay_brings_every_row_in_several_batches(spark, warehouse, small_di
     stream = replay_table(spark, tmp_path, "login_events")
     drain(for_each_batch(stream, warehouse, "sizes", lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3 and all(sizes) and sum(sizes) == rows.count()
+
+
+def test_a_single_file_is_no_stream(spark, small_dir):
+    with pytest.raises(NotADirectoryError):
+        read_file_stream(spark, table_path(small_dir, "login_events"), "login_events")

@@ -32,7 +32,7 @@ def test_a_raw_table_starts_as_its_history_and_keeps_its_loads(spark, reopen, sm
     before = products.read()
     products.append(frame(spark, "product_id string", [("NEW",)]))
     assert before.count() == given
-    for opened in (products, reopen(small_dir).raw("products")):
+    for opened in (products, reopen().raw("products")):
         assert opened.read().count() == spark.table(opened.name).count() == given + 1
     assert preview(products).count() == 5
 
@@ -42,6 +42,12 @@ def test_a_mistyped_history_folder_is_not_taken_for_an_empty_one(spark, tmp_path
         Warehouse(spark, tmp_path / "warehouse", tmp_path / "nowhere")
 
 
+def test_a_warehouse_cannot_be_given_another_history(reopen, small_dir, medium_dir):
+    reopen(small_dir)
+    with pytest.raises(ValueError, match="started from"):
+        reopen(medium_dir)
+
+
 def test_a_stopped_load_leaves_no_rows_and_a_named_one_happens_once(spark, reopen):
     rows = table(spark, "products", ("A",), ("B",))
     with stopped_at(folders, "mark_complete"):

@@ -132,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
-        command.add_argument("--history", help="data folder that the raw tables start from; the same on every run")
+        command.add_argument("--history", help="data folder that a new warehouse's raw tables start from")
         if reads_inbox:
             command.add_argument("--inbox", required=True, help="data folder with the new deliveries")
         return command

@@ -47,11 +47,12 @@ def is_json_value(column: str) -> Column:
 def nested_json(column: str, key: str, text: Column) -> Column:
     """The value under ``key`` in the JSON object ``column``, as JSON. ``text`` is that value as already extracted.
 
-    The extracted text alone will not do: it leaves a string without its quotes and long decimals without their last
-    digits. It stands in only where the variant parser refuses the object, which it does for a repeated key.
+    Extraction takes the quotes off a string and cuts a decimal to the digits of a double. The rare objects where that
+    may have happened are parsed again as variants, which keep both.
     """
+    may_be_altered = F.col(column).rlike(rf'"{key}"\s*:\s*"|[0-9.]{{19}}')
     exact = F.to_json(F.try_variant_get(F.try_parse_json(column), f"$.{key}", "variant"))
-    return F.when(text.isNotNull(), F.coalesce(exact, text))
+    return F.coalesce(F.when(text.isNotNull() & may_be_altered, exact), text)
 
 
 def with_json_object(rows: DataFrame, column: str, keys: Iterable[str], name: str) -> DataFrame:

@@ -3,16 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.inserts import append_numbered
-from tillhouse.plans.purchases import price_orders, purchase_lines, unbooked_purchases
+from tillhouse.plans.purchases import price_orders, purchase_events, purchase_lines, unbooked_purchases
 from tillhouse.sources.append_table import SOURCE_RECORD
 from tillhouse.sources.files import read_table
+from tillhouse.sources.schemas import TIME, TableSpec
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import RAW, Warehouse
+
+PURCHASE_LOG = TableSpec(
+    "purchase_log",
+    {
+        "event_id": "bigint",
+        "event_time": TIME,
+        "user_id": "string",
+        "session_id": "string",
+        "order_id": "string",
+        "order_contents": "string",
+    },
+)
 
 
 def pending_purchases(warehouse: Warehouse) -> DataFrame:
-    """The purchases in the warehouse that have no order header yet."""
-    return unbooked_purchases(warehouse.raw("session_events").read(), warehouse.raw("shop_orders").read())
+    """The purchases in the warehouse that have no order header yet.
+
+    The clickstream is by far the largest table and purchases are a sliver of it. Each of its loads is therefore
+    searched once, into a log of purchases, and a night's booking reads only that night's clicks.
+    """
+    events, log = warehouse.raw("session_events"), warehouse.append_table(RAW, PURCHASE_LOG)
+    searched = set(log.part_ids())
+    for part in events.part_ids():
+        if f"from-{part}" not in searched:
+            log.append(purchase_events(events.read_part(part)).hint("rebalance", "event_id"), f"from-{part}")
+    return unbooked_purchases(log.read(), warehouse.raw("shop_orders").read())
 
 
 def book_headers(warehouse: Warehouse, purchases: DataFrame, terms: DataFrame) -> DataFrame:
@@ -28,7 +50,7 @@ def book_lines(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 
 
 def book_purchases(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
-    """Book lines and headers from one pass over the clickstream, and return the new headers.
+    """Book the lines and headers of all pending purchases, and return the new headers.
 
     A header marks its purchase as done, so the lines go first: a run that stops in between is completed by the next.
     """

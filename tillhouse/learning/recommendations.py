@@ -35,7 +35,7 @@ def product_touches(events: DataFrame, products: DataFrame, cutoff: date) -> Dat
     """The distinct users and catalog products, with their category, of the views and cart adds before ``cutoff``."""
     past = events_of_type(events, "product_view", "add_to_cart").where(day_of("event_time") < cutoff)
     pairs = with_click_fields(past.where(F.col("user_id").isNotNull()), "product_id").select("user_id", "product_id")
-    return lookup(pairs.distinct(), products.select("product_id", "product_category"), "product_id", "inner")
+    return lookup(pin(pairs.distinct()), products.select("product_id", "product_category"), "product_id", "inner")
 
 
 def _rank_shelves(touches: DataFrame, products: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def recommend(events: DataFrame, products: DataFrame, cutoff: date, length: int
     Scores fall with popularity along a shelf. If a user has touched n of its products, its first n + ``length`` hold
     all that could make their list, so the result is exact without scoring every user against the whole catalog.
     """
-    touches = pin(product_touches(events, products, cutoff))
+    touches = product_touches(events, products, cutoff)
     places = (
         _shelved(touches)
         .groupBy("user_id", "shelf")

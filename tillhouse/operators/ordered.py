@@ -139,6 +139,9 @@ class OrderedGroups:
                 *[scan.across_slices(F.col(name), over_slices).alias(f"__{name}") for name, scan in scans.items()],
             )
         )
+        if not within:
+            # One row per slice of a hot group: about MAX_SLICES at most, whatever the input.
+            carried = F.broadcast(carried)
         results = [scan.combine(F.col(name), F.col(f"__{name}")).alias(name) for name, scan in scans.items()]
         return join_null_safe(local, carried, [*group, _SLICE], "left").select(*rows.columns, *results)
 

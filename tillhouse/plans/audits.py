@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import any_row, sum_or_zero
 from tillhouse.functions.identifiers import ORDER_ID_PATTERN, PRODUCT_ID_PATTERN, USER_ID_PATTERN, has_format
 from tillhouse.functions.money import MONEY_TOTAL, money_or_zero, money_sum, tax_on
-from tillhouse.plans.purchases import first_purchases
+from tillhouse.plans.purchases import first_per_order, purchase_events
 from tillhouse.sources.files import read_raw_tables, read_tables
 
 # check name: (table, column, the table whose column of that name must hold the value)
@@ -94,7 +94,7 @@ def reconcile_purchases(events: DataFrame, orders: DataFrame, items: DataFrame)
     The three belong together, but no transaction spans their tables. The first event that names an order speaks for it.
     """
     listed = F.json_array_length("order_contents")
-    purchases = first_purchases(events).select("order_id", "event_id", listed.alias("listed_lines"))
+    purchases = first_per_order(purchase_events(events)).select("order_id", "event_id", listed.alias("listed_lines"))
     headers = orders.select("order_id", F.lit(True).alias("has_header"))
     lines = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("stored_lines"))
     finding = (

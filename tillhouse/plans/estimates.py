@@ -55,7 +55,7 @@ def _exact_counts(users: DataFrame) -> DataFrame:
 
 
 def heavy_users(events: DataFrame, k: int = HEAVY_USERS) -> DataFrame:
-    """The ``k`` accounts with the most events. If activity is too even for the sketch to name ``k``, all are counted."""
+    """The ``k`` accounts with the most events. If the sketch cannot single out that many, all are counted."""
     users = events.where(F.col("user_id").isNotNull()).select("user_id")
     counts = pin(_sketched_counts(users, k))
     if counts.count() < k:

@@ -77,25 +77,22 @@ def announced_steps(notices: DataFrame, orders: DataFrame, events: DataFrame, as
     number and carrier from the order's shipment, not from the notice.
     """
     worklist = open_orders(orders, events, as_of).withColumnRenamed("current_status", "from_status")
+    notice = F.struct("event_time", "record_id", "from_status", "status", *_SHIPMENT_COLUMNS, "notes")
     chosen = (
         lookup(rows_as_of(notices, "event_time", as_of), worklist, "order_id", "inner")
         .where(F.col("event_time") >= F.col("status_timestamp"))
         .where(is_step(F.col("from_status"), F.col("status"), ANNOUNCED_STEPS))
         .groupBy("order_id")
-        .agg(
-            F.min(F.struct("event_time", "record_id", "from_status", "status", *_SHIPMENT_COLUMNS, "notes")).alias(
-                "notice"
-            )
-        )
+        .agg(F.min(notice).alias("notice"))
         .select("order_id", "notice.*")
     )
-    is_delivery = F.col("status") == "delivered"
+    is_delivery, shipment = F.col("status") == "delivered", F.col("shipment")
     return chosen.join(shipments(events), "order_id", "left").select(
         "order_id",
         "from_status",
         "record_id",
         "status",
         "event_time",
-        *[F.when(is_delivery, F.col("shipment")[name]).otherwise(F.col(name)).alias(name) for name in _SHIPMENT_COLUMNS],
+        *[F.when(is_delivery, shipment[name]).otherwise(F.col(name)).alias(name) for name in _SHIPMENT_COLUMNS],
         "notes",
     )

@@ -17,26 +17,27 @@ _WIDE_PRICE = "decimal(18,2)"
 _WIDE_SUM = "decimal(33,2)"
 
 
-def first_purchases(events: DataFrame) -> DataFrame:
-    """For each order id, the first purchase event that names it, with its ``order_contents`` as text."""
+def purchase_events(events: DataFrame) -> DataFrame:
+    """The purchase events that name an order, with their ``order_id`` and their ``order_contents`` as text."""
+    purchases = with_click_fields(events_of_type(events, "purchase"), "order_id", "order_contents")
+    return purchases.where(F.col("order_id") != "").drop("event_type", "parameters")
+
+
+def first_per_order(purchases: DataFrame) -> DataFrame:
+    """Of the ``purchase_events`` that name an order, the first speaks for it; the others are retries."""
     purchase = F.struct("event_id", "event_time", "user_id", "session_id", "order_contents")
-    return (
-        with_click_fields(events_of_type(events, "purchase"), "order_id", "order_contents")
-        .where(F.col("order_id") != "")
-        .groupBy("order_id")
-        .agg(F.min_by(purchase, "event_id").alias("purchase"))
-        .select("order_id", "purchase.*")
-    )
+    firsts = purchases.groupBy("order_id").agg(F.min_by(purchase, "event_id").alias("purchase"))
+    return firsts.select("order_id", "purchase.*")
 
 
-def unbooked_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The ``first_purchases`` that are ready to become an order, with their typed ``lines``.
+def unbooked_purchases(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``purchase_events`` that are ready to become an order, with their typed ``lines``.
 
-    One is ready if its order is not stored yet and it lists at least one line, each with a whole quantity and a
-    numeric price.
+    An order's first event is ready if the order is not stored yet and the event lists at least one line, each with a
+    whole quantity and a numeric price.
     """
     unbooked = (
-        first_purchases(events)
+        first_per_order(purchases)
         .join(orders.select("order_id"), "order_id", "left_anti")
         .withColumn("lines", record_list("order_contents", {**PURCHASED_LINE_FIELDS, "price": "string"}))
     )

@@ -7,7 +7,8 @@ WITH RECURSIVE uses AS (
     SELECT DISTINCT user_id, user_id FROM login_events WHERE user_id IS NOT NULL
     UNION
     SELECT user_id, label
-    FROM uses JOIN (SELECT device, min(label) AS label FROM reached JOIN uses USING (user_id) GROUP BY ALL) USING (device)
+    FROM uses
+    JOIN (SELECT device, min(label) AS label FROM reached JOIN uses USING (user_id) GROUP BY ALL) USING (device)
 )
 SELECT user_id, min(label) AS group_id, count(*) OVER (PARTITION BY min(label)) AS group_size
 FROM reached

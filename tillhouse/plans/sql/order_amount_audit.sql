@@ -1,6 +1,7 @@
 -- The pricing rules that each order breaks.
 WITH sums AS (
-    SELECT o.*, coalesce(sum(line_total), 0) AS stored, coalesce(sum(unit_price::DECIMAL(22, 2) * quantity), 0) AS priced
+    SELECT o.*, coalesce(sum(line_total), 0) AS stored,
+        coalesce(sum(unit_price::DECIMAL(22, 2) * quantity), 0) AS priced
     FROM shop_orders o LEFT JOIN order_items USING (order_id)
     GROUP BY ALL
 ), checks(order_id, check_name, found_amount, expected_amount) AS (

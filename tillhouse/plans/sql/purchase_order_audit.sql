@@ -9,7 +9,8 @@ WITH purchases AS (
     UNION SELECT order_id FROM shop_orders
     UNION SELECT order_id FROM order_items WHERE order_id IS NOT NULL
 ), compared AS (
-    SELECT order_id, event_id, if(json_type(contents) = 'ARRAY', json_array_length(contents), NULL)::INT AS listed_lines,
+    SELECT order_id, event_id,
+        if(json_type(contents) = 'ARRAY', json_array_length(contents), NULL)::INT AS listed_lines,
         (SELECT count(*) FROM order_items i WHERE i.order_id = ids.order_id) AS stored_lines,
         order_id IN (SELECT order_id FROM shop_orders) AS has_header
     FROM ids LEFT JOIN purchases USING (order_id)

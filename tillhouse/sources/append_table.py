@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import folders
 from tillhouse.sources.catalog import quoted
+from tillhouse.sources.files import read_parquet
 from tillhouse.sources.schemas import TableSpec
 
 SOURCE_RECORD = "source_record_id"
 """The inbound record that a row was loaded from. It is stored with the row, so that the two cannot disagree."""
 
-_LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
+_HISTORY = "history"
+_LOAD_ID = re.compile(rf"(?!{_HISTORY}\Z)[A-Za-z0-9_-]+")
 
 
 class AppendTable:
@@ -34,6 +36,7 @@ class AppendTable:
 
     def ensure(self) -> None:
         """Declare the table in the catalog if it is missing, with all complete loads."""
+        folders.make_folder(self.spark, self.location)
         parts = [f"{self.name}_loads"]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {parts[0]} ({self._load_schema}, load_id string) USING parquet "
@@ -51,13 +54,20 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later loads do not show in the returned frame, so a job never reads its own output."""
-        paths = [self.history] if self.history else []
-        return self.spark.read.schema(self.spec.schema).parquet(*paths, *self._loads().values())
+        return read_parquet(self.spark, self.spec.schema, *self._parts().values())
 
     def read_loads(self) -> DataFrame:
         """The rows that loads added to the history, with their source records."""
         return self._read_folders(*self._loads().values())
 
+    def part_ids(self) -> list[str]:
+        """The names of the parts that make up the table: ``history`` if it has one, and the id of each load."""
+        return list(self._parts())
+
+    def read_part(self, part_id: str) -> DataFrame:
+        """The rows of one part. A part never changes, so a job that has seen it need not read it again."""
+        return read_parquet(self.spark, self.spec.schema, self._parts()[part_id])
+
     def find_load(self, load_id: str) -> DataFrame | None:
         """The rows of the load with this name, or None if it has not been completed."""
         folder = self._loads().get(load_id)
@@ -70,7 +80,7 @@ class AppendTable:
         """
         load_id = load_id or f"load-{folders.unique_name()}"
         if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"A load id consists of letters, digits, '_' and '-', unlike {load_id!r}.")
+            raise ValueError(f"Bad load id {load_id!r}: use letters, digits, '_' and '-', and not {_HISTORY!r}.")
         if (stored := self.find_load(load_id)) is not None:
             return stored
         given = set(rows.columns)
@@ -93,8 +103,11 @@ class AppendTable:
         complete = folders.completed(self.spark, self.location)
         return {folder.rpartition("/")[2].partition(".")[0]: folder for folder in complete}
 
+    def _parts(self) -> dict[str, str]:
+        return ({_HISTORY: self.history} if self.history else {}) | self._loads()
+
     def _read_folders(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self._load_schema).parquet(*paths)
+        return read_parquet(self.spark, self._load_schema, *paths)
 
     def _register(self, loads: dict[str, str]) -> None:
         if loads:

@@ -1,6 +1,8 @@
 """Tables in a data folder, where the table ``name`` is the Parquet file or folder ``name.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.schemas import RAW_TABLES, TABLES
 
@@ -10,9 +12,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(columns).limit(0)
+
+
+def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """The rows of any number of Parquet files and folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(data_dir, name))
+    return read_parquet(spark, TABLES[name].schema, table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

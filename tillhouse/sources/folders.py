@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.isDirectory(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and its parents, unless it exists."""
+    system, hadoop_path = _resolve(spark, path)
+    system.mkdirs(hadoop_path)
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a file of one line."""
+    system, hadoop_path = _resolve(spark, path)
+    with closing(system.create(hadoop_path)) as file:
+        file.write(f"{line}\n".encode())
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The line that ``write_line`` wrote; None if the file is missing or was not finished."""
+    system, hadoop_path = _resolve(spark, path)
+    if not system.exists(hadoop_path):
+        return None
+    with closing(system.open(hadoop_path)) as file:
+        line, end, _ = bytes(file.readAllBytes()).decode().partition("\n")
+    return line if end else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     system, hadoop_path = _resolve(spark, pattern)
@@ -55,16 +84,15 @@ def completed(spark: SparkSession, parent: str) -> list[str]:
     return [mark.removesuffix(f"/{_COMPLETE}") for mark in matching(spark, f"{parent}/*/{_COMPLETE}")]
 
 
-def _make_folder(spark: SparkSession, parent: str) -> str:
+def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/{unique_name()}"
-    system, hadoop_path = _resolve(spark, folder)
-    system.mkdirs(hadoop_path)
+    make_folder(spark, folder)
     return folder
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new folder in ``parent`` that is removed when the application ends."""
-    folder = _make_folder(spark, parent)
+    folder = _new_folder(spark, parent)
     system, hadoop_path = _resolve(spark, folder)
     system.deleteOnExit(hadoop_path)
     return folder
@@ -73,7 +101,7 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
 @contextmanager
 def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent`` that is removed if the block succeeds, and left for recovery if it fails."""
-    folder = _make_folder(spark, parent)
+    folder = _new_folder(spark, parent)
     yield folder
     # The mark goes first, so that a half-removed folder is never taken for a complete one.
     for path in (f"{folder}/{_COMPLETE}", folder):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources import folders
 from tillhouse.sources.catalog import declare_table, quoted
+from tillhouse.sources.files import no_rows
 from tillhouse.sources.scratch import store
 
 Combiner = Callable[[DataFrame, DataFrame], DataFrame]
@@ -46,7 +47,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._staging = f"{location}_merges"
         self._partition, self._partition_value = self._partitioning(partition_by)
-        self._no_rows = spark.read.schema(schema).parquet().where(F.lit(False))
+        self._no_rows = no_rows(spark, schema)
         self._stored_schema = self._as_stored(self._no_rows).schema
 
     def read(self) -> DataFrame:

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{folders.folder_until_exit(spark, shared_folder(spark) + '/temporary')}/rows"
+    return f"{folders.folder_until_exit(spark, shared_folder(spark))}/data"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

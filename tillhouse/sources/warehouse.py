@@ -13,7 +13,7 @@ from tillhouse.sources.catalog import quoted
 from tillhouse.sources.files import table_path
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TABLES, TableSpec
-from tillhouse.sources.scratch import shared_folder
+from tillhouse.sources.scratch import temporary_path
 
 RAW = "raw"
 STAGING = "staging"
@@ -25,16 +25,14 @@ class Warehouse:
     """Hands out the tables under ``root``, creating namespaces and tables on first use.
 
     ``history_dir`` is a data folder with the rows that the raw tables start with. They are read in place, so opening
-    a warehouse copies nothing; give the same folder every time. ``prefix`` goes before each namespace name, so that
-    several warehouses can share a catalog.
+    a warehouse copies nothing. It is given when the warehouse is first opened, and remembered from then on. ``prefix``
+    goes before each namespace name, so that several warehouses can share a catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None, prefix: str = ""):
-        if history_dir and not folders.exists(spark, str(history_dir)):
-            raise FileNotFoundError(f"There is no data folder at {history_dir}.")
         self.spark = spark
         self.root = folders.qualified(spark, str(root))
-        self.history_dir = folders.qualified(spark, str(history_dir)) if history_dir else None
+        self.history_dir = self._settle_history(history_dir and folders.qualified(spark, str(history_dir)))
         self.prefix = prefix
         self._namespaces: set[str] = set()
         self._append_tables: dict[str, AppendTable] = {}
@@ -42,9 +40,8 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-        """A new warehouse in the shared folder that starts as ``data_dir`` and leaves it untouched."""
-        name = folders.unique_name()
-        return cls(spark, f"{shared_folder(spark)}/sandboxes/{name}", data_dir, prefix=f"sandbox_{name}_")
+        """A new warehouse that starts as ``data_dir``, leaves it untouched, and lasts until the application ends."""
+        return cls(spark, temporary_path(spark), data_dir, prefix=f"sandbox_{folders.unique_name()}_")
 
     def namespace(self, layer: str | None) -> str:
         """The catalog namespace of a layer, created if it is missing. No layer means the session's current one."""
@@ -96,6 +93,19 @@ class Warehouse:
         rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=self.location(layer, name))
         return self.spark.table(full_name)
 
+    def _settle_history(self, given: str | None) -> str | None:
+        """Serial keys and duplicate checks build on the history, so a warehouse must never run with another one."""
+        record = f"{self.root}/_HISTORY"
+        recorded = folders.read_line(self.spark, record)
+        history = given or recorded or None
+        if history and not folders.exists(self.spark, history):
+            raise FileNotFoundError(f"There is no data folder at {history}.")
+        if recorded is None:
+            folders.write_line(self.spark, record, history or "")
+        elif given and given != recorded:
+            raise ValueError(f"The warehouse started from {recorded or 'no history'}, not {given}; see {record}.")
+        return history
+
     def _history(self, name: str) -> str | None:
         if self.history_dir and folders.exists(self.spark, path := table_path(self.history_dir, name)):
             return path

@@ -15,6 +15,7 @@ from tillhouse.plans.logins import successful_logins, unregistered_users
 from tillhouse.sources.files import read_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
+from tillhouse.streaming.dedupe import first_sightings
 from tillhouse.streaming.runner import drain, for_each_batch, read_folder, replay_table, to_folder
 
 QUICK_PURCHASE = timedelta(minutes=30)
@@ -45,9 +46,9 @@ def track_daily_activity(logins: DataFrame, warehouse: Warehouse) -> DataStreamW
     """
     dated = logins.where(F.col("event_time").isNotNull()).select(day_of("event_time").alias("event_date"), "user_id")
     attempts = dated.select("event_date", F.lit(None).cast("string").alias("user_id"))
-    first_sightings = dated.where(F.col("user_id").isNotNull()).dropDuplicates()
+    arrivals = first_sightings(dated.where(F.col("user_id").isNotNull()), ["event_date", "user_id"])
     totals = (
-        attempts.union(first_sightings)
+        attempts.union(arrivals)
         .groupBy("event_date")
         .agg(F.count_if(F.col("user_id").isNull()).alias("events"), F.count("user_id").alias("unique_users"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.payloads import is_json_object
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.dedupe import first_sightings
 from tillhouse.streaming.runner import drain, read_folder, replay_table, to_folder
 
 
@@ -20,7 +21,7 @@ def route_inbound(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         .when(~is_json_object("body"), "bad_json")
         .otherwise(F.col("feed"))
     )
-    routed = records.dropDuplicates(["record_id"]).withColumn("destination", destination).drop("feed")
+    routed = first_sightings(records, ["record_id"]).withColumn("destination", destination).drop("feed")
     return to_folder(routed, warehouse, "inbound").partitionBy("destination")
 
 

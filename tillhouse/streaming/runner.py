@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.skew import estimated_bytes
+from tillhouse.sources import folders
 from tillhouse.sources.files import read_table, table_path
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.scratch import temporary_path
@@ -21,6 +22,8 @@ _REPLAY_FILE_BYTES = 8 << 20
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
+    if not folders.is_folder(spark, folder):
+        raise NotADirectoryError(f"A stream of {table} needs a folder that files arrive in, and {folder} is none.")
     reader = spark.readStream.schema(TABLES[table].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
