@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import connect
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 from tillhouse.cli import STREAMS
+from tillhouse.sources import folders
 from tillhouse.sources.files import read_table, table_path
 from tillhouse.statements import statement
 from tillhouse.streaming import carts, logins, orders, routing
-from tillhouse.streaming.runner import drain, for_each_batch, read_file_stream, replay_table
+from tillhouse.streaming.runner import drain, for_each_batch, read_file_stream, replay_job, replay_table
 
 # job: (its statement, how its result is read)
 RESULTS = {
@@ -73,3 +74,11 @@ def test_a_replay_brings_every_row_in_several_batches(spark, warehouse, small_di
 def test_a_single_file_is_no_stream(spark, small_dir):
     with pytest.raises(NotADirectoryError):
         read_file_stream(spark, table_path(small_dir, "login_events"), "login_events")
+
+
+def test_a_small_replay_takes_few_state_partitions_and_restores_the_setting(spark, small_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": 5_000}):
+        warehouse = replay_job(spark, small_dir, routing.route_inbound, ["inbound_records"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = folders.matching(spark, f"{warehouse.root}/live/inbound_checkpoint/state/0/[0-9]*")
+    assert len(stores) == spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from tillhouse import defaults
 from tillhouse.jobs import feeds, marts, nightly, product_snapshot, session_starts, status, transfer
 from tillhouse.jobs.inserts import preview
 from tillhouse.session import build_session
-from tillhouse.sources.database import Database
+from tillhouse.sources.database import PART, Database
 from tillhouse.sources.files import read_table, table_path
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.warehouse import Warehouse
@@ -33,6 +33,11 @@ STREAMS = {
     "inbound-routing": (routing.route_inbound, ["inbound_records"], []),
 }
 
+REBUILT_MARTS = {
+    "fact_order_lines": marts.rebuild_order_line_facts,
+    "clean_session_events": marts.rebuild_clean_clickstream,
+}
+
 _SHOWN_ROWS = 40
 
 
@@ -54,6 +59,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(marts.describe_models(marts.build_models(_warehouse(spark, args), args.select, args.clock, args.run_date)))
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one of the large marts whole."""
+    print(f"{REBUILT_MARTS[args.table](_warehouse(spark, args)).count()} rows in {args.table}")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one inbound feed into its raw table."""
     inbound = read_table(spark, args.inbox, "inbound_records")
@@ -94,6 +104,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     transfer.export_table(_warehouse(spark, args), args.table, Database.from_environment())
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table from the database that TILLHOUSE_JDBC_URL names into a data folder."""
+    database = Database.from_environment()
+    transfer.import_table(spark, database, args.table, args.data, args.source, args.split_by, dict(args.column))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with the files that have arrived in the inbox."""
     job, streamed, standing = STREAMS[args.job]
@@ -128,9 +144,13 @@ def build_parser() -> argparse.ArgumentParser:
     time = {"type": datetime.fromisoformat, "metavar": "'YYYY-MM-DD HH:MM'"}
     raw_tables = [spec.name for spec in RAW_TABLES]
 
-    def job(name: str, run: Callable, reads_inbox: bool = False) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        return command
+
+    def job(name: str, run: Callable, reads_inbox: bool = False) -> argparse.ArgumentParser:
+        command = add_command(name, run)
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
         command.add_argument("--history", help="data folder that a new warehouse's raw tables start from")
         if reads_inbox:
@@ -146,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--clock", help="default: now", **time)
     command.add_argument("--run-date", help="the day of the product snapshot; default: the clock's", **day)
 
+    job("rebuild", _rebuild).add_argument("table", choices=list(REBUILT_MARTS))
     job("load", _load, reads_inbox=True).add_argument("feed", choices=feeds.LOADABLE_FEEDS)
     job("session-starts", _session_starts).add_argument("--day", help="default: today", **day)
     job("advance", _advance).add_argument("--as-of", help="default: now", **time)
@@ -162,8 +183,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=list(STREAMS))
     command.add_argument("--files-per-batch", type=int)
 
-    command = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
-    command.set_defaults(run=_query)
+    command = add_command("import", _import)
+    command.add_argument("table", choices=raw_tables)
+    command.add_argument("--data", required=True, help="the data folder")
+    command.add_argument("--source", help="the table's name in the database, if it differs")
+    command.add_argument("--split-by", default=PART, help="integer column or expression that divides the reading")
+    command.add_argument("--column", nargs=2, action="append", default=[], metavar=("NAME", "NAME_IN_DATABASE"))
+
+    command = add_command("query", _query)
     command.add_argument("query", type=_ready_made_query, help="for example plans.sales.daily_revenue")
     command.add_argument("--data", required=True, help="the data folder")
     command.add_argument("--output", help="a new folder for the result as Parquet; by default it is shown")

@@ -30,7 +30,9 @@ def score_orders(orders: DataFrame, items: DataFrame, events: DataFrame, cutoff:
     past_lines = dated_lines(items, orders, "product_category").where(F.col("sale_date") < cutoff)
     sales = past_lines.where(category.isNotNull()).groupBy(category).count()
     named = [row[0] for row in sales.orderBy(F.desc("count"), category).limit(NAMED_CATEGORIES).collect()]
-    is_in_category = [*[category == name for name in named], ~category.isin(named)]
+    is_in_category = [category == name for name in named]
+    if len(named) == NAMED_CATEGORIES:
+        is_in_category.append(~category.isin(named))
 
     contents = items.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.array(*map(any_row, is_in_category)).alias("has_category")

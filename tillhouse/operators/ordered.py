@@ -7,6 +7,7 @@ carries the state across the cuts. Input without hot groups gets a plain window.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -145,8 +146,21 @@ class OrderedGroups:
         results = [scan.combine(F.col(name), F.col(f"__{name}")).alias(name) for name, scan in scans.items()]
         return join_null_safe(local, carried, [*group, _SLICE], "left").select(*rows.columns, *results)
 
+    def chain(self, steps: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """Run ``steps(groups, *inputs)``, a computation of several scans that treats each group on its own.
+
+        Hot groups are run apart from the rest, so that only their rows pay for being sliced and stored at each step.
+        """
+        if not self.is_sliced:
+            return steps(self, *inputs)
+        unsliced = copy.copy(self)
+        unsliced._cut_count = 0
+        is_hot = self._hot.matches()
+        ordinary = steps(unsliced, *[rows.where(~is_hot) for rows in inputs])
+        return ordinary.unionByName(steps(self, *[rows.where(is_hot) for rows in inputs]))
+
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Prepare costly ``rows`` for a chain of scans.
+        """Prepare costly ``rows`` for the next scan of a chain.
 
         Whole groups are shuffled once for the entire chain. A sliced scan reads its input twice, so there the rows
         are computed once and stored.

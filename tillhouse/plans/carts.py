@@ -24,11 +24,13 @@ from tillhouse.sources.scratch import pin
 
 RECOVERY_PERIOD = timedelta(days=7)
 
-_QUEUE = ["product_id", "quantity"]
+_MOVE_TYPES = ("add_to_cart", "remove_from_cart")
+_QUEUE = ("product_id", "quantity")
+_ADD_COLUMNS = ("event_time", "event_id", "user_id", "unit_price")
 
 
 def _cart_events(events: DataFrame) -> DataFrame:
-    return events_of_type(timed_events(events), "add_to_cart", "remove_from_cart")
+    return events_of_type(timed_events(events), *_MOVE_TYPES)
 
 
 def _line_value() -> Column:
@@ -52,40 +54,58 @@ def cart_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_lines(moves: DataFrame, sessions: OrderedGroups) -> DataFrame:
-    """One row per add, with ``removal``: the time and id of the event that deleted the line, null while it is live."""
+def _replay(sessions: OrderedGroups, moves: DataFrame) -> DataFrame:
+    """One row per add, with the time and id of the event that deleted the line; null while it is live."""
     is_add = F.col("is_add")
     counted = sessions.scan(sessions.gather(moves), _QUEUE, adds=running_count(is_add), removes=running_count(~is_add))
-    # Each time adds - removes sinks to a new low below zero, one remove has found the queue empty.
-    floored = sessions.scan(sessions.gather(counted), _QUEUE, lowest=running_min(F.col("adds") - F.col("removes")))
-    effective_removes = F.col("removes") + F.least("lowest", F.lit(0))
-    # A remove that found nothing repeats the number of the last one that did, so the earliest of a number is the one.
+    # A remove finds the queue empty exactly when it takes the balance to a new low, so the low counts those removes.
+    balance = F.col("adds") - F.col("removes")
+    balance_before = balance - F.when(is_add, 1).otherwise(-1)
+    floored = sessions.scan(sessions.gather(counted), _QUEUE, low=running_min(balance_before))
+    number = F.when(is_add, F.col("adds")).otherwise(F.col("removes") + F.col("low"))
     return (
-        floored.groupBy("session_id", *_QUEUE, F.when(is_add, F.col("adds")).otherwise(effective_removes).alias("k"))
+        floored.where(balance >= F.col("low"))
+        .groupBy("session_id", *_QUEUE, number.alias("number"))
         .agg(
-            F.min(F.when(is_add, F.struct("event_time", "event_id", "user_id", "unit_price"))).alias("add"),
-            F.min(F.when(~is_add, F.struct("event_time", "event_id"))).alias("removal"),
+            *[F.max(F.when(is_add, F.col(name))).alias(name) for name in _ADD_COLUMNS],
+            F.max(F.when(~is_add, F.col("event_time"))).alias("removed_at"),
+            F.max(F.when(~is_add, F.col("event_id"))).alias("removed_by"),
         )
-        .where(F.col("k") > 0)
-        .select("session_id", *_QUEUE, "add.*", "removal")
     )
 
 
-def live_lines(moves: DataFrame, sessions: OrderedGroups) -> DataFrame:
-    """The lines that are left when all ``moves`` have been replayed."""
-    return cart_lines(moves, sessions).where(F.col("removal").isNull()).drop("removal")
+def _surviving(sessions: OrderedGroups, moves: DataFrame) -> DataFrame:
+    return _replay(sessions, moves).where(F.col("removed_by").isNull()).select("session_id", *_QUEUE, *_ADD_COLUMNS)
+
+
+def _numbered(sessions: OrderedGroups, moves: DataFrame) -> DataFrame:
+    return sessions.scan(sessions.gather(_surviving(sessions, moves)), line_number=running_count())
+
+
+def _with_cart_so_far(sessions: OrderedGroups, moves: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Each line enters its session's running totals when it is added and leaves them when it is removed."""
+
+    def change(time: str, event: str, sign: int) -> Column:
+        position = F.col(time).alias("event_time"), F.col(event).alias("event_id")
+        return F.struct(*position, F.lit(sign).alias("lines"), (sign * _line_value()).alias("value"))
+
+    entries = F.array(change("event_time", "event_id", 1), change("removed_at", "removed_by", -1))
+    changes = _replay(sessions, moves).select("session_id", F.inline(entries)).where(F.col("event_id").isNotNull())
+    ledger = sessions.gather(changes.unionByName(checkouts, allowMissingColumns=True))
+    totals = sessions.scan(ledger, items_count=running_sum(F.col("lines")), cart_total=running_sum(F.col("value")))
+    return totals.where(F.col("lines").isNull())
+
+
+def live_lines(moves: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """The lines that are left when all ``moves`` have been replayed. ``probe`` is a cheaper frame to sample."""
+    return ordered_sessions(moves if probe is None else probe).chain(_surviving, moves)
 
 
 def final_carts(events: DataFrame) -> DataFrame:
     """The lines left in each session's cart, numbered in the order of adding."""
-    sessions = ordered_sessions(_cart_events(events))
-    lines = sessions.gather(live_lines(cart_moves(events), sessions))
-    return sessions.scan(lines, line_number=running_count()).select(
-        "session_id",
-        F.col("line_number").cast("int"),
-        F.col("event_id").alias("add_event_id"),
-        *_QUEUE,
-        "unit_price",
+    lines = ordered_sessions(_cart_events(events)).chain(_numbered, cart_moves(events))
+    return lines.select(
+        "session_id", F.col("line_number").cast("int"), F.col("event_id").alias("add_event_id"), *_QUEUE, "unit_price"
     )
 
 
@@ -102,22 +122,14 @@ def cart_totals(lines: DataFrame) -> DataFrame:
 def audit_checkouts(events: DataFrame) -> DataFrame:
     """Each checkout's logged line count and total beside those of the cart as replayed up to that moment."""
     checkout_events = events_of_type(timed_events(events), "checkout_start")
-    sessions = ordered_sessions(_cart_events(events).unionByName(checkout_events))
-
-    def change(event: Column, sign: int) -> Column:
-        return event.withField("lines", F.lit(sign)).withField("value", sign * _line_value())
-
-    entries = F.array(change(F.struct("event_time", "event_id"), 1), change(F.col("removal"), -1))
-    changes = cart_lines(cart_moves(events), sessions).select("session_id", F.inline(F.array_compact(entries)))
     checkouts = with_click_fields(checkout_events, "items_count", "cart_total").select(
         "session_id", "event_time", "event_id", F.struct("items_count", "cart_total").alias("logged")
     )
-    ledger = sessions.gather(changes.unionByName(checkouts, allowMissingColumns=True))
-    balances = sessions.scan(ledger, items_count=running_sum(F.col("lines")), cart_total=running_sum(F.col("value")))
+    sessions = ordered_sessions(events_of_type(timed_events(events), *_MOVE_TYPES, "checkout_start"))
     logged = F.col("logged")
     same_count = logged["items_count"].eqNullSafe(F.col("items_count"))
     same_total = logged["cart_total"].eqNullSafe(F.col("cart_total"))
-    return balances.where(logged.isNotNull()).select(
+    return sessions.chain(_with_cart_so_far, cart_moves(events), checkouts).select(
         "event_id",
         "session_id",
         "items_count",
@@ -136,7 +148,7 @@ def abandonment_by_product(events: DataFrame, orders: DataFrame, items: DataFram
     cart_events = _cart_events(events)
     bought = events_of_type(events, "purchase").select("session_id").distinct()
     moves = lookup(cart_moves(events), bought, "session_id", "left_anti", probe=cart_events)
-    abandoned = pin(live_lines(moves, ordered_sessions(cart_events)))
+    abandoned = pin(live_lines(moves, probe=cart_events))
     ordered = lookup(
         items.select("order_item_id", "order_id", "product_id"),
         orders.select("order_id", "user_id", "order_date"),

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.money import MONEY, MONEY_TOTAL
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.carts import cart_moves, cart_totals, live_lines
-from tillhouse.plans.clickstream import events_of_type, ordered_sessions
+from tillhouse.plans.clickstream import events_of_type
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TIME, TableSpec
 from tillhouse.sources.warehouse import LIVE, Warehouse
-from tillhouse.streaming.runner import drain, for_each_batch, replay_table
+from tillhouse.streaming.runner import for_each_batch, replay_job
 
 CART_LOG = TableSpec(
     "cart_log",
@@ -51,7 +51,7 @@ def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         bought = history.where(F.col("is_add").isNull()).select("session_id").distinct()
         moves = history.where(F.col("is_add").isNotNull())
         to_replay = lookup(moves, touched.join(bought, "session_id", "left_anti"), "session_id", "left_semi")
-        carts = cart_totals(live_lines(to_replay, ordered_sessions(to_replay)))
+        carts = cart_totals(live_lines(to_replay))
         table.merge(touched.join(carts, "session_id", "left"), remove_where=F.col("items_count").isNull())
 
     purchases = events_of_type(events, "purchase").where(F.col("session_id").isNotNull())
@@ -61,6 +61,4 @@ def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the clickstream; returns the live table of open carts."""
-    warehouse = Warehouse.sandbox(spark)
-    drain(track_open_carts(replay_table(spark, data_dir, "session_events"), warehouse))
-    return open_carts_table(warehouse).read()
+    return open_carts_table(replay_job(spark, data_dir, track_open_carts, ["session_events"])).read()

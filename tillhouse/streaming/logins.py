@@ -12,11 +12,10 @@ from tillhouse.functions.times import day_of, seconds_between, shifted_by, time_
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.clickstream import events_of_type, timed_events, with_click_fields
 from tillhouse.plans.logins import successful_logins, unregistered_users
-from tillhouse.sources.files import read_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
 from tillhouse.streaming.dedupe import first_sightings
-from tillhouse.streaming.runner import drain, for_each_batch, read_folder, replay_table, to_folder
+from tillhouse.streaming.runner import for_each_batch, read_folder, replay_job, to_folder
 
 QUICK_PURCHASE = timedelta(minutes=30)
 
@@ -82,20 +81,20 @@ def quick_purchases(logins: DataFrame, events: DataFrame, within: timedelta = QU
     The join key includes a bucket of time, one ``within`` wide, so a long busy session is spread over many tasks and
     a purchase only meets the logins of its own bucket and the one before.
     """
-    login_bucket = time_bucket("event_time", within)
+    bucket = time_bucket("event_time", within)
     starts = timed_events(successful_logins(logins)).select(
         F.col("event_id").alias("login_event_id"),
         "session_id",
         "user_id",
         F.col("event_time").alias("login_time"),
-        F.explode(F.array(login_bucket, login_bucket + 1)).alias("bucket"),
+        bucket.alias("bucket"),
     )
     purchases = with_click_fields(events_of_type(timed_events(events), "purchase"), "order_id").select(
         F.col("event_id").alias("purchase_event_id"),
         "session_id",
         "order_id",
         F.col("event_time").alias("purchase_time"),
-        time_bucket("event_time", within).alias("bucket"),
+        F.explode(F.array(bucket, bucket - 1)).alias("bucket"),
     )
     return (
         starts.join(purchases, ["session_id", "bucket"])
@@ -127,29 +126,20 @@ def read_quick_purchases(warehouse: Warehouse) -> DataFrame:
 
 def stream_successful_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logins; returns the successful ones as handed on."""
-    warehouse = Warehouse.sandbox(spark)
-    drain(forward_successful_logins(replay_table(spark, data_dir, "login_events"), warehouse))
-    return read_successful_logins(warehouse)
+    return read_successful_logins(replay_job(spark, data_dir, forward_successful_logins, ["login_events"]))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logins; returns the live attempts and users per day."""
-    warehouse = Warehouse.sandbox(spark)
-    drain(track_daily_activity(replay_table(spark, data_dir, "login_events"), warehouse))
-    return daily_activity_table(warehouse).read()
+    return daily_activity_table(replay_job(spark, data_dir, track_daily_activity, ["login_events"])).read()
 
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logins; returns the live table of users without a signup."""
-    warehouse = Warehouse.sandbox(spark)
-    signups = read_table(spark, data_dir, "signup_events")
-    drain(track_new_users(replay_table(spark, data_dir, "login_events"), signups, warehouse))
-    return new_users_table(warehouse).read()
+    return new_users_table(replay_job(spark, data_dir, track_new_users, ["login_events"], ["signup_events"])).read()
 
 
 def stream_login_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logins and the clickstream; returns the purchases made within half an hour of their login."""
-    warehouse = Warehouse.sandbox(spark)
-    logins, events = (replay_table(spark, data_dir, table) for table in ("login_events", "session_events"))
-    drain(match_logins_to_purchases(logins, events, warehouse))
+    warehouse = replay_job(spark, data_dir, match_logins_to_purchases, ["login_events", "session_events"])
     return read_quick_purchases(warehouse)

@@ -10,10 +10,9 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import MONEY
 from tillhouse.plans.dimensions import dated_lines
 from tillhouse.plans.order_state import latest_status
-from tillhouse.sources.files import read_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
-from tillhouse.streaming.runner import drain, for_each_batch, replay_table
+from tillhouse.streaming.runner import for_each_batch, replay_job
 
 _PRICE_KEYS = ["sale_date", "product_id", "unit_price"]
 
@@ -77,14 +76,10 @@ def track_sold_prices(items: DataFrame, orders: DataFrame, warehouse: Warehouse)
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the status log; returns the live status of every order."""
-    warehouse = Warehouse.sandbox(spark)
-    drain(track_order_state(replay_table(spark, data_dir, "order_status_events"), warehouse))
-    return order_state_table(warehouse).read()
+    return order_state_table(replay_job(spark, data_dir, track_order_state, ["order_status_events"])).read()
 
 
 def stream_sold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the order lines; returns the live sold prices per product and day."""
-    warehouse = Warehouse.sandbox(spark)
-    orders = read_table(spark, data_dir, "shop_orders")
-    drain(track_sold_prices(replay_table(spark, data_dir, "order_items"), orders, warehouse))
+    warehouse = replay_job(spark, data_dir, track_sold_prices, ["order_items"], ["shop_orders"])
     return sold_prices_table(warehouse).read().drop("last_batch")

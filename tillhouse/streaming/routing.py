@@ -8,7 +8,7 @@ from tillhouse.functions.payloads import is_json_object
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dedupe import first_sightings
-from tillhouse.streaming.runner import drain, read_folder, replay_table, to_folder
+from tillhouse.streaming.runner import read_folder, replay_job, to_folder
 
 
 def route_inbound(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,6 +33,4 @@ def read_routed_records(warehouse: Warehouse) -> DataFrame:
 
 def stream_inbound_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the inbound records; returns each with the destination that it was written to."""
-    warehouse = Warehouse.sandbox(spark)
-    drain(route_inbound(replay_table(spark, data_dir, "inbound_records"), warehouse))
-    return read_routed_records(warehouse)
+    return read_routed_records(replay_job(spark, data_dir, route_inbound, ["inbound_records"]))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources import folders
-from tillhouse.sources.files import read_table, table_path
+from tillhouse.sources.files import read_parquet, read_table, read_tables, table_path
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.scratch import temporary_path
 from tillhouse.sources.warehouse import LIVE, Warehouse
 
 REPLAY_BATCHES = 3
 
-_REPLAY_FILE_BYTES = 8 << 20
+_BYTES_PER_PARTITION = 8 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,17 +36,16 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to fill a live table from history.
+    """A stored table as a stream of ``batches`` or a few more batches, to fill a live table from history.
 
-    A table of enough files is streamed where it lies. Any other is first split into files by ranges of its key.
+    A table of enough files is streamed where it lies. Any other is first copied, unchanged, into smaller files.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        files = batches * math.ceil((estimated_bytes(rows) + 1) / batches / _REPLAY_FILE_BYTES)
+    if len(rows.inputFiles()) < max(2, batches):
         folder = temporary_path(spark)
-        rows.repartitionByRange(files, TABLES[table].key).write.parquet(folder)
-    return read_file_stream(spark, folder, table, math.ceil(files / batches))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = read_parquet(spark, TABLES[table].schema, folder)
+    return read_file_stream(spark, folder, table, max(1, len(rows.inputFiles()) // batches))
 
 
 def _checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
@@ -70,3 +73,37 @@ def for_each_batch(
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last stopped, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay_job(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataStreamWriter],
+    streamed: Sequence[str],
+    standing: Sequence[str] = (),
+) -> Warehouse:
+    """Run a job in a sandbox over replays of the ``streamed`` tables, and return the sandbox.
+
+    A job's first start fixes its number of state partitions, and each of them writes files in every batch. A replay
+    knows the size of its input, so it takes no more of the session's shuffle partitions than that needs.
+    """
+    warehouse = Warehouse.sandbox(spark)
+    streams = [replay_table(spark, data_dir, table) for table in streamed]
+    writer = job(*streams, *read_tables(spark, data_dir, *standing), warehouse)
+    size = sum(map(estimated_bytes, read_tables(spark, data_dir, *streamed)))
+    with _at_most_partitions(spark, max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return warehouse
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the limit only has to hold for that moment."""
+    with _CHANGING_SETTINGS:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
