@@ -95,8 +95,8 @@ def test_a_basket_of_the_whole_catalog_is_not_expanded(spark):
     assert values(repeated_pairs(members).groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 2, 50_000)]
 
 
-@pytest.mark.parametrize("block_states", [4_096, 8], ids=["one block", "several blocks"])
-def test_absorption_probabilities(spark, block_states):
+@pytest.mark.parametrize("sizes", [{}, {"dense_states": 3}, {"block_edges": 88}], ids=["dense", "sparse", "two blocks"])
+def test_absorption_probabilities(spark, sizes):
     rng = random.Random(6)
     weights = [100] * 8 + [1] * 4
     walks = [(rng.choices(range(12), weights, k=rng.randrange(1, 6)), rng.random() < 0.3) for _ in range(600)]
@@ -111,8 +111,14 @@ def test_absorption_probabilities(spark, block_states):
         for state, to in zip(*counts.nonzero())
     ]
     rows = frame(spark, "state int, next_state int, moves bigint, successes bigint", moves)
-    found = values(absorption_probabilities(rows, block_states))
+    found = values(absorption_probabilities(rows, **sizes))
     expected = np.linalg.solve(np.diag(counts.sum(axis=1)) - counts[:, :15], wins)
     assert [row[:2] for row in found] == list(enumerate(counts.sum(axis=1)))
     assert [row[2] for row in found] == pytest.approx(expected, abs=1e-10)
     assert found[12][2] == found[13][2] == 0
+
+
+def test_a_walk_that_circles_a_million_times_is_solved_at_once(spark):
+    moves = [(0, 1, 1_000_000, 0), (1, 0, 999_996, 0), (1, None, 4, 1)]
+    rows = frame(spark, "state int, next_state int, moves bigint, successes bigint", moves)
+    assert values(absorption_probabilities(rows), "probability") == pytest.approx([0.25, 0.25], abs=1e-9)

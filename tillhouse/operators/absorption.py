@@ -1,8 +1,8 @@
 """Absorption probabilities of a Markov chain that is given as counts of observed moves.
 
 The probabilities solve one linear equation per state. States are dealt into blocks of bounded size, the most visited
-together, and each task solves the equations of one block exactly while holding the other blocks' values fixed (block
-Jacobi). Most moves stay inside the first block, so few passes are needed, and a chain of one block needs only one.
+together, and each task solves the equations of one block while holding the other blocks' values fixed (block Jacobi).
+Most moves stay inside the first block, so few passes are needed, and a chain of one block needs only one.
 """
 
 from __future__ import annotations
@@ -16,81 +16,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running_count, scan_groups
+from tillhouse.operators.ordered import running_count, running_sum, scan_groups
 from tillhouse.sources.scratch import pin
 
-BLOCK_STATES = 4_096
-"""The most states that a task solves at once. Its matrix then takes 128 MiB."""
+BLOCK_EDGES = 5_000_000
+"""About the most pairs of a state and a successor that one task holds."""
+
+DENSE_STATES = 1_536
+"""A block's most visited states are solved directly. Iterating would crawl where a long walk circles among them."""
 
 TOLERANCE = 1e-12
 
 
-def _block_solver(block_states: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _block_solver(dense_states: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Built as a closure, so that executors need no copy of this package."""
 
     def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        first = terms["source"].iloc[0] // block_states * block_states
-        rows = terms["source"].to_numpy() - first
-        size = rows.max() + 1
-        inside = terms["target"].to_numpy() >= 0
-        columns = terms["target"].to_numpy()[inside] - first
-        matrix = np.diag(np.bincount(rows, terms["moves"], size))
-        np.subtract.at(matrix, (rows[inside], columns), terms["moves"].to_numpy()[inside])
-        ends = np.column_stack([np.bincount(rows, terms[name], size) for name in ("success", "undecided")])
-        values = np.linalg.solve(matrix, ends).clip(0, 1)
+        first = terms["source"].min()
+        visits, success, undecided = terms.groupby("source")[["moves", "success", "undecided"]].sum().to_numpy().T
+        edges = terms[terms["target"] >= 0]
+        source, target = (edges[end].to_numpy() - first for end in ("source", "target"))
+        chance = edges["moves"].to_numpy() / visits[source]
+
+        size, head = len(visits), min(len(visits), dense_states)
+        is_dense = (source < head) & (target < head)
+        matrix = np.eye(head)
+        matrix[source[is_dense], target[is_dense]] -= chance[is_dense]
+        inverse, sparse_chance = np.linalg.inv(matrix).clip(min=0), chance * ~is_dense
+
+        def reach(ends: np.ndarray) -> np.ndarray:
+            values = np.zeros(size)
+            while True:
+                better = ends / visits + np.bincount(source, sparse_chance * values[target], size)
+                better[:head] = inverse @ better[:head]
+                if (better - values).max() < 1e-15:
+                    return better.clip(max=1)
+                values = better
+
         # Rounding must not give a chance to a state from which success is out of reach.
-        can_succeed = ends[:, 0] > 0
-        while (newly := rows[inside][can_succeed[columns] & ~can_succeed[rows[inside]]]).size:
+        can_succeed = success > 0
+        while (newly := source[can_succeed[target] & ~can_succeed[source]]).size:
             can_succeed[newly] = True
         return pd.DataFrame(
-            {"number": first + np.arange(size), "success": values[:, 0] * can_succeed, "undecided": values[:, 1]}
+            {"number": first + np.arange(size), "success": reach(success) * can_succeed, "undecided": reach(undecided)}
         )
 
     return solve
 
 
-def _solve_blocks(edges: DataFrame, values: DataFrame | None, block_states: int) -> DataFrame:
-    """One pass. A state's ``undecided`` is the chance not yet traced to either end, which bounds its error."""
-    block = F.floor(F.col("source") / block_states)
-    is_inside = F.floor(F.col("target") / block_states).eqNullSafe(block)
+def _number_states(moves: DataFrame, block_edges: int) -> DataFrame:
+    """Each state's ``visits``, its ``number`` counting from the most visited, and its ``block``."""
+    states = moves.groupBy("state").agg(F.sum("moves").alias("visits"), F.count("*").alias("edges"))
+    ranked = scan_groups(
+        states.withColumn("rarity", -F.col("visits")),
+        [],
+        ["rarity", "state"],
+        number=running_count(),
+        edges_so_far=running_sum(F.col("edges")),
+    )
+    return ranked.select("state", "visits", "number", F.floor(F.col("edges_so_far") / block_edges).alias("block"))
+
+
+def _equations(edges: DataFrame, values: DataFrame | None) -> DataFrame:
+    """The moves within each block, and one row per state that sums up where its other moves lead.
+
+    A state's ``undecided`` is the chance that has not been traced to either end yet, which bounds its error.
+    """
+    is_inside = F.col("target_block").eqNullSafe(F.col("block"))
     outgoing = edges.where(~is_inside)
     if values is None:
-        unknown = {"success": F.lit(0.0), "undecided": F.col("target").isNotNull().cast("double")}
-        outgoing = outgoing.withColumns(unknown)
+        is_unknown = F.col("target").isNotNull()
+        outgoing = outgoing.withColumns({"success": F.lit(0.0), "undecided": is_unknown.cast("double")})
     else:
-        outgoing = lookup(outgoing, values.withColumnRenamed("number", "target"), "target")
-    exits = outgoing.fillna(0.0, ["success", "undecided"]).groupBy("source").agg(
+        known = values.withColumnRenamed("number", "target")
+        outgoing = lookup(outgoing, known, "target").fillna(0.0, ["success", "undecided"])
+    exits = outgoing.groupBy("block", "source").agg(
         F.lit(-1).alias("target"),
         F.sum("moves").alias("moves"),
         F.sum(F.col("successes") + F.col("moves") * F.col("success")).alias("success"),
         F.sum(F.col("moves") * F.col("undecided")).alias("undecided"),
     )
-    internal = edges.where(is_inside).select("source", "target", "moves", F.lit(0.0), F.lit(0.0))
-    return (
-        exits.union(internal)
-        .groupBy(block)
-        .applyInPandas(_block_solver(block_states), "number bigint, success double, undecided double")
-    )
+    return exits.union(edges.where(is_inside).select("block", "source", "target", "moves", F.lit(0.0), F.lit(0.0)))
 
 
-def absorption_probabilities(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+def absorption_probabilities(
+    moves: DataFrame, block_edges: int = BLOCK_EDGES, dense_states: int = DENSE_STATES
+) -> DataFrame:
     """Each ``state`` with its ``visits`` and the ``probability`` that a walk from it ends in success.
 
     ``moves`` has one row per ``state`` and ``next_state`` with the number of ``moves`` seen. A null ``next_state`` ends
     the walk, ``successes`` times in success. The counts must come from complete walks, so that every walk can end.
     """
     moves = pin(moves)
-    visited = moves.groupBy("state").agg(F.sum("moves").alias("visits")).withColumn("rarity", -F.col("visits"))
-    ranked = scan_groups(visited, [], ["rarity", "state"], rank=running_count())
-    states = pin(ranked.select("state", "visits", (F.col("rank") - 1).alias("number")))
-    numbers = states.select("state", "number")
-    from_numbered = lookup(moves, numbers.toDF("state", "source"), "state", "inner")
-    edges = lookup(from_numbered, numbers.toDF("next_state", "target"), "next_state", probe=moves)
-    edges = pin(edges.select("source", "target", "moves", "successes"))
+    states = pin(_number_states(moves, block_edges))
+    places = states.select("state", "number", "block")
+    from_placed = lookup(moves, places.toDF("state", "source", "block"), "state", "inner")
+    edges = lookup(from_placed, places.toDF("next_state", "target", "target_block"), "next_state", probe=moves)
+    edges = pin(edges.drop("state", "next_state"))
 
+    solver, schema = _block_solver(dense_states), "number bigint, success double, undecided double"
     values, undecided_before = None, math.inf
     while True:
-        values = pin(_solve_blocks(edges, values, block_states))
+        values = pin(_equations(edges, values).groupBy("block").applyInPandas(solver, schema))
         worst, undecided = values.agg(F.max("undecided"), F.sum("undecided")).first()
         if not worst or worst < TOLERANCE or undecided >= undecided_before:
             return states.join(values, "number").select("state", "visits", F.col("success").alias("probability"))

@@ -51,7 +51,7 @@ def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         bought = history.where(F.col("is_add").isNull()).select("session_id").distinct()
         moves = history.where(F.col("is_add").isNotNull())
         to_replay = lookup(moves, touched.join(bought, "session_id", "left_anti"), "session_id", "left_semi")
-        carts = cart_totals(live_lines(to_replay))
+        carts = cart_totals(live_lines(to_replay, probe=moves))
         table.merge(touched.join(carts, "session_id", "left"), remove_where=F.col("items_count").isNull())
 
     purchases = events_of_type(events, "purchase").where(F.col("session_id").isNotNull())
