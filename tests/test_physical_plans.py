@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 
+from tests.support import table
 from tests.test_statements import QUERIES
+from tillhouse.jobs import feeds
 from tillhouse.plans import carts, clickstream, dimensions, logins, sales, staging
-from tillhouse.sources.files import read_raw_tables
+from tillhouse.sources.files import read_raw_tables, read_table
 
 REPORTS = [name for name, (query, _) in QUERIES.items() if query.__module__.startswith("tillhouse.plans")]
 
@@ -50,6 +52,12 @@ def test_one_days_logins_are_selected_in_the_scan(raw):
     assert "EqualTo(status,success)" in pushed and "LessThan(event_time,2026-01-03T00:00)" in pushed
 
 
+def test_a_feed_load_skips_the_loads_before_its_oldest_record(spark, warehouse, small_dir):
+    warehouse.raw("login_events").append(table(spark, "login_events", (1,)))
+    records = feeds.unsettled_records(warehouse, read_table(spark, small_dir, "inbound_records"), "login")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(source_record_id", plan_of(records))
+
+
 def test_a_cart_replay_parses_once_and_shuffles_once(raw):
     plan = plan_of(carts.final_carts(raw["session_events"]))
     assert plan.count("json_tuple(") == count_nodes(plan, "Exchange") == 1

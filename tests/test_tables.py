@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, stopped_at, table, values
 from tillhouse.jobs.inserts import ConstraintError, insert_rows, preview
+from tillhouse.plans.inventory import table_row_counts
 from tillhouse.sources import folders, scratch
 from tillhouse.sources.files import read_table
 from tillhouse.sources.keyed_table import KeyedTable
@@ -37,6 +38,22 @@ def test_a_raw_table_starts_as_its_history_and_keeps_its_loads(spark, reopen, sm
     assert preview(products).count() == 5
 
 
+def test_a_warehouse_can_be_read_like_a_data_folder_but_not_started_from(spark, reopen, small_dir):
+    warehouse = reopen(small_dir)
+    warehouse.raw("products").append(table(spark, "products", ("NEW",)))
+    given = dict(values(table_row_counts(spark, small_dir)))
+    assert dict(values(table_row_counts(spark, warehouse.root))) == given | {"products": given["products"] + 1}
+    with pytest.raises(ValueError, match="is a warehouse"):
+        Warehouse.sandbox(spark, warehouse.root)
+
+
+def test_serial_keys_go_on_from_the_largest_whichever_load_holds_it(spark, reopen, small_dir):
+    logins = reopen(small_dir).raw("login_events")
+    largest = max(values(logins.read(), "event_id"))
+    logins.append(table(spark, "login_events", (-1,)))
+    assert values(insert_rows(logins, frame(spark, "user_id string", [("u",)])), "event_id") == [largest + 1]
+
+
 def test_a_mistyped_history_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, tmp_path / "warehouse", tmp_path / "nowhere")

@@ -192,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("query", _query)
     command.add_argument("query", type=_ready_made_query, help="for example plans.sales.daily_revenue")
-    command.add_argument("--data", required=True, help="the data folder")
+    command.add_argument("--data", required=True, help="a data folder or, for a report or model, a warehouse")
     command.add_argument("--output", help="a new folder for the result as Parquet; by default it is shown")
     return parser
 

@@ -43,11 +43,6 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
-def midnight(day: Column | str) -> Column:
-    """The instant at which ``day`` starts."""
-    return _column(day).cast("timestamp_ntz")
-
-
 def first_midnight_from(time: Column | str) -> Column:
     """The date of the first midnight at or after ``time``."""
     return F.date_add(day_of(shifted_by(time, timedelta(microseconds=-1))), 1)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.inserts import append_numbered
 from tillhouse.plans.purchases import price_orders, purchase_events, purchase_lines, unbooked_purchases
 from tillhouse.sources.append_table import SOURCE_RECORD
-from tillhouse.sources.files import read_table
+from tillhouse.sources.files import RAW, read_table
 from tillhouse.sources.schemas import TIME, TableSpec
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.warehouse import RAW, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 PURCHASE_LOG = TableSpec(
     "purchase_log",

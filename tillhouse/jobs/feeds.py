@@ -16,10 +16,10 @@ from tillhouse.operators.constraints import first_fault, typed_value, value_faul
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.logins import distinct_users, first_logins
 from tillhouse.sources.append_table import SOURCE_RECORD, AppendTable
-from tillhouse.sources.files import read_table
+from tillhouse.sources.files import RAW, read_table
 from tillhouse.sources.schemas import FEEDS, INBOUND_RECORDS, JSON, TableSpec
 from tillhouse.sources.scratch import pin
-from tillhouse.sources.warehouse import RAW, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def feed_outcomes(warehouse: Warehouse, feed: str) -> DataFrame:
     return loaded.unionByName(rejected.select("record_id", F.col("reason").alias("outcome")), allowMissingColumns=True)
 
 
-def _unsettled_records(warehouse: Warehouse, inbound: DataFrame, feed: str) -> DataFrame:
+def unsettled_records(warehouse: Warehouse, inbound: DataFrame, feed: str) -> DataFrame:
     """Each record of the feed that has no outcome yet, once. Ids rise with arrival, so older loads are not read."""
     delivered = inbound.where(F.col("feed") == feed)
     oldest = delivered.agg(F.min("record_id")).scalar()
@@ -122,7 +122,7 @@ def load_feed(warehouse: Warehouse, inbound: DataFrame, feed: str, clock: dateti
     if feed not in LOADABLE_FEEDS:
         raise ValueError(f"The feeds that can be loaded are {', '.join(LOADABLE_FEEDS)}; {feed!r} is not one of them.")
     table = warehouse.raw(FEEDS[feed].name)
-    records = _unsettled_records(warehouse, inbound, feed)
+    records = unsettled_records(warehouse, inbound, feed)
     judged = pin(fill_defaults(check_records(records, table.spec), table.spec, clock or datetime.now()))
     order = ["record_id"]
     if feed == "signup":

@@ -47,7 +47,7 @@ def append_numbered(table: AppendTable, rows: DataFrame, order: Sequence[str], l
     Numbering reads ``rows`` more than once, so costly ones should be pinned.
     """
     if table.spec.serial:
-        rows = assign_serial_ids(rows, table.read(), table.spec.key, order)
+        rows = assign_serial_ids(rows, table.read_highest_keys(), table.spec.key, order)
     return table.append(rows, load_id)
 
 

@@ -1,7 +1,7 @@
 """Exact counts of the pairs of items that share at least two baskets.
 
-Listing the pairs of every basket is quadratic in its size, and nearly all pairs of a huge basket occur nowhere else.
-Three things keep the work near the size of the answer:
+Small baskets simply list their pairs. That is quadratic in a basket's size, though, and nearly all pairs of a huge
+basket occur nowhere else. So when there are large baskets, three things keep the work near the size of the answer:
 
 * An item that is in one basket only is in no repeated pair, and is dropped first.
 * The very largest baskets are never expanded. Each item carries a bit for each of them, and a pair that is found

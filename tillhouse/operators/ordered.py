@@ -179,9 +179,12 @@ class OrderedGroups:
         return cuts.scalar(), cuts.select(F.size("cuts")).first()[0]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: the count of cuts before it, by a binary search unrolled into projections."""
+        """Number each hot row's slice: the count of cuts before it, by a binary search unrolled into projections.
+
+        For all other rows the slice is null from the start, and the search costs nothing.
+        """
         position = F.struct(*self.keys, *self.order)
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        rows = rows.withColumn(_SLICE, F.when(self._hot.matches(), 0))
         for power in reversed(range(self._cut_count.bit_length())):
             ahead = F.col(_SLICE) + 2**power
             is_past = F.try_element_at(self._cuts, ahead) < position

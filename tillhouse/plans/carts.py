@@ -26,6 +26,7 @@ RECOVERY_PERIOD = timedelta(days=7)
 
 _MOVE_TYPES = ("add_to_cart", "remove_from_cart")
 _QUEUE = ("product_id", "quantity")
+_MOVE_FIELDS = (*_QUEUE, "product_price")
 _ADD_COLUMNS = ("event_time", "event_id", "user_id", "unit_price")
 
 
@@ -37,21 +38,22 @@ def _line_value() -> Column:
     return F.col("unit_price") * F.col("quantity")
 
 
+def _replayable(parsed: DataFrame) -> DataFrame:
+    names_a_line = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    return parsed.where(is_type(*_MOVE_TYPES) & names_a_line).select(
+        "session_id",
+        "event_time",
+        "event_id",
+        "user_id",
+        is_type("add_to_cart").alias("is_add"),
+        *_QUEUE,
+        F.col("product_price").alias("unit_price"),
+    )
+
+
 def cart_moves(events: DataFrame) -> DataFrame:
     """The adds and removes that can be replayed: those with a session, a time, a product and a whole quantity."""
-    return (
-        with_click_fields(_cart_events(events), "product_id", "quantity", "product_price")
-        .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-        .select(
-            "session_id",
-            "event_time",
-            "event_id",
-            "user_id",
-            is_type("add_to_cart").alias("is_add"),
-            *_QUEUE,
-            F.col("product_price").alias("unit_price"),
-        )
-    )
+    return _replayable(with_click_fields(_cart_events(events), *_MOVE_FIELDS))
 
 
 def _replay(sessions: OrderedGroups, moves: DataFrame) -> DataFrame:
@@ -121,15 +123,16 @@ def cart_totals(lines: DataFrame) -> DataFrame:
 
 def audit_checkouts(events: DataFrame) -> DataFrame:
     """Each checkout's logged line count and total beside those of the cart as replayed up to that moment."""
-    checkout_events = events_of_type(timed_events(events), "checkout_start")
-    checkouts = with_click_fields(checkout_events, "items_count", "cart_total").select(
+    relevant = events_of_type(timed_events(events), *_MOVE_TYPES, "checkout_start")
+    # Storing the few parsed values is far cheaper than reading the payload column once more for the checkouts.
+    parsed = pin(with_click_fields(relevant, *_MOVE_FIELDS, "items_count", "cart_total").drop("parameters"))
+    checkouts = events_of_type(parsed, "checkout_start").select(
         "session_id", "event_time", "event_id", F.struct("items_count", "cart_total").alias("logged")
     )
-    sessions = ordered_sessions(events_of_type(timed_events(events), *_MOVE_TYPES, "checkout_start"))
     logged = F.col("logged")
     same_count = logged["items_count"].eqNullSafe(F.col("items_count"))
     same_total = logged["cart_total"].eqNullSafe(F.col("cart_total"))
-    return sessions.chain(_with_cart_so_far, cart_moves(events), checkouts).select(
+    return ordered_sessions(parsed).chain(_with_cart_so_far, _replayable(parsed), checkouts).select(
         "event_id",
         "session_id",
         "items_count",

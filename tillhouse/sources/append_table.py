@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,13 @@ class AppendTable:
         """The rows that loads added to the history, with their source records."""
         return self._read_folders(*self._loads().values())
 
+    def read_highest_keys(self) -> DataFrame:
+        """Keys among which the largest is. Those below the newest load's are skipped by their files' statistics."""
+        keys = self.read().select(self.spec.key)
+        newest = max(self._loads().values(), key=lambda folder: folder.rpartition(".")[2], default=None)
+        floor = newest and self._read_folders(newest).agg(F.max(self.spec.key)).first()[0]
+        return keys if floor is None else keys.where(F.col(self.spec.key) >= floor)
+
     def part_ids(self) -> list[str]:
         """The names of the parts that make up the table: ``history`` if it has one, and the id of each load."""
         return list(self._parts())
@@ -88,7 +96,7 @@ class AppendTable:
             (F.col(name) if name in given else F.lit(None)).cast(kind).alias(name)
             for name, kind in {**self.spec.stored_types, SOURCE_RECORD: "bigint"}.items()
         ]
-        folder = f"{self.location}/{load_id}.{folders.unique_name()}"
+        folder = f"{self.location}/{load_id}.{datetime.now(UTC):%Y%m%dT%H%M%S}-{folders.unique_name()}"
         rows.select(columns).write.parquet(folder)
         folders.mark_complete(self.spark, folder)
         self._register({load_id: folder})
@@ -99,7 +107,7 @@ class AppendTable:
         return f"{self.spec.schema}, {SOURCE_RECORD} bigint"
 
     def _loads(self) -> dict[str, str]:
-        """The folder of each complete load. Its name is the load's id, a dot and the attempt that succeeded."""
+        """The folder of each complete load. Its name is the load's id, a dot and when the attempt began."""
         complete = folders.completed(self.spark, self.location)
         return {folder.rpartition("/")[2].partition(".")[0]: folder for folder in complete}
 

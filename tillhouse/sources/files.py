@@ -1,17 +1,30 @@
-"""Tables in a data folder, where the table ``name`` is the Parquet file or folder ``name.parquet``."""
+"""Where tables lie, and reading them from there.
+
+In a data folder, the table ``name`` is the Parquet file or folder ``name.parquet``. A warehouse's folder has a note of
+the data folder that it started from, and under ``raw/name`` one folder for each load since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import folders
 from tillhouse.sources.schemas import RAW_TABLES, TABLES
 
+RAW = "raw"
+HISTORY_NOTE = "_HISTORY"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str | None, name: str) -> str | None:
+    """The path of the table ``name``, if there is a data folder and it has one."""
+    return path if data_dir and folders.exists(spark, path := table_path(data_dir, name)) else None
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
@@ -24,8 +37,12 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return read_parquet(spark, TABLES[name].schema, table_path(data_dir, name))
+    """Read one table with its declared schema. ``data_dir`` can also be a warehouse, whose raw layer is then read."""
+    history_dir = folders.read_line(spark, f"{data_dir}/{HISTORY_NOTE}")
+    if history_dir is None:
+        return read_parquet(spark, TABLES[name].schema, table_path(data_dir, name))
+    paths = [find_table(spark, history_dir, name), *folders.completed(spark, f"{data_dir}/{RAW}/{name}")]
+    return read_parquet(spark, TABLES[name].schema, *filter(None, paths))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

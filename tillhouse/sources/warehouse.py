@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.sources import folders
 from tillhouse.sources.append_table import AppendTable
 from tillhouse.sources.catalog import quoted
-from tillhouse.sources.files import table_path
+from tillhouse.sources.files import HISTORY_NOTE, RAW, find_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TABLES, TableSpec
 from tillhouse.sources.scratch import temporary_path
 
-RAW = "raw"
 STAGING = "staging"
 MARTS = "marts"
 LIVE = "live"
@@ -68,7 +67,7 @@ class Warehouse:
         name = f"{self.namespace(layer)}.{spec.name}"
         with self._declaring:
             if name not in self._append_tables:
-                history = self._history(spec.name) if layer == RAW else None
+                history = find_table(self.spark, self.history_dir, spec.name) if layer == RAW else None
                 table = AppendTable(self.spark, spec, name, self.location(layer, spec.name), history)
                 table.ensure()
                 self._append_tables[name] = table
@@ -95,18 +94,15 @@ class Warehouse:
 
     def _settle_history(self, given: str | None) -> str | None:
         """Serial keys and duplicate checks build on the history, so a warehouse must never run with another one."""
-        record = f"{self.root}/_HISTORY"
+        record = f"{self.root}/{HISTORY_NOTE}"
         recorded = folders.read_line(self.spark, record)
         history = given or recorded or None
         if history and not folders.exists(self.spark, history):
             raise FileNotFoundError(f"There is no data folder at {history}.")
+        if history and folders.exists(self.spark, f"{history}/{HISTORY_NOTE}"):
+            raise ValueError(f"{history} is a warehouse, and a warehouse can only start from a data folder.")
         if recorded is None:
             folders.write_line(self.spark, record, history or "")
         elif given and given != recorded:
             raise ValueError(f"The warehouse started from {recorded or 'no history'}, not {given}; see {record}.")
         return history
-
-    def _history(self, name: str) -> str | None:
-        if self.history_dir and folders.exists(self.spark, path := table_path(self.history_dir, name)):
-            return path
-        return None

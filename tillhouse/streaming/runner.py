@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources import folders
-from tillhouse.sources.files import read_parquet, read_table, read_tables, table_path
+from tillhouse.sources.files import find_table, read_parquet, read_table, read_tables
 from tillhouse.sources.schemas import TABLES
 from tillhouse.sources.scratch import temporary_path
 from tillhouse.sources.warehouse import LIVE, Warehouse
@@ -38,10 +38,10 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of ``batches`` or a few more batches, to fill a live table from history.
 
-    A table of enough files is streamed where it lies. Any other is first copied, unchanged, into smaller files.
+    A folder of enough files is streamed where it lies. Any other table is first copied, unchanged, into smaller files.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(2, batches):
+    rows, folder = read_table(spark, data_dir, table), find_table(spark, data_dir, table)
+    if folder is None or len(rows.inputFiles()) < max(2, batches):
         folder = temporary_path(spark)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = read_parquet(spark, TABLES[table].schema, folder)
