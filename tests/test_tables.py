@@ -11,7 +11,7 @@ from tests.support import at, frame, stopped_at, table, values
 from tillhouse.jobs.inserts import ConstraintError, insert_rows, preview
 from tillhouse.plans.inventory import table_row_counts
 from tillhouse.sources import folders, scratch
-from tillhouse.sources.files import read_table
+from tillhouse.sources.files import read_table, table_path
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import MARTS, Warehouse
 
@@ -54,6 +54,23 @@ def test_serial_keys_go_on_from_the_largest_whichever_load_holds_it(spark, reope
     assert values(insert_rows(logins, frame(spark, "user_id string", [("u",)])), "event_id") == [largest + 1]
 
 
+def test_the_history_may_be_partitioned(spark, reopen, small_dir, tmp_path):
+    given = read_table(spark, small_dir, "refund_return_events")
+    path = table_path(tmp_path, "refund_return_events")
+    given.withColumn("year", F.year("event_date")).write.partitionBy("year", "event_type").parquet(path)
+    assert values(read_table(spark, tmp_path, "refund_return_events")) == values(given)
+    payouts, added = reopen(tmp_path).raw("refund_return_events"), table(spark, "refund_return_events", (-1,))
+    payouts.append(added)
+    assert values(payouts.read()) == values(spark.table(payouts.name)) == values(given.union(added))
+
+
+def test_two_warehouses_cannot_share_a_namespace(spark, tmp_path):
+    for _ in range(2):
+        Warehouse(spark, tmp_path / "first shop", prefix="taken_").namespace(MARTS)
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, tmp_path / "second", prefix="taken_").namespace(MARTS)
+
+
 def test_a_mistyped_history_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, tmp_path / "warehouse", tmp_path / "nowhere")

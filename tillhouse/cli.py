@@ -42,7 +42,7 @@ _SHOWN_ROWS = 40
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.history)
+    return Warehouse(spark, args.warehouse, args.history, args.prefix)
 
 
 def _show(rows: DataFrame) -> None:
@@ -153,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(name, run)
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
         command.add_argument("--history", help="data folder that a new warehouse's raw tables start from")
+        command.add_argument("--prefix", default="", help="put before each namespace's name in the catalog")
         if reads_inbox:
             command.add_argument("--inbox", required=True, help="data folder with the new deliveries")
         return command

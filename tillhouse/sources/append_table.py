@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import folders
-from tillhouse.sources.catalog import quoted
-from tillhouse.sources.files import read_parquet
+from tillhouse.sources.catalog import declare_table, quoted
+from tillhouse.sources.files import read_parquet, read_with_history
 from tillhouse.sources.schemas import TableSpec
 
 SOURCE_RECORD = "source_record_id"
@@ -46,16 +46,15 @@ class AppendTable:
         self._register(self._loads())
         if self.history:
             parts.append(f"{self.name}_history")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {parts[1]} ({self.spec.schema}) USING parquet "
-                f"LOCATION {quoted(self.history)}"
-            )
+            schema = self.spark.read.schema(self.spec.schema).parquet(self.history).schema
+            partitioning = folders.partition_columns(self.spark, self.history)
+            declare_table(self.spark, parts[1], self.history, schema, partitioning)
         rows = " UNION ALL ".join(f"SELECT {', '.join(self.spec.columns)} FROM {part}" for part in parts)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
 
     def read(self) -> DataFrame:
         """The rows as of now. Later loads do not show in the returned frame, so a job never reads its own output."""
-        return read_parquet(self.spark, self.spec.schema, *self._parts().values())
+        return read_with_history(self.spark, self.spec.schema, self.history, self._loads().values())
 
     def read_loads(self) -> DataFrame:
         """The rows that loads added to the history, with their source records."""

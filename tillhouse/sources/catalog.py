@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,11 +14,20 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def declare_table(spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str) -> None:
-    """Make the partitioned catalog table ``name`` show what is in ``location`` now. The table owns no files."""
+def declare_namespace(spark: SparkSession, name: str, location: str) -> None:
+    """Create a namespace if it is missing. One of that name elsewhere holds someone else's tables, and is refused."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(location)}")
+    found = spark.catalog.getDatabase(name).locationUri.rstrip("/")
+    if location not in (found, unquote(found)):
+        raise ValueError(f"The namespace {name} belongs to {found}; give this warehouse a prefix of its own.")
+
+
+def declare_table(
+    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
+    """Make the catalog table ``name`` show what is in ``location`` now. The table is external: it owns no files."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"PARTITIONED BY ({partition_by}) LOCATION {quoted(location)}"
-    )
-    spark.catalog.recoverPartitions(name)
+    partitioning = f"PARTITIONED BY (`{'`, `'.join(partition_by)}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {quoted(location)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)

@@ -4,8 +4,9 @@ In a data folder, the table ``name`` is the Parquet file or folder ``name.parque
 the data folder that it started from, and under ``raw/name`` one folder for each load since.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import folders
@@ -27,22 +28,31 @@ def find_table(spark: SparkSession, data_dir: str | None, name: str) -> str | No
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema)]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
-    """The rows of any number of Parquet files and folders."""
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    """The columns of ``schema`` from any number of Parquet paths. Other partition columns are left out."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths).selectExpr(*StructType.fromDDL(schema).names)
+
+
+def read_with_history(spark: SparkSession, schema: str, history: str | None, loads: Iterable[str]) -> DataFrame:
+    """A table's history and its loads. They are read apart, since only the history may be partitioned."""
+    loaded = read_parquet(spark, schema, *loads)
+    return read_parquet(spark, schema, history).union(loaded) if history else loaded
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema. ``data_dir`` can also be a warehouse, whose raw layer is then read."""
+    schema = TABLES[name].schema
     history_dir = folders.read_line(spark, f"{data_dir}/{HISTORY_NOTE}")
     if history_dir is None:
-        return read_parquet(spark, TABLES[name].schema, table_path(data_dir, name))
-    paths = [find_table(spark, history_dir, name), *folders.completed(spark, f"{data_dir}/{RAW}/{name}")]
-    return read_parquet(spark, TABLES[name].schema, *filter(None, paths))
+        return read_parquet(spark, schema, table_path(data_dir, name))
+    loads = folders.completed(spark, f"{data_dir}/{RAW}/{name}")
+    return read_with_history(spark, schema, find_table(spark, history_dir, name), loads)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -68,6 +68,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(hadoop_path) or [])
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the ``column=value`` folders under ``path`` stand for, outermost first."""
+    columns = []
+    while found := matching(spark, f"{path}/*=*"):
+        path = found[0]
+        columns.append(path.rpartition("/")[2].partition("=")[0])
+    return columns
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, hadoop_path = _resolve(spark, path)

@@ -120,7 +120,7 @@ class KeyedTable:
         """Replace the partitions that occur in ``rows``, and bring the catalog up to date."""
         writer = rows.hint("rebalance", self._partition).write.partitionBy(self._partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        declare_table(self.spark, self.name, self.location, self._stored_schema, self._partition)
+        declare_table(self.spark, self.name, self.location, self._stored_schema, [self._partition])
 
     def _clear_partitions(self, values: set) -> None:
         """A dynamic overwrite skips a partition that has lost its last row, so that one is overwritten by name."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources import folders
 from tillhouse.sources.append_table import AppendTable
-from tillhouse.sources.catalog import quoted
+from tillhouse.sources.catalog import declare_namespace
 from tillhouse.sources.files import HISTORY_NOTE, RAW, find_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TABLES, TableSpec
@@ -50,7 +50,7 @@ class Warehouse:
         name = f"{self.prefix}{layer}"
         with self._declaring:
             if name not in self._namespaces:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(f'{self.root}/{layer}')}")
+                declare_namespace(self.spark, name, f"{self.root}/{layer}")
                 self._namespaces.add(name)
         return name
 

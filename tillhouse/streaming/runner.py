@@ -32,7 +32,7 @@ def read_file_stream(spark: SparkSession, folder: str, table: str, files_per_bat
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest, as a late delivery can be.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(*TABLES[table].columns)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
