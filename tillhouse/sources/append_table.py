@@ -38,18 +38,19 @@ class AppendTable:
     def ensure(self) -> None:
         """Declare the table in the catalog if it is missing, with all complete loads."""
         folders.make_folder(self.spark, self.location)
-        parts = [f"{self.name}_loads"]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {parts[0]} ({self._load_schema}, load_id string) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name}_loads ({self._load_schema}, load_id string) USING parquet "
             f"PARTITIONED BY (load_id) LOCATION {quoted(self.location)}"
         )
         self._register(self._loads())
+        # Only a filter on the partition column makes the optimizer look up the loads' size; else it assumes the worst.
+        sources = [f"{self.name}_loads WHERE load_id <> ''"]
         if self.history:
-            parts.append(f"{self.name}_history")
+            sources.append(f"{self.name}_history")
             schema = self.spark.read.schema(self.spec.schema).parquet(self.history).schema
             partitioning = folders.partition_columns(self.spark, self.history)
-            declare_table(self.spark, parts[1], self.history, schema, partitioning)
-        rows = " UNION ALL ".join(f"SELECT {', '.join(self.spec.columns)} FROM {part}" for part in parts)
+            declare_table(self.spark, f"{self.name}_history", self.history, schema, partitioning)
+        rows = " UNION ALL ".join(f"SELECT {', '.join(self.spec.columns)} FROM {source}" for source in sources)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
 
     def read(self) -> DataFrame:

@@ -4,7 +4,8 @@ In a data folder, the table ``name`` is the Parquet file or folder ``name.parque
 the data folder that it started from, and under ``raw/name`` one folder for each load since.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,9 +27,14 @@ def find_table(spark: SparkSession, data_dir: str | None, name: str) -> str | No
     return path if data_dir and folders.exists(spark, path := table_path(data_dir, name)) else None
 
 
+@cache
+def _types_of(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema)]
+    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _types_of(schema).items()]
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
@@ -36,13 +42,16 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """The columns of ``schema`` from any number of Parquet paths. Other partition columns are left out."""
     if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*StructType.fromDDL(schema).names)
+    rows, declared = spark.read.schema(schema).parquet(*paths), list(_types_of(schema))
+    return rows if rows.columns == declared else rows.select(declared)
 
 
-def read_with_history(spark: SparkSession, schema: str, history: str | None, loads: Iterable[str]) -> DataFrame:
+def read_with_history(spark: SparkSession, schema: str, history: str | None, loads: Collection[str]) -> DataFrame:
     """A table's history and its loads. They are read apart, since only the history may be partitioned."""
-    loaded = read_parquet(spark, schema, *loads)
-    return read_parquet(spark, schema, history).union(loaded) if history else loaded
+    if not history:
+        return read_parquet(spark, schema, *loads)
+    given = read_parquet(spark, schema, history)
+    return given.union(read_parquet(spark, schema, *loads)) if loads else given
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
