@@ -22,14 +22,14 @@ ROWS = {
     "login_events": 700,
     "signup_events": 25,
     "session_events": 1_500,
-    "shop_orders": 120,
-    "order_items": 350,
+    "shop_orders": 360,
+    "order_items": 1_000,
     "products": 6,
     "products_revised": 4,
-    "order_status_events": 500,
-    "refund_return_events": 30,
-    "checkout_terms": 200,
-    "return_requests": 300,
+    "order_status_events": 1_800,
+    "refund_return_events": 80,
+    "checkout_terms": 900,
+    "return_requests": 900,
     "inbound_records": 1_500,
 }
 
@@ -39,7 +39,7 @@ _AMOUNTS = ["0", "2.50", "2.50", "10.00", "25.49", "-3.33", "99999999.99"]
 _EVENT_TYPES = ["add_to_cart"] * 5 + ["remove_from_cart"] * 4 + ["product_view", "search", "checkout_start"] * 2
 _CHOICES = {
     ("login_events", "status"): ["success", "failed", "failed", "failed", "Success"],
-    ("order_status_events", "status"): [*STATUSES, *STATUSES[:-1], "delivered", "new", "Shipped"],
+    ("order_status_events", "status"): [*STATUSES, *STATUSES[:-1], "delivered", *["returned"] * 3, "new", "Shipped"],
     ("refund_return_events", "status"): ["completed", "completed", "pending"],
     ("refund_return_events", "event_type"): ["return", "refund"],
     ("session_events", "event_type"): [*_EVENT_TYPES, "purchase", "review_submit", "PURCHASE", ""],
@@ -69,7 +69,7 @@ class _Shop:
         makers = {
             "user_id": lambda: pick(["", "é", "1 ", *[f"{below(40):012}"] * 3]),
             "session_id": lambda: pick(["", f"s{below(9)}", f"s{below(90)}"]),
-            "order_id": lambda: f"ORDER_{below(600 if table == 'session_events' else 160):012X}",
+            "order_id": lambda: f"ORDER_{below(1_200 if table == 'session_events' else 480):012X}",
             "order_item_id": lambda: below(ROWS["order_items"]) * 3,
             "product_id": lambda: f"PROD_{pick([0, 0, 1, below(8)]):04}",
             "quantity": lambda: pick([1, 1, 1, 1, 2, 0, -1, 2**31 - 1]),
