@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import Passes
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -41,10 +41,11 @@ def _is_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` that is linked to another one, with the smallest node of its ``component``."""
     proper = links.where(F.col(one_end) != F.col(other_end))
-    edges = pin(
+    passes = Passes()
+    edges = passes.pin(
         proper.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")).distinct()
     )
     while not _is_stars(edges):
-        edges = pin(_small_star(_large_star(edges), probe=edges))
+        edges = passes.pin(_small_star(_large_star(edges), probe=edges))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")

@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
+_PIECE_BYTES = 4 << 20
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -45,11 +46,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
-def write_line(spark: SparkSession, path: str, line: str) -> None:
-    """Write a file of one line."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file. The content is handed to the JVM in pieces."""
     system, hadoop_path = _resolve(spark, path)
     with closing(system.create(hadoop_path)) as file:
-        file.write(f"{line}\n".encode())
+        for start in range(0, len(content), _PIECE_BYTES):
+            file.write(content[start : start + _PIECE_BYTES])
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a file of one line."""
+    write_bytes(spark, path, f"{line}\n".encode())
 
 
 def read_line(spark: SparkSession, path: str) -> str | None:
@@ -93,26 +100,28 @@ def completed(spark: SparkSession, parent: str) -> list[str]:
     return [mark.removesuffix(f"/{_COMPLETE}") for mark in matching(spark, f"{parent}/*/{_COMPLETE}")]
 
 
-def _new_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/{unique_name()}"
-    make_folder(spark, folder)
-    return folder
+class OwnFolder:
+    """A new folder in ``parent``, under a name of its own. These are the only folders that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{unique_name()}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._made)
 
-def folder_until_exit(spark: SparkSession, parent: str) -> str:
-    """Make a new folder in ``parent`` that is removed when the application ends."""
-    folder = _new_folder(spark, parent)
-    system, hadoop_path = _resolve(spark, folder)
-    system.deleteOnExit(hadoop_path)
-    return folder
+    def remove(self) -> None:
+        """Remove the folder. Its mark goes first, so that a half-removed folder is never taken for a complete one."""
+        self._system.delete(self._made.suffix(f"/{_COMPLETE}"), False)
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
 
 
 @contextmanager
 def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent`` that is removed if the block succeeds, and left for recovery if it fails."""
-    folder = _new_folder(spark, parent)
-    yield folder
-    # The mark goes first, so that a half-removed folder is never taken for a complete one.
-    for path in (f"{folder}/{_COMPLETE}", folder):
-        system, hadoop_path = _resolve(spark, path)
-        system.delete(hadoop_path, True)
+    folder = OwnFolder(spark, parent)
+    yield folder.path
+    folder.remove()

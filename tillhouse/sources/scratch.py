@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import folders
@@ -18,21 +16,26 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The library's part of the folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may leave the setting out; it then gets a temporary folder.
+    Without that setting it lies in Spark's warehouse folder, unless that is on a disk that other machines cannot see.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not is_single_process(spark):
+        root = folders.qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+        if root.startswith("file:") and not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/tillhouse"
 
 
+def temporary_folder(spark: SparkSession) -> folders.OwnFolder:
+    """A new folder in the shared one. It lasts until the application ends, at the longest."""
+    folder = folders.OwnFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return folder
+
+
 def temporary_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{folders.folder_until_exit(spark, shared_folder(spark))}/data"
+    return f"{temporary_folder(spark).path}/data"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -48,3 +51,19 @@ def pin(rows: DataFrame) -> DataFrame:
     column and tells the optimizer its true size.
     """
     return store(rows, temporary_path(rows.sparkSession))
+
+
+class Passes:
+    """Pins the passes of a loop, so that however long it runs no more than two of them take up space."""
+
+    def __init__(self) -> None:
+        self._latest: folders.OwnFolder | None = None
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Pin the next pass and release the one before, which must not be read again."""
+        folder = temporary_folder(rows.sparkSession)
+        stored = store(rows, f"{folder.path}/data")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
