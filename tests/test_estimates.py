@@ -68,7 +68,7 @@ def test_heavy_users_of_the_sample(spark, large_dir):
     check_heavy_users(values(estimates.approx_heavy_users(spark, large_dir)), dict(counts.fetchall()))
 
 
-def test_heavy_users_among_more_users_than_the_sketch_tracks(spark):
+def test_heavy_users_on_a_long_tail(spark):
     for user in ("if(id % 3 = 0, id % 90, id)", "if(id % 3 = 0, 0, id)", "nullif(id % 4, 0)"):
         events = spark.range(150_000).selectExpr(f"CAST({user} AS STRING) AS user_id")
         counts = dict(events.where("user_id IS NOT NULL").groupBy("user_id").count().collect())

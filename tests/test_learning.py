@@ -77,6 +77,17 @@ def test_return_risk_ranks_without_seeing_an_orders_own_events(spark, large_dir)
     assert_same_scores(scored, blind, "order_id", "score")
 
 
+def test_a_rare_risky_category_raises_the_return_risk(spark):
+    common = [(f"c{n % 100}", "2025-10-01", n // 100 % 10 == 0) for n in range(4_000)]
+    rows = [*common, *[("rare", "2025-10-01", True)] * 20, ("c1", "2025-12-01", False), ("rare", "2025-12-01", False)]
+    orders = table(spark, "shop_orders", *[(f"{n}", time) for n, (_, time, _) in enumerate(rows)])
+    items = table(spark, "order_items", *[(n, f"{n}", None, None, row[0]) for n, row in enumerate(rows)])
+    events = table(spark, "order_status_events", *[(n, f"{n}", "returned") for n, row in enumerate(rows) if row[2]])
+    scored = returns.score_orders(orders, items, events, HOLDOUT_START - returns.SETTLING_TIME)
+    (_, usual), (_, risky) = values(scored, "order_id", "score")
+    assert usual < 0.15 and risky > 0.3
+
+
 def touches_of(data_dir):
     rows = connect(data_dir).sql(
         """

@@ -27,23 +27,26 @@ def category_demand(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
-    """The median demand of all categories together on each weekday of the last weeks. Quiet days count as 0."""
+def _weekday_levels(past: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+    """The median demand of all categories together on each weekday of the last ``weeks``. Quiet days count as 0."""
     eve = past.sparkSession.range(1, numPartitions=1).select(F.lit(cutoff - timedelta(days=1)), F.lit(0))
     totals = past.select("day", "orders").union(eve).groupBy("day").agg(F.sum("orders").alias("orders"))
     return (
         fill_missing_days(totals, "day")
-        .where(F.col("day") >= cutoff - timedelta(weeks=PROFILE_WEEKS))
+        .where(F.col("day") >= cutoff - timedelta(weeks=weeks))
         .groupBy(F.weekday("day").alias("weekday"))
         .agg(F.median("orders").alias("level"))
     )
 
 
-def forecast_demand(items: DataFrame, orders: DataFrame, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
+def forecast_demand(
+    items: DataFrame, orders: DataFrame, cutoff: date, days: int = FORECAST_DAYS, profile_weeks: int = PROFILE_WEEKS
+) -> DataFrame:
     """Forecast ``days`` days from ``cutoff`` for each category sold before it, beside the actual orders.
 
     A category's own days are too noisy to show a weekly rhythm, so the rhythm is learned for the whole shop, by medians
-    that a sale week cannot drag along. Each category gets its share of that, with recent days weighing more.
+    over the last ``profile_weeks``, which a sale week cannot drag along. Each category gets its share of that, with
+    recent days weighing more.
     """
     demand = pin(category_demand(items, orders))
     past = demand.where(F.col("day") < cutoff)
@@ -54,7 +57,7 @@ def forecast_demand(items: DataFrame, orders: DataFrame, cutoff: date, days: int
         .agg(F.sum(weight).alias("weight"))
         .withColumn("day", each_day(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1))))
         .withColumn("weekday", F.weekday("day"))
-        .join(_weekday_levels(past, cutoff), "weekday", "left")
+        .join(_weekday_levels(past, cutoff, profile_weeks), "weekday", "left")
         .join(demand, ["product_category", "day"], "left")
         .select(
             "product_category",

@@ -4,49 +4,63 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults
-from tillhouse.functions.aggregates import any_row
 from tillhouse.functions.times import day_of
 from tillhouse.learning.classifier import learn_probability
-from tillhouse.plans.dimensions import dated_lines
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.files import read_tables
+from tillhouse.sources.scratch import pin
 
 SETTLING_TIME = timedelta(weeks=3)
 """An order is learned from only once it has had this long to come back."""
 
-NAMED_CATEGORIES = 64
-"""The best-selling categories get a weight each; all others share one."""
+PRIOR_ORDERS = 20
+"""A category's return rate starts from the shop's, as if it had this many average orders."""
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
+
+
+def _category_risks(past: DataFrame) -> DataFrame:
+    """For every category, how far its smoothed return rate lies above the usual one, in log-odds."""
+    totals = F.count("*").alias("orders"), F.count_if("returned").alias("back")
+    counts = pin(past.groupBy("product_category").agg(*totals))
+    usual = counts.agg((F.sum("back") + 1) / (F.sum("orders") + 2)).scalar()
+    rate = (F.col("back") + PRIOR_ORDERS * usual) / (F.col("orders") + PRIOR_ORDERS)
+    return counts.select("product_category", (_log_odds(rate) - _log_odds(usual)).cast("decimal(9,3)").alias("risk"))
 
 
 def score_orders(orders: DataFrame, items: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the orders before ``cutoff``, and give each later one its chance of a return.
 
-    A score rests on the order's own header and lines: its size, its terms and the categories in it.
+    A score rests on the order's own header and lines: its size, its terms, and the past return rates of all categories
+    in it. Those rates are joined as a table, so there is no limit to the number of categories.
     """
-    category = F.col("product_category")
-    past_lines = dated_lines(items, orders, "product_category").where(F.col("sale_date") < cutoff)
-    sales = past_lines.where(category.isNotNull()).groupBy(category).count()
-    named = [row[0] for row in sales.orderBy(F.desc("count"), category).limit(NAMED_CATEGORIES).collect()]
-    is_in_category = [category == name for name in named]
-    if len(named) == NAMED_CATEGORIES:
-        is_in_category.append(~category.isin(named))
-
-    contents = items.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.array(*map(any_row, is_in_category)).alias("has_category")
-    )
+    is_past = day_of("order_date") < cutoff
     returned = events.where(F.col("status") == "returned").select("order_id", F.lit(True).alias("returned")).distinct()
-    examples = orders.join(contents, "order_id", "left").join(returned, "order_id", "left").fillna(False, "returned")
+    headers = orders.select("order_id", "order_date", "total", "discount_amount", "shipping")
+    headers = pin(headers.join(returned, "order_id", "left").fillna(False, "returned"))
+
+    contents = pin(items.groupBy("order_id", "product_category").count())
+    risks = _category_risks(contents.join(headers.where(is_past), "order_id"))
+    summaries = (
+        lookup(contents, risks, "product_category")
+        .groupBy("order_id")
+        .agg(F.sum("count").alias("lines"), F.max("risk").alias("worst_risk"), F.avg("risk").alias("mean_risk"))
+    )
+    examples = headers.join(summaries, "order_id", "left")
     features = [
         F.log1p("lines"),
         F.log1p(F.greatest("total", F.lit(0))),
         F.col("discount_amount") > 0,
         F.col("shipping") > 0,
-        *[F.col("has_category")[index] for index in range(len(is_in_category))],
+        F.col("worst_risk"),
+        F.col("mean_risk"),
     ]
-    is_past = day_of("order_date") < cutoff
     score = learn_probability(examples.where(is_past), F.col("returned"), features)
     return examples.where(~is_past).select("order_id", "returned", score.alias("score"))
 

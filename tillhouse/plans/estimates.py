@@ -1,4 +1,4 @@
-"""Clickstream statistics that trade a small, bounded error for summaries of fixed size."""
+"""Clickstream statistics that are summed up in each task, so that only summaries are shuffled."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.clickstream import browsing_moves
 from tillhouse.sources.files import read_table
-from tillhouse.sources.scratch import pin
 
 GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -16,11 +15,6 @@ QUANTILE_ACCURACY = 2_000
 
 HEAVY_USERS = 20
 
-TRACKED_USERS = 10_000
-"""Counters in the frequent-items sketch. A count is then off by less than 0.00035 of all events."""
-
-_MERGE_GROUPS = 256
-
 
 def gap_quantiles(events: DataFrame) -> DataFrame:
     """Per event type: how many events have a successor in their session, and quantiles of the seconds until it."""
@@ -34,35 +28,18 @@ def gap_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def _sketched_counts(users: DataFrame, k: int) -> DataFrame:
-    """Up to ``k`` users who stand out from the sketch's error. Only sketches are shuffled, and merged in two levels.
+def heavy_users(events: DataFrame, k: int = HEAVY_USERS) -> DataFrame:
+    """The ``k`` accounts with the most events, from one scan.
 
-    The last level groups by a constant because Spark cannot combine zero sketches, as an ungrouped aggregate might.
+    The counts are exact: each task sums its own events per user, so a kiosk sends one row per task. The rollup adds the
+    total under a null user, which sorts first.
     """
-    return (
-        users.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS}) AS sketch"), F.count("*").alias("events"))
-        .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_USERS}) AS sketch"), F.sum("events").alias("events"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")), "events")
-        .toDF("user_id", "approx_events", "total_events")
-    )
-
-
-def _exact_counts(users: DataFrame) -> DataFrame:
-    total = users.agg(F.count("*")).scalar()
-    return users.groupBy("user_id").agg(F.count("*").alias("approx_events")).withColumn("total_events", total)
-
-
-def heavy_users(events: DataFrame, k: int = HEAVY_USERS) -> DataFrame:
-    """The ``k`` accounts with the most events. If the sketch cannot single out that many, all are counted."""
-    users = events.where(F.col("user_id").isNotNull()).select("user_id")
-    counts = pin(_sketched_counts(users, k))
-    if counts.count() < k:
-        counts = _exact_counts(users)
+    counts = events.where(F.col("user_id").isNotNull()).rollup("user_id").agg(F.count("*").alias("approx_events"))
     busiest_first = [F.desc("approx_events"), F.col("user_id")]
-    rank = F.row_number().over(Window.orderBy(*busiest_first))
-    return counts.orderBy(busiest_first).limit(k).select(rank.alias("activity_rank"), "*")
+    ranking = Window.orderBy(*busiest_first)
+    rank, total = F.row_number().over(ranking) - 1, F.first("approx_events").over(ranking)
+    top = counts.orderBy(busiest_first).limit(k + 1)
+    return top.select(rank.alias("activity_rank"), "*", total.alias("total_events")).where(F.col("activity_rank") > 0)
 
 
 def approx_event_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
