@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, values
 from tillhouse.operators import calendar, temporal
-from tillhouse.operators.absorption import absorption_probabilities
+from tillhouse.operators.absorption import ConvergenceError, absorption_probabilities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.substrings import count_containing
@@ -95,8 +95,7 @@ def test_a_basket_of_the_whole_catalog_is_not_expanded(spark):
     assert values(repeated_pairs(members).groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 2, 50_000)]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"dense_states": 3}, {"block_edges": 88}], ids=["dense", "sparse", "two blocks"])
-def test_absorption_probabilities(spark, sizes):
+def test_absorption_probabilities(spark):
     rng = random.Random(6)
     weights = [100] * 8 + [1] * 4
     walks = [(rng.choices(range(12), weights, k=rng.randrange(1, 6)), rng.random() < 0.3) for _ in range(600)]
@@ -111,11 +110,26 @@ def test_absorption_probabilities(spark, sizes):
         for state, to in zip(*counts.nonzero())
     ]
     rows = frame(spark, "state int, next_state int, moves bigint, successes bigint", moves)
-    found = values(absorption_probabilities(rows, **sizes))
+    found = values(absorption_probabilities(rows))
     expected = np.linalg.solve(np.diag(counts.sum(axis=1)) - counts[:, :15], wins)
     assert [row[:2] for row in found] == list(enumerate(counts.sum(axis=1)))
     assert [row[2] for row in found] == pytest.approx(expected, abs=1e-10)
     assert found[12][2] == found[13][2] == 0
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        absorption_probabilities(rows, max_passes=2)
+
+
+def test_long_cycles_converge_and_success_out_of_reach_is_exactly_zero(spark):
+    def triangle(first, successes):
+        around = [(first + a, first + b, 1_000_000, 0) for a in range(3) for b in range(3)]
+        return [*around, (first, None, 4, successes)]
+
+    ring = [(10 + n, 10 + (n + 1) % 3_001, 50 - 5 * (n == 3_000), 0) for n in range(3_001)] + [(3_010, None, 5, 2)]
+    moves = [*triangle(0, successes=3), *triangle(3, successes=0), *ring]
+    rows = frame(spark, "state int, next_state int, moves bigint, successes bigint", moves)
+    found = [row[2] for row in values(absorption_probabilities(rows, max_passes=20))]
+    assert found[3:6] == [0, 0, 0]
+    assert found == pytest.approx([0.75] * 3 + [0] * 3 + [0.4] * 3_001, abs=1e-7)
 
 
 def test_a_walk_that_circles_a_million_times_is_solved_at_once(spark):

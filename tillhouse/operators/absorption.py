@@ -1,124 +1,131 @@
 """Absorption probabilities of a Markov chain that is given as counts of observed moves.
 
-The probabilities solve one linear equation per state. States are dealt into blocks of bounded size, the most visited
-together, and each task solves the equations of one block while holding the other blocks' values fixed (block Jacobi).
-Most moves stay inside the first block, so few passes are needed, and a chain of one block needs only one.
+The probabilities solve one linear equation per state, and every step of the solution is a join and an aggregate.
+
+States with a single successor, as on a crawler's long path or cycle, are bypassed first by pointer jumping, which
+doubles its reach with each pass. The other equations are solved by the generalized conjugate residual method
+(Eisenstat, Elman and Schultz, 1983). Unlike plain iteration, it is not slowed down by a walk that circles for long. It
+converges because no state is entered more often than it is visited, which makes the equations positive definite when
+weighted by visits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running_count, running_sum, scan_groups
-from tillhouse.sources.scratch import pin
-
-BLOCK_EDGES = 5_000_000
-"""About the most pairs of a state and a successor that one task holds."""
-
-DENSE_STATES = 1_536
-"""A block's most visited states are solved directly. Iterating would crawl where a long walk circles among them."""
-
-TOLERANCE = 1e-12
-
-
-def _block_solver(dense_states: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Built as a closure, so that executors need no copy of this package."""
-
-    def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        first = terms["source"].min()
-        visits, success, undecided = terms.groupby("source")[["moves", "success", "undecided"]].sum().to_numpy().T
-        edges = terms[terms["target"] >= 0]
-        source, target = (edges[end].to_numpy() - first for end in ("source", "target"))
-        chance = edges["moves"].to_numpy() / visits[source]
-
-        size, head = len(visits), min(len(visits), dense_states)
-        is_dense = (source < head) & (target < head)
-        matrix = np.eye(head)
-        matrix[source[is_dense], target[is_dense]] -= chance[is_dense]
-        inverse, sparse_chance = np.linalg.inv(matrix).clip(min=0), chance * ~is_dense
-
-        def reach(ends: np.ndarray) -> np.ndarray:
-            values = np.zeros(size)
-            while True:
-                better = ends / visits + np.bincount(source, sparse_chance * values[target], size)
-                better[:head] = inverse @ better[:head]
-                if (better - values).max() < 1e-15:
-                    return better.clip(max=1)
-                values = better
-
-        # Rounding must not give a chance to a state from which success is out of reach.
-        can_succeed = success > 0
-        while (newly := source[can_succeed[target] & ~can_succeed[source]]).size:
-            can_succeed[newly] = True
-        return pd.DataFrame(
-            {"number": first + np.arange(size), "success": reach(success) * can_succeed, "undecided": reach(undecided)}
-        )
-
-    return solve
-
-
-def _number_states(moves: DataFrame, block_edges: int) -> DataFrame:
-    """Each state's ``visits``, its ``number`` counting from the most visited, and its ``block``."""
-    states = moves.groupBy("state").agg(F.sum("moves").alias("visits"), F.count("*").alias("edges"))
-    ranked = scan_groups(
-        states.withColumn("rarity", -F.col("visits")),
-        [],
-        ["rarity", "state"],
-        number=running_count(),
-        edges_so_far=running_sum(F.col("edges")),
-    )
-    return ranked.select("state", "visits", "number", F.floor(F.col("edges_so_far") / block_edges).alias("block"))
+from tillhouse.sources.scratch import Passes, pin
 
+TOLERANCE = 1e-13
+"""By how much a state's probability may differ from the mean over its successors."""
 
-def _equations(edges: DataFrame, values: DataFrame | None) -> DataFrame:
-    """The moves within each block, and one row per state that sums up where its other moves lead.
+MAX_PASSES = 1_000
 
-    A state's ``undecided`` is the chance that has not been traced to either end yet, which bounds its error.
-    """
-    is_inside = F.col("target_block").eqNullSafe(F.col("block"))
-    outgoing = edges.where(~is_inside)
-    if values is None:
-        is_unknown = F.col("target").isNotNull()
-        outgoing = outgoing.withColumns({"success": F.lit(0.0), "undecided": is_unknown.cast("double")})
-    else:
-        known = values.withColumnRenamed("number", "target")
-        outgoing = lookup(outgoing, known, "target").fillna(0.0, ["success", "undecided"])
-    exits = outgoing.groupBy("block", "source").agg(
-        F.lit(-1).alias("target"),
-        F.sum("moves").alias("moves"),
-        F.sum(F.col("successes") + F.col("moves") * F.col("success")).alias("success"),
-        F.sum(F.col("moves") * F.col("undecided")).alias("undecided"),
-    )
-    return exits.union(edges.where(is_inside).select("block", "source", "target", "moves", F.lit(0.0), F.lit(0.0)))
+_REMEMBERED_DIRECTIONS = 32
+_NEGLIGIBLE_CHANCE = 1e-20
 
 
-def absorption_probabilities(
-    moves: DataFrame, block_edges: int = BLOCK_EDGES, dense_states: int = DENSE_STATES
-) -> DataFrame:
+class ConvergenceError(ArithmeticError):
+    """The tolerance was not met in the allowed number of passes."""
+
+
+def absorption_probabilities(moves: DataFrame, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each ``state`` with its ``visits`` and the ``probability`` that a walk from it ends in success.
 
     ``moves`` has one row per ``state`` and ``next_state`` with the number of ``moves`` seen. A null ``next_state`` ends
     the walk, ``successes`` times in success. The counts must come from complete walks, so that every walk can end.
+    Where success is out of reach, every term is exactly 0 and so is the result.
     """
     moves = pin(moves)
-    states = pin(_number_states(moves, block_edges))
-    places = states.select("state", "number", "block")
-    from_placed = lookup(moves, places.toDF("state", "source", "block"), "state", "inner")
-    edges = lookup(from_placed, places.toDF("next_state", "target", "target_block"), "next_state", probe=moves)
-    edges = pin(edges.drop("state", "next_state"))
-
-    solver, schema = _block_solver(dense_states), "number bigint, success double, undecided double"
-    values, undecided_before = None, math.inf
-    while True:
-        values = pin(_equations(edges, values).groupBy("block").applyInPandas(solver, schema))
-        worst, undecided = values.agg(F.max("undecided"), F.sum("undecided")).first()
-        if not worst or worst < TOLERANCE or undecided >= undecided_before:
-            return states.join(values, "number").select("state", "visits", F.col("success").alias("probability"))
-        undecided_before = undecided
+    leaves = ~F.col("next_state").eqNullSafe(F.col("state"))
+    states = moves.groupBy("state").agg(
+        F.sum("moves").alias("visits"),
+        F.sum(F.when(leaves, F.col("moves"))).alias("exits"),
+        F.sum("successes").alias("successes"),
+        F.count_if(F.col("next_state") != F.col("state")).alias("successors"),
+    )
+    states = pin(states.withColumn("gain", F.col("successes") / F.col("exits")))
+    steps = lookup(moves.where("next_state != state"), states.drop("successes"), "state", "inner")
+    steps = steps.select("state", "successors", "next_state", (F.col("moves") / F.col("exits")).alias("chance"))
+
+    branches = F.col("successors") > 1
+    paths = _shorten(states.where(~branches).join(steps.where(~branches), "state", "left"))
+    bypassed = pin(_follow(steps.where(branches).withColumn("gain", F.lit(0.0)), paths))
+    gains = bypassed.groupBy("state").agg(F.sum("gain").alias("on_paths"))
+    equations = states.join(gains, "state").select("state", "exits", (F.col("gain") + F.col("on_paths")).alias("gain"))
+    solved = _solve(equations, bypassed.where(F.col("next_state").isNotNull()), tolerance, max_passes)
+
+    along_paths = lookup(paths, solved.toDF("next_state", "value"), "next_state").select(
+        "state", F.col("gain") + F.zeroifnull(F.col("chance") * F.col("value"))
+    )
+    probability = F.when(F.col("value") > 0, F.least("value", F.lit(1.0))).otherwise(0.0)
+    return states.join(solved.union(along_paths), "state").select("state", "visits", probability.alias("probability"))
+
+
+def _follow(steps: DataFrame, paths: DataFrame) -> DataFrame:
+    """Let each step that leads onto one of ``paths`` lead to its end instead, with the ``gain`` made on the way."""
+    ahead = paths.select(F.col("state").alias("next_state"), F.struct("gain", "chance", "next_state").alias("path"))
+    chance = F.col("chance") * F.when(F.isnull("path"), 1.0).otherwise(F.col("path.chance"))
+    end = F.when(F.isnull("path"), F.col("next_state")).otherwise(F.col("path.next_state"))
+    return lookup(steps, ahead, "next_state").select(
+        "state",
+        (F.col("gain") + F.zeroifnull(F.col("chance") * F.col("path.gain"))).alias("gain"),
+        chance.alias("chance"),
+        F.when(chance > _NEGLIGIBLE_CHANCE, end).alias("next_state"),
+        F.isnotnull("path").alias("moved"),
+    )
+
+
+def _shorten(paths: DataFrame) -> DataFrame:
+    """Lead every path to its end. On a cycle, the chance of still being under way is squared until it is negligible."""
+    passes = Passes()
+    paths = passes.pin(paths.select("state", "gain", "chance", "next_state"))
+    while not (paths := passes.pin(_follow(paths, paths))).where("moved").isEmpty():
+        pass
+    return paths
+
+
+def _solve(equations: DataFrame, steps: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    """Each state's ``value``: its ``gain`` plus the chance-weighted values of the states that its ``steps`` lead to.
+
+    A pass applies the equations to the residual, which gives its ``image``. Both are made orthogonal to those of
+    earlier passes, and the values move in that direction as far as shrinks the residual most. Only inner products are
+    collected.
+    """
+    nothing = F.array().cast("array<double>")
+    start = {"value": F.lit(0.0), "residual": F.col("gain"), "directions": nothing, "images": nothing}
+    rows, passes, worst = equations.withColumns(start).drop("gain"), Passes(), math.inf
+    for done in range(max_passes):
+        ahead = lookup(steps, rows.select(F.col("state").alias("next_state"), "residual"), "next_state", "inner")
+        expected = ahead.groupBy("state").agg(F.expr("sum(chance * residual) AS expected"))
+        rows = rows.join(expected, "state", "left").withColumn("image", F.expr("residual - zeroifnull(expected)"))
+        earlier = [f"images[{index}]" for index in range(min(done, _REMEMBERED_DIRECTIONS))]
+        products = ", ".join(f"sum(exits * image * {other})" for other in ("image", "residual", *earlier))
+        measured = Observation()
+        rows = passes.pin(rows.observe(measured, F.expr(f"array(max(abs(residual)), {products}) AS figures")))
+        worst, square, along, *overlaps = measured.get["figures"]
+        if worst is None or worst <= tolerance:
+            return rows.select("state", "value")
+        # Rounding can cancel the whole length. Too long a one only shortens this step.
+        length = math.sqrt(max(square - sum(overlap**2 for overlap in overlaps), square * 1e-14))
+        rows = _advance(rows, overlaps, length, along / length)
+    raise ConvergenceError(f"An equation is still off by {worst:.3g} after {max_passes} passes.")
+
+
+def _advance(rows: DataFrame, overlaps: list[float], length: float, stride: float) -> DataFrame:
+    def orthonormal(newest: str, earlier: str) -> Column:
+        projection = "".join(f" - {overlap!r}D * {earlier}[{index}]" for index, overlap in enumerate(overlaps))
+        return F.expr(f"({newest}{projection}) / {length!r}D")
+
+    turned = {"direction": orthonormal("residual", "directions"), "image": orthonormal("image", "images")}
+    return rows.withColumns(turned).selectExpr(
+        "state",
+        "exits",
+        f"value + {stride!r}D * direction AS value",
+        f"residual - {stride!r}D * image AS residual",
+        f"slice(array_prepend(directions, direction), 1, {_REMEMBERED_DIRECTIONS}) AS directions",
+        f"slice(array_prepend(images, image), 1, {_REMEMBERED_DIRECTIONS}) AS images",
+    )
