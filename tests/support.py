@@ -7,8 +7,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,13 +41,23 @@ def _convert(value, kind: pa.DataType):
     return value
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """A DataFrame from tuples or dicts. Left-out values are null; times and amounts may be text, payloads objects."""
-    struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
+def _arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
     converted = [{name: _convert(value, fields.field(name).type) for name, value in row.items()} for row in records]
-    return spark.createDataFrame(pa.Table.from_pylist(converted, fields), struct)
+    return pa.Table.from_pylist(converted, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame from tuples or dicts. Left-out values are null; times and amounts may be text, payloads objects."""
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def write_tables(folder: Path, **rows: Iterable[tuple | Mapping]) -> str:
+    """A data folder with these rows, given as for ``frame``. The other tables are empty."""
+    for name, spec in TABLES.items():
+        pq.write_table(_arrow_table(spec.schema, rows.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def table(spark: SparkSession, name: str, *rows: tuple | Mapping) -> DataFrame:

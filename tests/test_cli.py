@@ -1,5 +1,6 @@
 import pytest
 
+from tests.support import write_tables
 from tillhouse.cli import main
 
 
@@ -26,3 +27,19 @@ def test_an_unknown_query_is_a_usage_error(small_dir, capsys):
     with pytest.raises(SystemExit):
         main(["query", "plans.sales.nothing", "--data", small_dir])
     assert "there is no query" in capsys.readouterr().err
+
+
+def test_reports_run_for_a_given_time(spark, tmp_path, capsys):
+    orders = [("EARLY", "2025-10-01 09:00"), ("LATE", "2025-11-01 09:00")]
+    shop = write_tables(tmp_path, shop_orders=orders, login_events=[(1, "2025-10-01 23:00"), (2, "2025-11-01")])
+
+    def run(*arguments):
+        main([*arguments, "--data", shop])
+        return capsys.readouterr().out
+
+    earlier, later = (run("query", "plans.order_state.open_orders_due", "--as-of", at) for at in ("2025-10-15", "now"))
+    assert "EARLY" in earlier and "LATE" not in earlier and "LATE" in later
+    assert "2025-10-01|2025-10-01" in run("query", "plans.logins.login_summary", "--as-of", "2025-10-01 12:00")
+    assert "LATE" in run("report")
+    with pytest.raises(SystemExit):
+        run("query", "plans.sales.daily_revenue", "--as-of", "now")

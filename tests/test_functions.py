@@ -55,16 +55,22 @@ def test_money_rounds_halves_away_from_zero_and_overflows_to_null(spark):
     check_cases(spark, "string", cases, money.as_money(F.col("x")))
 
 
+def test_an_exponent_of_any_size_is_read_without_failing(spark):
+    too_large = ["1e2147483647", "-1E+999999999", "1e99999999999999999999", "1e２１４７４８３６４７", "xe-2147483647", "e"]
+    cases = dict.fromkeys(too_large) | dict.fromkeys(["1e-2147483647", " -9E-999999999 ", "0.0e2147483647"], 0)
+    cases |= {"1.5e2": 150, "5e-3": Decimal("0.01"), f"0.{'0' * 99}25e100": Decimal("2.50")}
+    check_cases(spark, "string", cases, money.parse_decimal(F.col("x")))
+
+
 def test_identifiers(spark):
-    check_cases(spark, "int", {7: "PROD_0007", 123456: "PROD_123456", None: None}, identifiers.product_id(F.col("x")))
-    check_cases(spark, "string", {"0a1b2c3d-4e5f-6071": "ORDER_0A1B2C3D4E5F"}, identifiers.order_id(F.col("x")))
     cases = {"123456789012": True, "123456789012\n": False, "12345678901": False, "１２３４５６７８９０１２": False}
     check_cases(spark, "string", cases, identifiers.has_format(F.col("x"), identifiers.USER_ID_PATTERN))
 
 
 # Broken JSON, made up for the tests.
 NOT_JSON = ["", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}"]
-NOT_JSON += ['{"a": NaN}', '{"a": "raw\ttab"}', None]
+NOT_JSON += ['{"a": NaN}', '{"a": "raw\ttab"}', None, "{1.50: 1}", '{"a": 01.50}']
+NOT_JSON += ['{"a": 1},{"__end_of_payload":""}] junk', '1,""] junk', '1,"__end_of_payload"] junk']
 OTHER_JSON = ["null", "17", '"text"', "[]", '[{"a": 1}]']
 
 
@@ -81,6 +87,9 @@ def test_payload_values_are_read_one_by_one(spark):
         '{"a": "it\'s \\u00e9", "n": "n/a", "m": 2.675}': ("it's é", None, Decimal("2.68")),
         '{"a": "", "n": 2.5, "m": 1e12}': ("", None, None),
         '{"a": "null", "n": null, "m": 1e-2}': ("null", None, Decimal("0.01")),
+        '{"a": 2.10, "n": 1e2, "m": 1.00499999999999999999}': ("2.10", None, Decimal("1.00")),
+        '{"a": "~#, 2.10, \\" 1.50]", "n": -0, "m": -1.50}': ('~#, 2.10, " 1.50]', 0, Decimal("-1.50")),
+        '{"a": [1.50, "1.50", {"b": 1e400}], "m": 1e-2147483647}': ('[1.50,"1.50",{"b":1e400}]', None, 0),
         '{"A": "other case", "nested": {"a": "deeper", "n": 1}, "n": 3000000000}': (None, None, None),
     }
     rows = frame(spark, "x string", [(text,) for text in cases])
@@ -90,4 +99,6 @@ def test_payload_values_are_read_one_by_one(spark):
 
 def test_a_bad_list_element_keeps_its_place(spark):
     cases = {'[{"n": 1}, 5, null, {"n": "x"}, {"n": 2}]': [1, None, None, None, 2], "[]": [], '{"n": 1}': None}
+    cases |= dict.fromkeys(['[{"n": 1}] junk', '[{"n": 1}],[""]] junk', '"[]"', '""', "null", None])
+    cases |= {'["{\\"n\\": 1}", {"n": 2}]': [None, 2]}
     check_cases(spark, "string", cases, payloads.record_list("x", {"n": "int"})["n"])

@@ -104,10 +104,10 @@ def test_the_product_snapshot_fans_out_falls_back_and_keeps_dropped_products(spa
 def test_session_starts_load_everything_first_and_then_a_day_at_a_time(spark, warehouse):
     times = [None, "2025-12-01", "2026-01-01 08:00", "2025-12-02", "2026-01-01 23:59:59.9", "2026-01-02"]
     rows = [(number, time, "u", "s", "success") for number, time in enumerate(times)]
-    load_session_starts(warehouse, table(spark, "login_events", *rows[:3]), date(2025, 12, 31))
+    load_session_starts(warehouse, lambda _: table(spark, "login_events", *rows[:3]), date(2025, 12, 31))
     logins = table(spark, "login_events", *rows, (9, "2026-01-01", "u", "s", "Success"))
     for _ in range(2):
-        stored = load_session_starts(warehouse, logins, date(2026, 1, 1))
+        stored = load_session_starts(warehouse, lambda _: logins, date(2026, 1, 1)).read()
     assert dict(values(stored, "event_id", "load_mode")) == {0: "initial", 1: "initial", 2: "initial", 4: "incremental"}
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests.support import table
 from tests.test_statements import QUERIES
 from tillhouse.jobs import feeds
-from tillhouse.plans import carts, clickstream, dimensions, logins, sales, staging
+from tillhouse.plans import carts, clickstream, dimensions, estimates, purchases, sales, staging
 from tillhouse.sources.files import read_raw_tables, read_table
 
 REPORTS = [name for name, (query, _) in QUERIES.items() if query.__module__.startswith("tillhouse.plans")]
@@ -38,18 +38,21 @@ def test_the_user_dimension_never_reads_a_payload(raw):
     assert "parameters" not in plan_of(users)
 
 
-def test_a_backfill_scans_each_table_once_and_pushes_its_days_down(raw):
+def test_a_backfill_scans_each_table_once(raw):
     orders = staging.STG_ORDERS.apply(raw["shop_orders"])
     days = date(2025, 10, 1), date(2025, 10, 31)
     plan = plan_of(dimensions.product_snapshots(raw["products"], raw["order_items"], orders, *days))
     assert count_nodes(plan, "Scan parquet") == 3
-    assert "GreaterThanOrEqual(order_date,2025-10-01T00:00), LessThan(order_date,2025-11-01T00:00)" in plan
 
 
-def test_one_days_logins_are_selected_in_the_scan(raw):
-    plan = plan_of(logins.successful_logins(raw["login_events"], date(2026, 1, 2)))
-    (pushed,) = re.findall("PushedFilters: .*", plan)
-    assert "EqualTo(status,success)" in pushed and "LessThan(event_time,2026-01-03T00:00)" in pushed
+def test_heavy_users_scan_the_clickstream_once(raw):
+    assert count_nodes(plan_of(estimates.heavy_users(raw["session_events"])), "Scan parquet") == 1
+
+
+def test_unbooked_purchases_are_fetched_without_a_shuffle_and_parsed_after(raw, as_if_large):
+    plan = plan_of(purchases.unbooked_purchases(purchases.purchase_events(raw["session_events"]), raw["shop_orders"]))
+    assert count_nodes(plan, "Exchange") == 0
+    assert plan.index("Join type: LeftSemi") < plan.index("zip_with(")
 
 
 def test_a_feed_load_skips_the_loads_before_its_oldest_record(spark, warehouse, small_dir):

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import connect
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, settings, values
 from tillhouse.cli import STREAMS
 from tillhouse.sources import folders
 from tillhouse.sources.files import read_table, table_path
+from tillhouse.sources.folded_table import MAX_PARTS
+from tillhouse.sources.schemas import SESSION_EVENTS
 from tillhouse.statements import statement
 from tillhouse.streaming import carts, logins, orders, routing
 from tillhouse.streaming.runner import drain, for_each_batch, read_file_stream, replay_job, replay_table
@@ -61,6 +63,19 @@ def test_any_arrival_order_and_restart_give_the_same_result(spark, reopen, mediu
     assert_same_rows(read_result(reopen()).select(expected.column_names).toArrow(), expected)
 
 
+def test_compaction_drops_the_moves_of_bought_sessions_which_stay_closed(spark, reopen, tmp_path):
+    batches = [[("bought", "add_to_cart"), ("open", "add_to_cart")], [("bought", "purchase")]]
+    batches += [[("bought", "add_to_cart"), ("open", "add_to_cart")]]
+    line, inbox = {"product_id": "P", "quantity": 1}, str(tmp_path / "inbox")
+    with settings(spark, {MAX_PARTS: 2}):
+        for number, batch in enumerate(batches):
+            rows = [(10 * number + n, "2025-10-01", "u", *event, line) for n, event in enumerate(batch)]
+            frame(spark, SESSION_EVENTS.schema, rows).write.mode("append").parquet(inbox)
+            drain(carts.track_open_carts(read_file_stream(spark, inbox, "session_events"), reopen()))
+    assert values(carts.cart_moves_table(reopen()).read_changes(), "event_id") == [1, 20, 21]
+    assert values(carts.open_carts_table(reopen()).read(), "session_id", "items_count") == [("open", 2)]
+
+
 @pytest.mark.parametrize("files", [1, 6], ids=["split first", "in place"])
 def test_a_replay_brings_every_row_in_several_batches(spark, warehouse, small_dir, tmp_path, files):
     rows = read_table(spark, small_dir, "login_events")

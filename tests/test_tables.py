@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, stopped_at, table, values
+from tests.support import at, frame, settings, stopped_at, table, values
 from tillhouse.jobs.inserts import ConstraintError, insert_rows, preview
 from tillhouse.plans.inventory import table_row_counts
 from tillhouse.sources import folders, scratch
 from tillhouse.sources.files import read_table, table_path
+from tillhouse.sources.folded_table import MAX_PARTS
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import MARTS, Warehouse
 
@@ -149,23 +150,47 @@ def test_a_merge_that_stops_halfway_through_the_overwrite_loses_nothing(spark, r
     assert values(amounts.read(), "amount") == [2, 4, 5]
 
 
-def test_removing_keys_can_empty_a_bucket(spark, warehouse):
-    amounts = warehouse.keyed_table(MARTS, "amounts", "name string, amount int", ["name"])
-    amounts.merge(frame(spark, "name string, amount int", [(name, 1) for name in "abcdefghij"]))
-    batch = frame(spark, "name string, amount int", [("a", 2), *[(name, None) for name in "cdefghijk"]])
-    amounts.merge(batch, remove_where=F.col("amount").isNull())
-    assert values(amounts.read()) == values(spark.table(amounts.name), "name", "amount") == [("a", 2), ("b", 1)]
+def totals_table(warehouse):
+    fold = "SELECT name, sum(amount) AS amount FROM {changes} GROUP BY name HAVING sum(amount) <> 0"
+    return warehouse.folded_table(MARTS, "totals", "name bigint, amount bigint", fold)
 
 
-def test_the_bucket_count_outlasts_a_change_of_cluster(spark, reopen, monkeypatch):
-    def merge(amount):
-        amounts = reopen().keyed_table(MARTS, "amounts", "name string, amount int", ["name"])
-        amounts.merge(frame(spark, "name string, amount int", [(name, amount) for name in "abcdef"]))
-        return values(amounts.read(), "amount")
+def amounts_of(spark, names, amount):
+    return spark.range(names).select(F.col("id").alias("name"), F.lit(amount).alias("amount"))
 
-    merge(1)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 37)
-    assert merge(2) == [2] * 6
+
+def test_a_small_batch_leaves_a_large_tables_files_untouched(spark, warehouse):
+    totals = totals_table(warehouse)
+    totals.merge(amounts_of(spark, 200_000, 1))
+    before = files_in(totals.location)
+    totals.merge(amounts_of(spark, 20, -1))
+    assert before < files_in(totals.location) and totals.read_changes().count() == 200_020
+    assert totals.read().count() == spark.table(totals.name).count() == 199_980
+
+
+def test_a_folded_table_survives_stops_repeats_and_compaction(spark, reopen):
+    with settings(spark, {MAX_PARTS: 2}):
+        totals = totals_table(reopen())
+        for batch_id in (0, 1, 1, 2, 2):
+            totals.merge(amounts_of(spark, 2, 1), batch_id)
+        assert len(folders.completed(spark, totals.location)) == 2
+        for call in (1, 2):
+            with stopped_at(folders, "mark_complete", call):
+                totals_table(reopen()).merge(amounts_of(spark, 2, 1), 3)
+            assert values(totals_table(reopen()).read(), "amount") == [3, 3]
+        totals = totals_table(reopen())
+        totals.merge(amounts_of(spark, 2, 1), 3)
+    assert values(totals.read(), "amount") == values(spark.table(totals.name), "amount") == [4, 4]
+
+
+def test_a_failed_rebuild_keeps_the_last_good_table(spark, warehouse, reopen):
+    name = f"{warehouse.namespace(MARTS)}.numbers"
+    for size in (1, 2, 3):
+        warehouse.replace_table(MARTS, "numbers", spark.range(size))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            warehouse.replace_table(MARTS, "numbers", spark.range(9).selectExpr("1 DIV (id - 8) AS id"))
+        assert spark.table(name).count() == reopen().rebuilt_table(MARTS, "numbers").count() == size
+    assert warehouse.replace_table(MARTS, "numbers", spark.range(1).toDF("renamed")).columns == ["renamed"]
 
 
 def test_a_view_without_a_layer_goes_to_the_current_namespace(spark, warehouse):
@@ -180,9 +205,19 @@ def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in pinned.inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+def test_a_loop_releases_the_pass_before(spark):
+    passes = scratch.Passes()
+    first = passes.pin(spark.range(3))
+    files = first.inputFiles()
+    assert values(passes.pin(first.selectExpr("id + 1 AS id"))) == [1, 2, 3]
+    assert files and not any(folders.exists(spark, path) for path in files)
+
+
+def test_without_a_checkpoint_folder_only_one_process_may_use_a_local_warehouse(spark, monkeypatch):
+    catalog_folder = spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *__: catalog_folder if "warehouse" in name else None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.shared_folder(spark).startswith(folders.qualified(spark, catalog_folder))
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -11,8 +12,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import defaults
-from tillhouse.jobs import feeds, marts, nightly, product_snapshot, session_starts, status, transfer
-from tillhouse.jobs.inserts import preview
+from tillhouse.jobs import (
+    feeds,
+    history,
+    marts,
+    nightly,
+    product_snapshot,
+    session_starts,
+    status,
+    transfer,
+    violations,
+)
+from tillhouse.jobs.inserts import insert_rows, preview
+from tillhouse.plans.closing import close_day
 from tillhouse.session import build_session
 from tillhouse.sources.database import PART, Database
 from tillhouse.sources.files import read_table, table_path
@@ -35,6 +47,7 @@ STREAMS = {
 
 REBUILT_MARTS = {
     "fact_order_lines": marts.rebuild_order_line_facts,
+    "fact_user_days": marts.rebuild_user_day_facts,
     "clean_session_events": marts.rebuild_clean_clickstream,
 }
 
@@ -70,11 +83,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(feeds.load_feed(_warehouse(spark, args), inbound, args.feed).counts)
 
 
+def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add Parquet rows to a raw table: all of them, or none if any breaks the table's rules."""
+    table = _warehouse(spark, args).raw(args.table)
+    print(f"{insert_rows(table, spark.read.parquet(args.rows), load_id=args.load_id).count()} rows inserted")
+
+
+def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the raw tables of a data folder into an empty warehouse, stored by day."""
+    warehouse = _warehouse(spark, args)
+    history.import_history(warehouse, args.data)
+    _show(history.imported_days(warehouse).groupBy("table_name").sum("row_count"))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the raw rows that break a key, length or JSON rule, and show the broken rules."""
+    _show(violations.audit_constraints(_warehouse(spark, args)).where("failed_rows > 0"))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a day's activity and the open orders that have waited longest."""
+    report = close_day(spark, args.data, args.as_of)
+    _show(report.summary)
+    _show(report.worklist.orderBy("days_in_state", "order_id", ascending=[False, True]))
+
+
 def _session_starts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Hand on the successful logins of one day, or of all days on the first run."""
     warehouse = _warehouse(spark, args)
-    stored = session_starts.load_session_starts(warehouse, warehouse.raw("login_events").read(), args.day)
-    print(f"{stored.count()} session starts are stored")
+    stored = session_starts.load_session_starts(warehouse, warehouse.raw("login_events").read, args.day)
+    print(f"{stored.read().count()} session starts are stored")
 
 
 def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,13 +158,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    rows = args.query(spark, args.data)
+    rows = args.query(spark, args.data, **({"as_of": args.as_of} if args.as_of else {}))
     if args.output:
         rows.write.parquet(args.output)
     else:
         _show(rows)
 
 
+def _time(text: str) -> datetime:
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
 def _ready_made_query(path: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, name = f"tillhouse.{path}".rpartition(".")
     try:
@@ -141,7 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    time = {"type": datetime.fromisoformat, "metavar": "'YYYY-MM-DD HH:MM'"}
+    time = {"type": _time, "metavar": "'YYYY-MM-DD HH:MM'"}
+    fixed_time = {**time, "type": datetime.fromisoformat}
     raw_tables = [spec.name for spec in RAW_TABLES]
 
     def add_command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -159,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     command = job("nightly", _nightly, reads_inbox=True)
-    command.add_argument("--run-time", required=True, help="give the same time again to restart a run", **time)
+    command.add_argument("--run-time", required=True, help="give the same time again to restart a run", **fixed_time)
     command.add_argument("--snapshots-from", default=defaults.HISTORY_START, **day)
 
     command = job("build", _build)
@@ -177,6 +220,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--first-day", default=defaults.HISTORY_START, **day)
     command.add_argument("--last-day", default=date.today(), help="default: today", **day)
 
+    command = job("insert", _insert)
+    command.add_argument("table", choices=raw_tables)
+    command.add_argument("--rows", required=True, help="Parquet file or folder with the rows")
+    command.add_argument("--load-id", help="a name under which the insert happens only once")
+
+    job("import-history", _import_history).add_argument("--data", required=True, help="the data folder")
+    job("audit", _audit)
     job("preview", _preview).add_argument("table", choices=raw_tables)
     job("export", _export).add_argument("table", choices=raw_tables)
 
@@ -191,16 +241,24 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--split-by", default=PART, help="integer column or expression that divides the reading")
     command.add_argument("--column", nargs=2, action="append", default=[], metavar=("NAME", "NAME_IN_DATABASE"))
 
+    command = add_command("report", _report)
+    command.add_argument("--data", required=True, help="a data folder or a warehouse")
+    command.add_argument("--as-of", help="default: now", **time)
+
     command = add_command("query", _query)
     command.add_argument("query", type=_ready_made_query, help="for example plans.sales.daily_revenue")
     command.add_argument("--data", required=True, help="a data folder or, for a report or model, a warehouse")
     command.add_argument("--output", help="a new folder for the result as Parquet; by default it is shown")
+    command.add_argument("--as-of", help="a time or 'now', for a report that depends on one", **time)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.run is _query and args.as_of and "as_of" not in inspect.signature(args.query).parameters:
+        parser.error(f"{args.query.__name__} takes no time")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)

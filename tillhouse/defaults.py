@@ -20,5 +20,8 @@ SNAPSHOT_DAY = date(2025, 11, 29)
 LOOKBACK_TIME = datetime(2025, 12, 1)
 """The instant of the point-in-time order report."""
 
+REPORT_TIMES = (datetime(2025, 10, 22, 12), datetime(2025, 11, 29, 18), RUN_TIME)
+"""The instants of the closing report."""
+
 HOLDOUT_START = date(2025, 12, 8)
 """Models learn from what happened before this day and are judged on what follows."""

@@ -1,7 +1,6 @@
 """The formats of the shop's identifiers."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The shapes of well-formed user, order and product ids.
 USER_ID_PATTERN = "[0-9]{12}"
@@ -12,13 +11,3 @@ PRODUCT_ID_PATTERN = "PROD_[0-9]{4,}"
 def has_format(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` fits ``pattern``. A trailing line break does not pass."""
     return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def product_id(number: Column) -> Column:
-    """The id of the product with a catalog number: 7 gives ``PROD_0007``, and longer numbers stay whole."""
-    return F.when(number.isNotNull(), F.format_string("PROD_%04d", number))
-
-
-def order_id(token: Column) -> Column:
-    """The order id for a UUID or another hexadecimal token of at least twelve digits."""
-    return F.concat(F.lit("ORDER_"), F.upper(F.substring(F.translate(token, "-", ""), 1, 12)))

@@ -13,6 +13,23 @@ MONEY_TOTAL = "decimal(38,2)"
 
 TAX_RATE = Decimal("0.08")
 
+NUMBER = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE]([+-]?[0-9]++))?\s*+\z"
+"""A written number. The groups are its digits and its exponent."""
+
+_MAX_DECIMAL_DIGITS = 38
+
+
+def parse_decimal(text: Column, kind: str = MONEY) -> Column:
+    """``text`` in a decimal type; null where it is no number or does not fit.
+
+    Even ``try_cast`` fails, or takes hours, on an exponent in the millions. One beyond all that the digits could make
+    up for is therefore never cast: such a number is too large, or else it is 0.
+    """
+    digits, exponent = (F.regexp_extract(text, NUMBER, group) for group in (1, 2))
+    is_in_reach = F.abs(exponent.try_cast("double")) <= F.length(text) + _MAX_DECIMAL_DIGITS
+    is_zero = exponent.startswith("-") | digits.rlike(r"\A[0.]+\z")
+    return F.when(~(text.contains("e") | text.contains("E")) | is_in_reach, text).when(is_zero, "0").try_cast(kind)
+
 
 def to_cents(amount: Column) -> Column:
     """``amount`` rounded to cents."""
@@ -20,7 +37,7 @@ def to_cents(amount: Column) -> Column:
 
 
 def as_money(amount: Column) -> Column:
-    """``amount`` in the stored type; null where it does not fit."""
+    """``amount`` in the stored type; null where it does not fit. Unchecked text goes through ``parse_decimal``."""
     return amount.try_cast(MONEY)
 
 

@@ -3,6 +3,10 @@
 A value is the one under a top-level key. It is null if the key is absent or JSON null, if the value cannot be read as
 its type, or if the payload is not exactly one JSON object. Every field is first read as text and then cast on its own,
 so one unreadable value never takes the others with it.
+
+Spark's parsers pass a number with a fraction through a double, which makes 2.1 of 2.10. In the few payloads that hold
+such a number, all fractions are therefore put in quotes before parsing, behind a mark by which they are restored. The
+mark is a digest of the payload, which the payload itself cannot hold.
 """
 
 from __future__ import annotations
@@ -12,25 +16,65 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import parse_decimal
+
+JSON = "json"
+"""The type of a value that stays JSON text, so that a string keeps its quotes."""
+
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END_MARK = "__end_of_payload"
+_END_KEY = "__end_of_payload"
+_MARK_START = "~#"
 
 # Text on which a lenient parser agrees with a strict one: it ends at its first closing brace and has no apostrophe
 # or control character.
 _PLAIN_OBJECT = r"\A[^}'\x00-\x1f]*\}\z"
 
+# A number that a double may print otherwise: -0, very large or small, very long, with a last zero or with an exponent.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?=[-\d])(?:-0\b|-?(?:\d{8,}+\.|0\.000|[\d.]{17}|\d++\.\d+0\b|[\d.]++[eE]))"
+
+# All up to the next value that is a number but no plain integer, with strings passed over whole; then that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
+
+def _mark_sql(text: str) -> str:
+    return f"'{_MARK_START}', md5({text})"
+
+
+def _protected_sql(text: str) -> str:
+    quoted = f"""regexp_replace({text}, r'{_NEXT_FRACTION}', concat('$1"', {_mark_sql(text)}, '$2"'))"""
+    return f"if({text} RLIKE r'{_FRAGILE_NUMBER}', {quoted}, {text})"
+
+
+def _restored_sql(value: str, text: str) -> str:
+    """SQL for a ``value`` from the protected ``text``, with its numbers as they were written."""
+    unquoted = f"""regexp_replace({value}, concat('"?', {_mark_sql(text)}, '([^"]*)"?'), '$1')"""
+    return f"if(contains({value}, '{_MARK_START}'), {unquoted}, {value})"
 
-def json_object_sql(text: str, keys: Iterable[str] = ()) -> str:
-    """SQL for a struct of the texts under ``keys``, which is null unless the expression ``text`` is one JSON object.
 
-    ``from_json`` stops after the first value and would accept ``{} junk``. Parsing ``[text, mark]`` makes it read on
-    to the mark, which it only finds in second place if ``text`` is one complete value.
+def _only_value_sql(text: str, kind: str, around_seal: tuple[str, str], seal_path: str, result: str) -> str:
+    """SQL for ``result``, an expression of ``parts[0]``, if ``text`` is exactly one value of the type ``kind``.
+
+    ``from_json`` stops after the first value and would accept ``{} junk``. Parsing ``[text, seal]`` makes it read on to
+    the seal, which it only finds in second place if ``text`` is one complete value. A text could close the list early
+    after a seal of its own, so one that has a closing bracket is sealed with its digest.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, _END_MARK))
-    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":""}}]')"""
-    parsed = f"from_json({marked}, 'array<struct<{fields}>>', {_STANDARD_JSON})"
-    is_whole = f"size(parts) = 2 AND get(parts, 1).{_END_MARK} IS NOT NULL"
-    return f"get(transform(array({parsed}), parts -> if({is_whole}, get(parts, 0), NULL)), 0)"
+    seal, (before, after) = f"if(contains({text}, ']'), md5({text}), '')", around_seal
+    sealed = f"concat('[', {_protected_sql(text)}, ',{before}', {seal}, '{after}]')"
+    is_whole = f"size(parts) = 2 AND {seal_path} = {seal}"
+    parsed = f"from_json({sealed}, 'array<{kind}>', {_STANDARD_JSON})"
+    return f"get(transform(array({parsed}), parts -> if({is_whole}, {result}, NULL)), 0)"
+
+
+def json_object_sql(text: str, keys: Iterable[str] = ()) -> str:
+    """SQL for a struct of the texts under ``keys``, which is null unless the column ``text`` is one JSON object."""
+    keys = (*keys, _END_KEY)
+    kind = f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"
+    values = ", ".join(f"{_restored_sql(f'parts[0].`{key}`', text)} AS `{key}`" for key in keys)
+    result = f"if(parts[0] IS NULL, NULL, struct({values}))"
+    return _only_value_sql(text, kind, (f'{{"{_END_KEY}":"', '"}'), f"get(parts, 1).{_END_KEY}", result)
 
 
 def is_json_object(column: str) -> Column:
@@ -40,19 +84,23 @@ def is_json_object(column: str) -> Column:
 
 def is_json_value(column: str) -> Column:
     """Whether ``column`` holds exactly one complete JSON value of any kind; never null."""
-    parts = F.expr(f"""from_json(concat('[', {column}, ',"{_END_MARK}"]'), 'array<string>', {_STANDARD_JSON})""")
-    return F.slice(parts, 2, 2).eqNullSafe(F.lit([_END_MARK]))
+    return F.expr(_only_value_sql(column, "string", ('"', '"'), "get(parts, 1)", "true")).isNotNull()
 
 
 def nested_json(column: str, key: str, text: Column) -> Column:
     """The value under ``key`` in the JSON object ``column``, as JSON. ``text`` is that value as already extracted.
 
-    Extraction takes the quotes off a string and cuts a decimal to the digits of a double. The rare objects where that
-    may have happened are parsed again as variants, which keep both.
+    Extraction takes the quotes off a string. The rare objects where the value may be one, perhaps under a key that is
+    written with escapes, are parsed again as variants, which tell a string from what it spells.
     """
-    may_be_altered = F.col(column).rlike(rf'"{key}"\s*:\s*"|[0-9.]{{19}}')
-    exact = F.to_json(F.try_variant_get(F.try_parse_json(column), f"$.{key}", "variant"))
-    return F.coalesce(F.when(text.isNotNull() & may_be_altered, exact), text)
+    may_be_string = text.isNotNull() & F.col(column).rlike(rf'"{key}"\s*:\s*"|\\u00[2-7]')
+    value = F.from_json(column, f"`{key}` variant")[key]
+    return F.when(may_be_string & (F.schema_of_variant(value) == "STRING"), F.to_json(value)).otherwise(text)
+
+
+def from_text(text: Column, kind: str) -> Column:
+    """``text`` in the Spark type ``kind``; null where it cannot be read as that."""
+    return parse_decimal(text, kind) if kind.startswith("decimal") else text.try_cast(kind)
 
 
 def with_json_object(rows: DataFrame, column: str, keys: Iterable[str], name: str) -> DataFrame:
@@ -66,27 +114,41 @@ def with_json_object(rows: DataFrame, column: str, keys: Iterable[str], name: st
 def with_payload(
     rows: DataFrame, types: Mapping[str, str], column: str = "parameters", only_where: Column | None = None
 ) -> DataFrame:
-    """Add a column for each key in ``types``, which maps payload keys to Spark types.
+    """Add a column for each key in ``types``, which maps payload keys to Spark types or ``JSON``.
 
     Rows that fail ``only_where`` get nulls without being parsed. Parsing is the main cost of reading the clickstream,
     so this uses ``json_tuple``, which is twice as fast as ``from_json``. It is also lenient, so the few payloads where
     that could matter are checked strictly first.
     """
+
+    def typed(key: str, kind: str) -> Column:
+        return (nested_json(column, key, F.col(key)) if kind == JSON else from_text(F.col(key), kind)).alias(key)
+
     is_readable = F.col(column).rlike(_PLAIN_OBJECT) | is_json_object(column)
-    text = F.when(is_readable if only_where is None else only_where & is_readable, F.col(column))
-    texts = rows.select("*", F.json_tuple(text, *types).alias(*types))
-    return texts.select(*rows.columns, *[F.col(key).try_cast(kind).alias(key) for key, kind in types.items()])
+    text = F.when(is_readable if only_where is None else only_where & is_readable, F.expr(_protected_sql(column)))
+    return (
+        rows.select("*", F.json_tuple(text, *types).alias(*types))
+        .select(*rows.columns, *[F.expr(f"{_restored_sql(f'`{key}`', column)} AS `{key}`") for key in types])
+        .select(*rows.columns, *map(typed, types, types.values()))
+    )
 
 
 def record_list(column: str, types: Mapping[str, str]) -> Column:
-    """The JSON list in ``column`` as an array of typed structs, in order; null if it is no list.
+    """The JSON list in ``column`` as an array of typed structs, in order; null unless it is exactly one list.
 
-    An element that is no object keeps its place, with null in every field.
+    An element that is no object, such as a string that spells one, keeps its place with null in every field.
     """
-    elements = f"from_json({column}, 'array<string>', {_STANDARD_JSON})"
-    objects = F.expr(f"transform({elements}, element -> {json_object_sql('element', types)})")
+    restored = f"transform(parts[0], part -> {_restored_sql('part', column)})"
+    elements = _only_value_sql(column, "array<string>", ('["', '"]'), "get(get(parts, 1), 0)", restored)
+    may_spell_object = rf"""{column} RLIKE r'"(?:\s|\\.)*+\{{|\\u00[0-7]'"""
+    variants = f"if({may_spell_object}, from_json({column}, 'array<variant>'), NULL)"
+    texts = (
+        f"zip_with({elements}, coalesce({variants}, array()), "
+        "(text, value) -> if(schema_of_variant(value) = 'STRING', NULL, text))"
+    )
+    objects = F.expr(f"transform({texts}, element -> {json_object_sql('element', types)})")
     return F.transform(
-        objects, lambda texts: F.struct(*[texts[key].try_cast(kind).alias(key) for key, kind in types.items()])
+        objects, lambda texts: F.struct(*[from_text(texts[key], kind).alias(key) for key, kind in types.items()])
     )
 
 

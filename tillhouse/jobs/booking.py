@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import day_of
 from tillhouse.jobs.inserts import append_numbered
 from tillhouse.plans.purchases import price_orders, purchase_events, purchase_lines, unbooked_purchases
 from tillhouse.sources.append_table import SOURCE_RECORD
-from tillhouse.sources.files import RAW, read_table
+from tillhouse.sources.files import RAW, ROW_DATE, read_table
 from tillhouse.sources.schemas import TIME, TableSpec
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse
@@ -46,7 +47,8 @@ def book_lines(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
     """Append the lines of those ``pending_purchases`` that have none stored, and return the new lines."""
     items = warehouse.raw("order_items")
     without_lines = purchases.join(items.read().select("order_id").distinct(), "order_id", "left_anti")
-    return append_numbered(items, pin(purchase_lines(without_lines)), ["event_id", "position"]).drop(SOURCE_RECORD)
+    lines = purchase_lines(without_lines).withColumn(ROW_DATE, day_of("event_time"))
+    return append_numbered(items, pin(lines), ["event_id", "position"]).drop(SOURCE_RECORD)
 
 
 def book_purchases(warehouse: Warehouse, terms: DataFrame) -> DataFrame:

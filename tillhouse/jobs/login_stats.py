@@ -10,26 +10,23 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.files import read_table
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.folded_table import FoldedTable
 from tillhouse.sources.warehouse import MARTS, Warehouse
 
 REPLAYED_LOADS = 3
 
 _SCHEMA = "user_id string, login_dates array<date>, total_logins bigint, last_event_id bigint"
 
+# A user has at most one row in each of the table's few parts.
+_ADDED_UP = """
+    SELECT user_id, array_distinct(flatten(collect_list(login_dates))) AS login_dates,
+           sum(total_logins) AS total_logins, max(last_event_id) AS last_event_id
+    FROM {changes} GROUP BY user_id
+"""
 
-def _table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(MARTS, "user_login_stats", _SCHEMA, ["user_id"])
 
-
-def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
-    before = stored.select("user_id", F.struct("login_dates", "total_logins").alias("before"))
-    return load.join(before, "user_id", "left").select(
-        "user_id",
-        F.array_union("login_dates", F.coalesce("before.login_dates", "login_dates")).alias("login_dates"),
-        (F.col("total_logins") + F.coalesce("before.total_logins", F.lit(0))).alias("total_logins"),
-        "last_event_id",
-    )
+def _table(warehouse: Warehouse) -> FoldedTable:
+    return warehouse.folded_table(MARTS, "user_login_stats", _SCHEMA, _ADDED_UP)
 
 
 def merge_login_load(warehouse: Warehouse, logins: DataFrame) -> None:
@@ -41,8 +38,10 @@ def merge_login_load(warehouse: Warehouse, logins: DataFrame) -> None:
     """
     table = _table(warehouse)
     rows = logins.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_time")
+    # Only a stored id from the load's first one on can rule out a row, so older parts are skipped by their statistics.
+    overlapping = table.read_changes().where(F.col("last_event_id") >= rows.agg(F.min("event_id")).scalar())
     load = (
-        lookup(rows, table.read().select("user_id", "last_event_id"), "user_id")
+        lookup(rows, overlapping.groupBy("user_id").agg(F.max("last_event_id").alias("last_event_id")), "user_id")
         .where(F.col("last_event_id").isNull() | (F.col("event_id") > F.col("last_event_id")))
         .groupBy("user_id")
         .agg(
@@ -51,7 +50,7 @@ def merge_login_load(warehouse: Warehouse, logins: DataFrame) -> None:
             F.max("event_id").alias("last_event_id"),
         )
     )
-    table.merge(load, _add_up)
+    table.merge(load)
 
 
 def read_login_stats(warehouse: Warehouse) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import defaults
 from tillhouse.jobs.parallel import in_parallel
-from tillhouse.jobs.product_snapshot import snapshot_table
+from tillhouse.jobs.product_snapshot import write_snapshot
 from tillhouse.jobs.views import publish_staging_view
 from tillhouse.plans.clickstream import collapse_retries
-from tillhouse.plans.dimensions import calendar_dimension, product_snapshots, user_dimension
-from tillhouse.plans.facts import order_line_facts
+from tillhouse.plans.dimensions import calendar_dimension, user_dimension
+from tillhouse.plans.facts import order_line_facts, user_day_facts
 from tillhouse.plans.inventory import count_rows
 from tillhouse.plans.staging import STAGING_MODELS
 from tillhouse.sources.warehouse import MARTS, STAGING, Warehouse
@@ -46,14 +46,13 @@ def build_models(
     views = {name: publish_staging_view(warehouse, model, clock) for name, model in VIEWS.items() if name in needed}
 
     def build(name: str) -> DataFrame:
-        inputs = [views[view] for view in DIMENSION_INPUTS[name]]
         if name == "dim_date":
             return warehouse.replace_table(MARTS, name, calendar_dimension(warehouse.spark))
         if name == "dim_user":
+            inputs = [views[view] for view in DIMENSION_INPUTS[name]]
             return warehouse.replace_table(MARTS, name, user_dimension(*inputs, today))
-        table = snapshot_table(warehouse)
-        table.merge(product_snapshots(*inputs, run_date, run_date))
-        return table.read()
+        # This applies the staging models to one day's rows, where the views would scan all days.
+        return write_snapshot(warehouse, run_date)
 
     tables = in_parallel(warehouse.spark, *[partial(build, name) for name in dimensions])
     built = views | dict(zip(dimensions, tables))
@@ -78,6 +77,13 @@ def rebuild_order_line_facts(warehouse: Warehouse, as_of: datetime | None = None
     return warehouse.replace_table(MARTS, "fact_order_lines", facts)
 
 
+def rebuild_user_day_facts(warehouse: Warehouse) -> DataFrame:
+    """Replace ``fact_user_days`` whole, and return it."""
+    names = ("login_events", "session_events", "shop_orders", "refund_return_events")
+    facts = user_day_facts(*[warehouse.raw(name).read() for name in names])
+    return warehouse.replace_table(MARTS, "fact_user_days", facts)
+
+
 def rebuild_clean_clickstream(warehouse: Warehouse) -> DataFrame:
     """Replace ``clean_session_events``, the clickstream without its retries, and return it."""
     events = warehouse.raw("session_events").read()
@@ -100,6 +106,11 @@ def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_order_line_facts(Warehouse.sandbox(spark, data_dir), defaults.RUN_TIME)
 
 
+def fact_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored activity fact table: each user's logins, browsing, orders and refunds per day."""
+    return rebuild_user_day_facts(Warehouse.sandbox(spark, data_dir))
+
+
 def dedupe_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clickstream without the copies that retries and repeated loads left under new ids."""
     return rebuild_clean_clickstream(Warehouse.sandbox(spark, data_dir))

@@ -12,11 +12,12 @@ from tillhouse.jobs.booking import book_purchases
 from tillhouse.jobs.feeds import load_feed
 from tillhouse.jobs.parallel import in_parallel
 from tillhouse.jobs.product_snapshot import backfill_snapshots, snapshot_table
-from tillhouse.jobs.refunds import pay_cancellations, pay_returns
-from tillhouse.jobs.status import run_notice_pass, run_timed_pass
+from tillhouse.jobs.refunds import find_unpaid, pay_cancellations, pay_returns
+from tillhouse.jobs.status import run_both_passes
 from tillhouse.plans.inventory import count_rows
 from tillhouse.sources.files import read_tables
 from tillhouse.sources.schemas import PRODUCTS, RAW_TABLES
+from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -47,10 +48,10 @@ def run_nightly(
         load_feed(warehouse, inbound, "signup", run_time)
 
     def fulfil_orders() -> None:
-        run_notice_pass(warehouse, inbound, run_time)
-        run_timed_pass(warehouse, run_time)
-        pay_cancellations(warehouse)
-        pay_returns(warehouse, requests)
+        run_both_passes(warehouse, inbound, run_time)
+        unpaid = pin(find_unpaid(warehouse))
+        pay_cancellations(warehouse, unpaid)
+        pay_returns(warehouse, requests, unpaid)
 
     def process_sales() -> None:
         load_feed(warehouse, inbound, "session", run_time)

@@ -33,12 +33,13 @@ def snapshot_table(warehouse: Warehouse) -> KeyedTable:
 def backfill_snapshots(warehouse: Warehouse, first_day: date, last_day: date, catalog: DataFrame | None = None) -> int:
     """Merge the snapshots of ``first_day`` through ``last_day`` into the table, and return the number of days.
 
-    The whole range is one job and one merge. ``catalog`` restates the days with an edited catalog in place of the
-    stored one; products that it lacks keep their stored rows.
+    The whole range is one job and one merge, and reads only its own days of orders and lines that are stored by day.
+    ``catalog`` restates the days with an edited catalog in place of the stored one; products that it lacks keep their
+    stored rows.
     """
     products = STG_PRODUCTS.apply(warehouse.raw("products").read() if catalog is None else catalog)
-    items = STG_ORDER_ITEMS.apply(warehouse.raw("order_items").read())
-    orders = STG_ORDERS.apply(warehouse.raw("shop_orders").read())
+    items = STG_ORDER_ITEMS.apply(warehouse.raw("order_items").read((first_day, last_day)))
+    orders = STG_ORDERS.apply(warehouse.raw("shop_orders").read((first_day, last_day)))
     snapshot_table(warehouse).merge(product_snapshots(products, items, orders, first_day, last_day))
     days = max(0, (last_day - first_day).days + 1)
     log.info("dim_product: %d days processed, %s through %s", days, first_day, last_day)

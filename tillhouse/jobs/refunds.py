@@ -3,28 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.inserts import append_numbered
-from tillhouse.plans.payouts import cancellation_payouts, return_payouts
+from tillhouse.plans.payouts import cancellation_payouts, return_payouts, unpaid_refunds
 from tillhouse.sources.files import read_table
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.warehouse import Warehouse
 
 
-def pay_cancellations(warehouse: Warehouse) -> DataFrame:
-    """Append the missing payouts of cancelled orders, and return them."""
-    events, orders = warehouse.raw("order_status_events"), warehouse.raw("shop_orders")
-    payouts = warehouse.raw("refund_return_events")
-    due = pin(cancellation_payouts(events.read(), orders.read(), payouts.read()))
-    append_numbered(payouts, due, ["order_id"])
+def find_unpaid(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's ``unpaid_refunds``. Each has one cause, so paying those of one leaves the others as they are."""
+    return unpaid_refunds(warehouse.raw("order_status_events").read(), warehouse.raw("refund_return_events").read())
+
+
+def _pay(warehouse: Warehouse, payouts: DataFrame) -> DataFrame:
+    due = pin(payouts)
+    append_numbered(warehouse.raw("refund_return_events"), due, ["order_id"])
     return due
 
 
-def pay_returns(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def pay_cancellations(warehouse: Warehouse, unpaid: DataFrame | None = None) -> DataFrame:
+    """Append the missing payouts of cancelled orders, and return them. ``unpaid`` saves searching for them again."""
+    return _pay(warehouse, cancellation_payouts(unpaid or find_unpaid(warehouse), warehouse.raw("shop_orders").read()))
+
+
+def pay_returns(warehouse: Warehouse, requests: DataFrame, unpaid: DataFrame | None = None) -> DataFrame:
     """Append the missing payouts of returned orders, for the lines in ``requests``, and return them."""
-    events, items = warehouse.raw("order_status_events"), warehouse.raw("order_items")
-    payouts = warehouse.raw("refund_return_events")
-    due = pin(return_payouts(events.read(), items.read(), requests, payouts.read()))
-    append_numbered(payouts, due, ["order_id"])
-    return due
+    items = warehouse.raw("order_items").read()
+    return _pay(warehouse, return_payouts(unpaid or find_unpaid(warehouse), items, requests))
 
 
 def cancellation_refunds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults
 from tillhouse.functions.times import day_of
-from tillhouse.operators.temporal import rows_on_day
 from tillhouse.plans.logins import successful_logins
-from tillhouse.sources.files import read_table
+from tillhouse.sources.append_table import AppendTable
+from tillhouse.sources.files import Days, read_table
 from tillhouse.sources.schemas import TIME, TableSpec
 from tillhouse.sources.warehouse import MARTS, Warehouse
 
@@ -28,36 +30,40 @@ SESSION_STARTS = TableSpec(
         "load_day": "date",
         "load_mode": "string",
     },
+    by_day=True,
 )
 
 _REPLAYED_DAYS = 5
 
 
-def load_session_starts(warehouse: Warehouse, logins: DataFrame, day: date | None = None) -> DataFrame:
+def load_session_starts(
+    warehouse: Warehouse, read_logins: Callable[[Days | None], DataFrame], day: date | None = None
+) -> AppendTable:
     """Append the session starts of ``day`` (today by default), or all there are if the table is empty.
 
-    Logins that are already stored are skipped, so a day can be loaded again. Returns the whole table.
+    ``read_logins`` gives the logins of some days, or all. A later load reads only its own day, from source and target
+    alike. Logins that are already stored are skipped, so a day can be loaded again. Returns the table.
     """
     day = day or date.today()
     table = warehouse.append_table(MARTS, SESSION_STARTS)
-    stored = table.read()
-    if stored.isEmpty():
-        mode, starts = "initial", successful_logins(logins)
+    if table.is_empty():
+        mode, starts = "initial", successful_logins(read_logins(None))
     else:
-        known = rows_on_day(stored, "event_time", day).select("event_id")
-        mode, starts = "incremental", successful_logins(logins, day).join(known, "event_id", "left_anti")
+        known = table.read((day, day)).select("event_id")
+        todays = successful_logins(read_logins((day, day)), day)
+        mode, starts = "incremental", todays.join(known, "event_id", "left_anti")
     table.append(starts.withColumns({"load_day": F.lit(day), "load_mode": F.lit(mode)}))
     log.info("session starts: %s load for %s", mode, day)
-    return table.read()
+    return table
 
 
 def load_sessions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a first load five days before the run day, a load for each day since, and a rerun of the eve."""
     warehouse = Warehouse.sandbox(spark)
-    logins = read_table(spark, data_dir, "login_events")
+    logins = partial(read_table, spark, data_dir, "login_events")
     first_day = defaults.RUN_DAY - timedelta(days=_REPLAYED_DAYS)
     known_by_then = F.col("event_time").isNull() | (day_of("event_time") <= first_day)
-    load_session_starts(warehouse, logins.where(known_by_then), first_day)
+    load_session_starts(warehouse, lambda days: logins(days).where(known_by_then), first_day)
     for days_later in range(1, _REPLAYED_DAYS + 1):
         load_session_starts(warehouse, logins, first_day + timedelta(days=days_later))
-    return load_session_starts(warehouse, logins, defaults.RUN_DAY - timedelta(days=1))
+    return load_session_starts(warehouse, logins, defaults.RUN_DAY - timedelta(days=1)).read()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import defaults
 from tillhouse.jobs.inserts import append_numbered
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.fulfilment import status_counters
+from tillhouse.plans.order_state import is_terminal
 from tillhouse.plans.order_steps import announced_steps, catch_up_steps, resume_point, status_notices, timed_steps
 from tillhouse.sources.append_table import SOURCE_RECORD
 from tillhouse.sources.files import read_table
@@ -39,6 +41,14 @@ def _orders_and_events(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse.raw("shop_orders").read(), warehouse.raw("order_status_events").read()
 
 
+def _worklist(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The orders that no event has closed, and their events, stored so that several passes read the history once."""
+    orders, events = _orders_and_events(warehouse)
+    closed = events.where(is_terminal()).select("order_id").distinct()
+    unclosed = pin(orders.select("order_id", "order_date").join(closed, "order_id", "left_anti"))
+    return unclosed, pin(lookup(events, unclosed.select("order_id"), "order_id", "left_semi"))
+
+
 def _record(
     warehouse: Warehouse, steps: DataFrame, load_id: str | None = None, resume_day: date | None = None
 ) -> StatusPass:
@@ -49,23 +59,35 @@ def _record(
     return StatusPass(stored.select("status_event_id", "order_id").join(steps, "order_id"), counts, resume_day)
 
 
+def _apply_notices(
+    warehouse: Warehouse, inbound: DataFrame, orders: DataFrame, events: DataFrame, as_of: datetime
+) -> StatusPass:
+    load_id = f"notices-{as_of:%Y%m%dT%H%M%S%f}"
+    steps = announced_steps(status_notices(inbound), orders, events, as_of)
+    if warehouse.raw("order_status_events").find_load(load_id) is not None:
+        steps, load_id = steps.where(F.lit(False)), None
+    return _record(warehouse, steps.withColumn(SOURCE_RECORD, F.col("record_id")), load_id)
+
+
 def run_timed_pass(warehouse: Warehouse, as_of: datetime | None = None) -> StatusPass:
     """Place new orders and close those whose return period is over, as of now by default."""
     return _record(warehouse, timed_steps(*_orders_and_events(warehouse), as_of or datetime.now()))
 
 
-def run_notice_pass(warehouse: Warehouse, inbound: DataFrame, as_of: datetime | None = None) -> StatusPass:
+def run_notice_pass(warehouse: Warehouse, inbound: DataFrame, as_of: datetime) -> StatusPass:
     """Move each open order by at most one step that the status feed announces.
 
     Once an order has moved, its next notice would fit too. The pass is therefore stored under the name of its
-    ``as_of``, and repeating it with the same ``as_of`` moves nothing.
+    ``as_of``, and repeating it with the same ``as_of`` moves nothing. That is why the time has no default.
     """
-    as_of = as_of or datetime.now()
-    load_id = f"notices-{as_of:%Y%m%dT%H%M%S%f}"
-    steps = announced_steps(status_notices(inbound), *_orders_and_events(warehouse), as_of)
-    if warehouse.raw("order_status_events").find_load(load_id) is not None:
-        steps, load_id = steps.where(F.lit(False)), None
-    return _record(warehouse, steps.withColumn(SOURCE_RECORD, F.col("record_id")), load_id)
+    return _apply_notices(warehouse, inbound, *_orders_and_events(warehouse), as_of)
+
+
+def run_both_passes(warehouse: Warehouse, inbound: DataFrame, as_of: datetime) -> None:
+    """``run_notice_pass`` and then ``run_timed_pass``, from one worklist."""
+    orders, events = _worklist(warehouse)
+    announced = _apply_notices(warehouse, inbound, orders, events, as_of).steps
+    _record(warehouse, timed_steps(orders, events.union(announced.select(events.columns)), as_of))
 
 
 def run_catch_up(warehouse: Warehouse, days: int) -> StatusPass:

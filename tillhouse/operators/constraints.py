@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, as_money
-from tillhouse.functions.payloads import is_json_value
+from tillhouse.functions.money import MONEY
+from tillhouse.functions.payloads import from_text, is_json_value
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import JSON, TIME, TableSpec
 
+KEY_RULE = "key"
+LENGTH_RULE = "length"
+JSON_RULE = "json"
+
 
 def _any(conditions: list[Column]) -> Column:
     return F.array_contains(F.array(F.lit(False), *conditions), True).eqNullSafe(True)
@@ -18,8 +22,18 @@ def _any(conditions: list[Column]) -> Column:
 
 def typed_value(spec: TableSpec, name: str) -> Column:
     """The column ``name``, which may be text, in its declared type; null where it cannot be read as that."""
-    value = F.col(name)
-    return parse_time(value.cast("string")) if spec.columns[name] == TIME else value.try_cast(spec.stored_types[name])
+    text = F.col(name).cast("string")
+    return parse_time(text) if spec.columns[name] == TIME else from_text(text, spec.stored_types[name])
+
+
+def column_rules(spec: TableSpec, *only: str) -> dict[tuple[str, str], Column]:
+    """By column and rule, whether a row breaks it: for all rules that a stored value can break, or ``only`` some."""
+    rules = {}
+    if LENGTH_RULE in only or not only:
+        rules |= {(name, LENGTH_RULE): F.length(name) > limit for name, limit in spec.text_limits.items()}
+    if JSON_RULE in only or not only:
+        rules |= {(name, JSON_RULE): F.isnotnull(name) & ~is_json_value(name) for name in spec.columns_of_type(JSON)}
+    return rules
 
 
 def value_faults(spec: TableSpec) -> dict[str, Column]:
@@ -27,8 +41,8 @@ def value_faults(spec: TableSpec) -> dict[str, Column]:
     times, amounts = spec.columns_of_type(TIME), spec.columns_of_type(MONEY)
     return {
         "bad_time": _any([F.col(name).isNotNull() & typed_value(spec, name).isNull() for name in times]),
-        "too_long": _any([F.length(name) > limit for name, limit in spec.text_limits.items()]),
-        "bad_price": _any([F.col(name).isNotNull() & as_money(F.col(name)).isNull() for name in amounts]),
+        "too_long": _any([*column_rules(spec, LENGTH_RULE).values()]),
+        "bad_price": _any([F.col(name).isNotNull() & typed_value(spec, name).isNull() for name in amounts]),
     }
 
 
@@ -43,12 +57,25 @@ def find_violations(batch: DataFrame, spec: TableSpec, stored: DataFrame) -> Dat
     Beyond ``value_faults`` these are ``bad_json`` and, where the producer supplies the key, ``null_key`` and
     ``duplicate_key``. Every row whose key is stored, or repeats within the batch, is a duplicate.
     """
-    payloads = spec.columns_of_type(JSON)
-    faults = {"bad_json": _any([F.col(name).isNotNull() & ~is_json_value(name) for name in payloads])}
-    faults |= value_faults(spec)
+    faults = {"bad_json": _any([*column_rules(spec, JSON_RULE).values()]), **value_faults(spec)}
     rows = batch
     if not spec.serial:
         uses = batch.select(spec.key).union(stored.select(spec.key)).groupBy(spec.key).agg(F.count("*").alias("__uses"))
         rows = lookup(batch, uses.where(F.col("__uses") > 1), spec.key)
         faults |= {"null_key": F.col(spec.key).isNull(), "duplicate_key": F.col("__uses").isNotNull()}
     return rows.select(*batch.columns, first_fault(faults).alias("violation")).where(F.col("violation").isNotNull())
+
+
+def stored_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per rule that a stored row breaks: ``table_name``, ``row_key`` as text, ``column_name`` and ``rule``."""
+
+    def broken(source: DataFrame, rules: dict[tuple[str, str], Column]) -> DataFrame:
+        named = [F.when(breaks, F.array(*map(F.lit, rule))) for rule, breaks in rules.items()]
+        # The outer form keeps the optimizer from checking every rule a second time in a filter before it.
+        listed = source.select(spec.key, F.explode_outer(F.array(*named)).alias("broken")).where(F.isnotnull("broken"))
+        return listed.select(F.lit(spec.name), F.col(spec.key).cast("string"), F.col("broken")[0], F.col("broken")[1])
+
+    keys = rows.select(spec.key)
+    counted = lookup(keys, keys.groupBy(spec.key).count().where(F.col("count") > 1), spec.key)
+    bad_keys = broken(counted, {(spec.key, KEY_RULE): F.isnull(spec.key) | F.isnotnull("count")})
+    return bad_keys.union(broken(rows, column_rules(spec))).toDF("table_name", "row_key", "column_name", "rule")

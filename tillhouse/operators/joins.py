@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import find_hot_keys, is_broadcast_by_spark
+from tillhouse.operators.skew import estimated_bytes, find_hot_keys, is_broadcast_by_spark
+from tillhouse.sources.scratch import pin
 
 _SALT = "__salt"
+_MAX_BROADCAST_KEY_BYTES = 8 << 20
 
 
 def lookup(
@@ -34,6 +36,17 @@ def lookup(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of many wide ``rows`` whose unique integer key is in the one column of ``wanted``.
+
+    The keys are stored first, which measures them. If they are few, as is expected, they are broadcast and the rows are
+    never shuffled; otherwise this is a plain join.
+    """
+    keys = pin(wanted)
+    is_small = estimated_bytes(keys) <= _MAX_BROADCAST_KEY_BYTES
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"__right_{key}" for key in keys}

@@ -13,7 +13,7 @@ from tillhouse.operators.joins import lookup
 
 
 def rows_on_day(rows: DataFrame, time: str, day: date) -> DataFrame:
-    """The rows of one calendar day. The filter reaches the scan as a range of times."""
+    """The rows of one calendar day. A scan skips nothing for a time, so read only that day where you can."""
     return rows_between_days(rows, time, day, day)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,10 +96,10 @@ def score_buyers(orders: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """How many users of each weekly signup cohort log in and order in later weeks."""
     tables = read_tables(spark, data_dir, "signup_events", "login_events", "shop_orders")
-    return cohort_retention(*tables, defaults.RUN_DAY)
+    return cohort_retention(*tables, as_of.date())
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,25 @@
-"""The sales fact table."""
+"""The fact tables: sales by order line, and activity by user and day."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_key
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.functions.money import MONEY_TOTAL, money_sum
+from tillhouse.functions.times import date_key, day_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_count, scan_groups
+from tillhouse.plans.clickstream import is_type
+from tillhouse.plans.logins import is_failure
 from tillhouse.plans.order_state import NEW, latest_status
+from tillhouse.plans.payouts import completed_payouts
+
+
+def signup_countries(signups: DataFrame) -> DataFrame:
+    """Each user's ``signup_country``, from the first signup row."""
+    return signups.groupBy("user_id").agg(F.min_by("country", "signup_id").alias("signup_country"))
 
 
 def order_line_facts(
@@ -26,7 +37,7 @@ def order_line_facts(
     headers = orders.select("order_id", "user_id", "order_date")
     is_numbered = F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
     numbered = scan_groups(headers, ["user_id"], ["order_date", "order_id"], orders_so_far=running_count(is_numbered))
-    countries = signups.groupBy("user_id").agg(F.min_by("country", "signup_id").alias("signup_country"))
+    countries = signup_countries(signups)
     statuses = latest_status(status_events, as_of).select("order_id", "status")
     order_facts = lookup(numbered, countries, "user_id", probe=headers).join(statuses, "order_id", "left")
 
@@ -42,3 +53,36 @@ def order_line_facts(
         "signup_country",
         F.coalesce("status", F.lit(NEW)).alias("current_status"),
     )
+
+
+def user_day_facts(logins: DataFrame, events: DataFrame, orders: DataFrame, payouts: DataFrame) -> DataFrame:
+    """One row per user and day with any login, click, order or completed payout, which counts for its order's user.
+
+    Each table is summed per user and day before they meet. So a user's window holds one row per day, however busy.
+    """
+
+    def daily(rows: DataFrame, time: str, **figures: Column) -> DataFrame:
+        days = rows.dropna(subset=["user_id", time]).groupBy("user_id", day_of(time).alias("activity_date"))
+        return days.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+    paid = completed_payouts(payouts).select("event_id", "order_id", "event_date", "refund_amount")
+    paid = lookup(paid, orders.select("order_id", "user_id"), "order_id", "inner")
+    clicks = {"product_views": F.count_if(is_type("product_view")), "cart_adds": F.count_if(is_type("add_to_cart"))}
+    parts = [
+        daily(logins, "event_time", logins=F.count("*"), failed_logins=F.count_if(is_failure())),
+        daily(events, "event_time", sessions=F.count_distinct("session_id"), **clicks),
+        daily(orders, "order_date", order_count=F.count("*"), revenue=F.sum("total")),
+        daily(paid, "event_date", refunds=F.sum("refund_amount")),
+    ]
+    counts = [sum_or_zero(name).alias(name) for name in ("logins", "failed_logins", "sessions", *clicks, "order_count")]
+    by_day = Window.partitionBy("user_id").orderBy("activity_date")
+    return (
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        .groupBy("user_id", "activity_date")
+        .agg(*counts, *[money_sum(name).alias(name) for name in ("revenue", "refunds")])
+        .select(
+            "*",
+            F.sum(F.col("revenue") - F.col("refunds")).over(by_day).cast(MONEY_TOTAL).alias("running_net"),
+            F.datediff("activity_date", F.lag("activity_date").over(by_day)).alias("days_since_active"),
+        )
+    )

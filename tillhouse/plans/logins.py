@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -178,9 +178,10 @@ def user_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_and_announced_users(*read_tables(spark, data_dir, "login_events", "inbound_records"))
 
 
-def login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, distinct users and date range of the login history."""
-    return summarize_logins(read_table(spark, data_dir, "login_events"))
+def login_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Events, distinct users and date range of the login history, or of the one day of ``as_of``."""
+    day = as_of and as_of.date()
+    return summarize_logins(read_table(spark, data_dir, "login_events", day and (day, day)), day)
 
 
 def daily_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:

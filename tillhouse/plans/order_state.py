@@ -187,17 +187,17 @@ def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_latest_status(*_orders_and_events(spark, data_dir))
 
 
-def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status that every order had at the look-back instant."""
-    return status_as_of(*_orders_and_events(spark, data_dir), defaults.LOOKBACK_TIME)
+def order_status_as_of(spark: SparkSession, data_dir: str, as_of: datetime = defaults.LOOKBACK_TIME) -> DataFrame:
+    """The status that every order had at one instant."""
+    return status_as_of(*_orders_and_events(spark, data_dir), as_of)
 
 
-def open_orders_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fulfilment worklist at the time of the nightly run."""
-    return orders_due(*_orders_and_events(spark, data_dir), defaults.RUN_TIME)
+def open_orders_due(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
+    """The fulfilment worklist, by default at the time of the nightly run."""
+    return orders_due(*_orders_and_events(spark, data_dir), as_of)
 
 
-def daily_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_status(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """The status of every order at each midnight of the shop's history."""
-    days = (defaults.RUN_DAY - defaults.HISTORY_START).days + 1
+    days = (as_of.date() - defaults.HISTORY_START).days + 1
     return status_by_day(*_orders_and_events(spark, data_dir), defaults.HISTORY_START, days)

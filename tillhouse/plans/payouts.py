@@ -17,8 +17,8 @@ def completed_payouts(payouts: DataFrame) -> DataFrame:
     return payouts.where(F.col("status") == COMPLETED)
 
 
-def unpaid_refunds(events: DataFrame, payouts: DataFrame, cause: str) -> DataFrame:
-    """Orders that were refunded after the status ``cause`` and have no payout yet, with the refund's ``event_date``.
+def unpaid_refunds(events: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Orders that were refunded and have no payout yet, with the refund's ``event_date`` and ``cause``.
 
     An order's first ``refunded`` event counts. Its cause is the last ``cancelled`` or ``returned`` event before it,
     whatever else the log holds in between.
@@ -34,16 +34,14 @@ def unpaid_refunds(events: DataFrame, payouts: DataFrame, cause: str) -> DataFra
         lookup(dated.where(F.col("status").isin("cancelled", "returned")), refunds, "order_id", "inner")
         .where(event_position() < F.col("refund"))
         .groupBy("order_id", F.col("refund.event_time").alias("event_date"))
-        .agg(F.max(event_position("status")).alias("cause"))
-        .where(F.col("cause.status") == cause)
-        .select("order_id", "event_date")
+        .agg(F.max(event_position("status"))["status"].alias("cause"))
     )
 
 
-def cancellation_payouts(events: DataFrame, orders: DataFrame, payouts: DataFrame) -> DataFrame:
-    """The missing payouts of cancelled orders. A cancellation pays back the whole total."""
+def cancellation_payouts(unpaid: DataFrame, orders: DataFrame) -> DataFrame:
+    """The payouts of the cancelled orders among ``unpaid_refunds``. A cancellation pays back the whole total."""
     return (
-        unpaid_refunds(events, payouts, "cancelled")
+        unpaid.where(F.col("cause") == "cancelled")
         .join(orders, "order_id")
         .select(
             "order_id",
@@ -56,29 +54,26 @@ def cancellation_payouts(events: DataFrame, orders: DataFrame, payouts: DataFram
     )
 
 
-def return_payouts(events: DataFrame, items: DataFrame, requests: DataFrame, payouts: DataFrame) -> DataFrame:
-    """The missing payouts of returned orders, each with the JSON list of its returned lines.
+def return_payouts(unpaid: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
+    """The payouts of the returned orders among ``unpaid_refunds``, each with the JSON list of its returned lines.
 
     A return pays back the requested lines, whole and once each, at their unit price. Discount, tax and shipping play
     no part, so it can exceed what the buyer paid. The reason is that of the order's first request.
     """
     first_requests = requests.groupBy("order_item_id").agg(F.min(F.struct("request_id", "reason")).alias("request"))
     requested_lines = (
-        items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+        lookup(items, unpaid.where(F.col("cause") == "returned"), "order_id", "inner")
+        .where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
         .join(first_requests, "order_item_id")
         .withColumn("refund_amount", F.col("unit_price") * F.col("quantity"))
     )
     line = F.struct("product_id", "product_name", "product_category", "quantity", "unit_price", "refund_amount")
     # The list is one value of the payout row, so only an unpaid order's own returned lines are gathered for it.
     lines_in_order = F.sort_array(F.collect_list(F.struct("order_item_id", line.alias("line"))))["line"]
-    return (
-        lookup(requested_lines, unpaid_refunds(events, payouts, "returned"), "order_id", "inner", probe=items)
-        .groupBy("order_id", F.lit("return").alias("event_type"), "event_date")
-        .agg(
-            F.count("*").alias("line_count"),
-            as_money(F.sum("refund_amount")).alias("refund_amount"),
-            F.min("request")["reason"].alias("reason"),
-            F.lit(COMPLETED).alias("status"),
-            to_payload(lines_in_order).alias("returned_items"),
-        )
+    return requested_lines.groupBy("order_id", F.lit("return").alias("event_type"), "event_date").agg(
+        F.count("*").alias("line_count"),
+        as_money(F.sum("refund_amount")).alias("refund_amount"),
+        F.min("request")["reason"].alias("reason"),
+        F.lit(COMPLETED).alias("status"),
+        to_payload(lines_in_order).alias("returned_items"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,10 +125,10 @@ def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement(*read_tables(spark, data_dir, "products", "session_events", "order_items"))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """Each product's price periods over the shop's history."""
     tables = read_tables(spark, data_dir, "products", "order_items", "shop_orders")
-    return price_periods(*tables, defaults.HISTORY_START, defaults.RUN_DAY)
+    return price_periods(*tables, defaults.HISTORY_START, as_of.date())
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TAX_RATE, as_money, tax_on, to_cents
+from tillhouse.functions.money import NUMBER, TAX_RATE, as_money, parse_decimal, tax_on, to_cents
 from tillhouse.functions.payloads import record_list
+from tillhouse.operators.joins import fetch
 from tillhouse.plans.clickstream import events_of_type, with_click_fields
 from tillhouse.sources.schemas import PURCHASED_LINE_FIELDS
 
-_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-
 # Amounts are worked out in wide types and narrowed last, so one that is too large to store does not spoil the others.
 _WIDE_PRICE = "decimal(18,2)"
 _WIDE_SUM = "decimal(33,2)"
@@ -34,23 +33,24 @@ def unbooked_purchases(purchases: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``purchase_events`` that are ready to become an order, with their typed ``lines``.
 
     An order's first event is ready if the order is not stored yet and the event lists at least one line, each with a
-    whole quantity and a numeric price.
+    whole quantity and a numeric price. Those events are found by their ids alone, so no booked order's lines are moved.
     """
-    unbooked = (
-        first_per_order(purchases)
-        .join(orders.select("order_id"), "order_id", "left_anti")
-        .withColumn("lines", record_list("order_contents", {**PURCHASED_LINE_FIELDS, "price": "string"}))
-    )
-    is_priced = F.forall("lines", lambda line: line["quantity"].isNotNull() & line["price"].rlike(_NUMBER))
-    in_cents = F.transform("lines", lambda line: line.withField("price", line["price"].try_cast(_WIDE_PRICE)))
+    firsts = purchases.groupBy("order_id").agg(F.min("event_id").alias("event_id"))
+    wanted = firsts.join(orders.select("order_id"), "order_id", "left_anti").select("event_id")
+    lines = record_list("order_contents", {**PURCHASED_LINE_FIELDS, "price": "string"})
+    # Out of a generator, the lines are parsed once and only for the fetched events.
+    unbooked = fetch(purchases, wanted).withColumn("lines", F.explode_outer(F.array(lines)))
+    is_priced = F.forall("lines", lambda line: line["quantity"].isNotNull() & line["price"].rlike(NUMBER))
+    in_cents = F.transform("lines", lambda line: line.withField("price", parse_decimal(line["price"], _WIDE_PRICE)))
     return unbooked.where((F.size("lines") > 0) & is_priced).withColumn("lines", in_cents).drop("order_contents")
 
 
 def purchase_lines(purchases: DataFrame) -> DataFrame:
-    """One order line per element of a purchase, with the ``event_id`` and ``position`` that put them in order."""
-    lines = purchases.select("event_id", "order_id", F.posexplode("lines").alias("position", "line"))
+    """One order line per element of a purchase, with its time and the ``event_id`` and ``position`` that order them."""
+    lines = purchases.select("event_id", "event_time", "order_id", F.posexplode("lines").alias("position", "line"))
     return lines.select(
         "event_id",
+        "event_time",
         "position",
         "order_id",
         "line.product_id",

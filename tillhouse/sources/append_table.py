@@ -8,9 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import day_of
 from tillhouse.sources import folders
 from tillhouse.sources.catalog import declare_table, quoted
-from tillhouse.sources.files import read_parquet, read_with_history
+from tillhouse.sources.files import ROW_DATE, Days, read_loads, read_parquet, read_with_history
 from tillhouse.sources.schemas import TableSpec
 
 SOURCE_RECORD = "source_record_id"
@@ -21,7 +22,7 @@ _LOAD_ID = re.compile(rf"(?!{_HISTORY}\Z)[A-Za-z0-9_-]+")
 
 
 class AppendTable:
-    """A table with one folder, and one catalog partition, for each load.
+    """A table with one folder for each load, and within it one for each day if the table is stored by day.
 
     A load counts once its folder is marked complete, so a job that is stopped while writing leaves no rows behind.
     ``history`` names Parquet data that the table starts with; it is read where it lies and never written to.
@@ -39,8 +40,8 @@ class AppendTable:
         """Declare the table in the catalog if it is missing, with all complete loads."""
         folders.make_folder(self.spark, self.location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_loads ({self._load_schema}, load_id string) USING parquet "
-            f"PARTITIONED BY (load_id) LOCATION {quoted(self.location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name}_loads ({self._load_schema}, load_id string, {ROW_DATE} string) "
+            f"USING parquet PARTITIONED BY (load_id, {ROW_DATE}) LOCATION {quoted(self.location)}"
         )
         self._register(self._loads())
         # Only a filter on the partition column makes the optimizer look up the loads' size; else it assumes the worst.
@@ -53,9 +54,14 @@ class AppendTable:
         rows = " UNION ALL ".join(f"SELECT {', '.join(self.spec.columns)} FROM {source}" for source in sources)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later loads do not show in the returned frame, so a job never reads its own output."""
-        return read_with_history(self.spark, self.spec.schema, self.history, self._loads().values())
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows as of now, or those of some ``days``. Later loads do not show, so no job reads its own output."""
+        return read_with_history(self.spark, self.spec, self.history, self._loads().values(), days)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. A day's folder is only made for a row, so finding one saves reading any."""
+        has_days = any(folders.matching(self.spark, f"{load}/{ROW_DATE}=*") for load in self._loads().values())
+        return not has_days and self.read().isEmpty()
 
     def read_loads(self) -> DataFrame:
         """The rows that loads added to the history, with their source records."""
@@ -74,17 +80,23 @@ class AppendTable:
 
     def read_part(self, part_id: str) -> DataFrame:
         """The rows of one part. A part never changes, so a job that has seen it need not read it again."""
-        return read_parquet(self.spark, self.spec.schema, self._parts()[part_id])
+        read = read_parquet if part_id == _HISTORY else read_loads
+        return read(self.spark, self.spec.schema, self._parts()[part_id])
+
+    def read_with_days(self, load_id: str) -> DataFrame:
+        """The rows of one load, each with the ``row_date`` under which it is stored."""
+        return read_parquet(self.spark, f"{self.spec.schema}, {ROW_DATE} date", self._loads()[load_id])
 
     def find_load(self, load_id: str) -> DataFrame | None:
         """The rows of the load with this name, or None if it has not been completed."""
         folder = self._loads().get(load_id)
         return self._read_folders(folder) if folder else None
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, load_id: str | None = None, expected_rows: int | None = None) -> DataFrame:
         """Store ``rows`` as one load and return them as stored. Columns that they lack are null.
 
-        A load that is given a ``load_id`` happens once: repeating it returns the rows stored the first time.
+        A load that is given a ``load_id`` happens once: repeating it returns the rows stored the first time. One
+        whose files do not hold ``expected_rows`` fails, and never becomes visible.
         """
         load_id = load_id or f"load-{folders.unique_name()}"
         if not _LOAD_ID.fullmatch(load_id):
@@ -97,7 +109,14 @@ class AppendTable:
             for name, kind in {**self.spec.stored_types, SOURCE_RECORD: "bigint"}.items()
         ]
         folder = f"{self.location}/{load_id}.{datetime.now(UTC):%Y%m%dT%H%M%S}-{folders.unique_name()}"
-        rows.select(columns).write.parquet(folder)
+        if self.spec.by_day:
+            time = self.spec.time or (ROW_DATE if ROW_DATE in given else F.lit(None))
+            dated = rows.select(*columns, day_of(time).alias(ROW_DATE))
+            dated.hint("rebalance", ROW_DATE).write.partitionBy(ROW_DATE).parquet(folder)
+        else:
+            rows.select(columns).write.parquet(folder)
+        if expected_rows is not None and (found := self._read_folders(folder).count()) != expected_rows:
+            raise RuntimeError(f"{folder} holds {found} rows instead of {expected_rows}.")
         folders.mark_complete(self.spark, folder)
         self._register({load_id: folder})
         return self._read_folders(folder)
@@ -115,12 +134,15 @@ class AppendTable:
         return ({_HISTORY: self.history} if self.history else {}) | self._loads()
 
     def _read_folders(self, *paths: str) -> DataFrame:
-        return read_parquet(self.spark, self._load_schema, *paths)
+        return read_loads(self.spark, self._load_schema, *paths)
 
     def _register(self, loads: dict[str, str]) -> None:
-        if loads:
-            partitions = " ".join(
-                f"PARTITION (load_id = {quoted(load_id)}) LOCATION {quoted(folder)}"
-                for load_id, folder in loads.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self.name}_loads ADD IF NOT EXISTS {partitions}")
+        partitions = []
+        for load_id, folder in loads.items():
+            days = {path.rpartition("=")[2]: path for path in folders.matching(self.spark, f"{folder}/{ROW_DATE}=*")}
+            partitions += [
+                f"PARTITION (load_id = {quoted(load_id)}, {ROW_DATE} = {quoted(day)}) LOCATION {quoted(path)}"
+                for day, path in (days or {"any": folder}).items()
+            ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name}_loads ADD IF NOT EXISTS {' '.join(partitions)}")

@@ -31,3 +31,12 @@ def declare_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {quoted(location)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
+
+
+def point_table_at(spark: SparkSession, name: str, location: str, schema: StructType) -> DataFrame:
+    """Make the unpartitioned, external table ``name`` show another folder, in one step unless its columns change."""
+    if spark.catalog.tableExists(name):
+        has_same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}" if has_same_columns else f"DROP TABLE {name}")
+    declare_table(spark, name, location, schema, [])
+    return spark.table(name)

@@ -1,20 +1,31 @@
 """Where tables lie, and reading them from there.
 
 In a data folder, the table ``name`` is the Parquet file or folder ``name.parquet``. A warehouse's folder has a note of
-the data folder that it started from, and under ``raw/name`` one folder for each load since.
+the data folder that it started from, and under ``raw/name`` one folder for each load since. A load, and a history
+too, can be stored by day, in folders named ``row_date=YYYY-MM-DD``.
 """
 
 from collections.abc import Collection
+from datetime import date
 from functools import cache
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import day_of
 from tillhouse.sources import folders
-from tillhouse.sources.schemas import RAW_TABLES, TABLES
+from tillhouse.sources.schemas import RAW_TABLES, TABLES, TableSpec
 
 RAW = "raw"
 HISTORY_NOTE = "_HISTORY"
+ROW_DATE = "row_date"
+
+Days = tuple[date, date]
+"""The first and the last day of a range."""
+
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+"""What Spark calls the folder of null."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,22 +57,46 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return rows if rows.columns == declared else rows.select(declared)
 
 
-def read_with_history(spark: SparkSession, schema: str, history: str | None, loads: Collection[str]) -> DataFrame:
-    """A table's history and its loads. They are read apart, since only the history may be partitioned."""
-    if not history:
-        return read_parquet(spark, schema, *loads)
-    given = read_parquet(spark, schema, history)
-    return given.union(read_parquet(spark, schema, *loads)) if loads else given
+def read_loads(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """The rows of any number of loads, whether or not they are stored by day."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
+
 
+def _paths_of_days(spark: SparkSession, load: str, days: Days, with_undated: bool) -> list[str]:
+    """A load's folders for ``days``, and any files that it does not store by day."""
+    first, last = map(date.isoformat, days)
+    patterns = [f"{ROW_DATE}={commonprefix([first, last])}*", "*.parquet", *[f"{ROW_DATE}={_NO_DAY}"] * with_undated]
+    found = {path: path.rpartition("=")[2] for path in folders.matching(spark, f"{load}/{{{','.join(patterns)}}}")}
+    return [path for path, day in found.items() if path.endswith((".parquet", _NO_DAY)) or first <= day <= last]
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema. ``data_dir`` can also be a warehouse, whose raw layer is then read."""
-    schema = TABLES[name].schema
+
+def read_with_history(
+    spark: SparkSession, spec: TableSpec, history: str | None, loads: Collection[str], days: Days | None = None
+) -> DataFrame:
+    """A table's history and its loads, or only their rows of some ``days``. No other day's folder is opened.
+
+    Rows without a time of their own can only be told apart by their folders, so those of unknown day are all included.
+    """
+    if days:
+        loads = [path for load in loads for path in _paths_of_days(spark, load, days, with_undated=not spec.time)]
+    if not history:
+        rows = read_loads(spark, spec.schema, *loads)
+    else:
+        rows = spark.read.schema(spec.schema).parquet(history)
+        if days and ROW_DATE in rows.columns:
+            rows = rows.where(day_of(ROW_DATE).between(*days) | (day_of(ROW_DATE).isNull() & (not spec.time)))
+        rows = rows if rows.columns == list(spec.columns) else rows.select(*spec.columns)
+        rows = rows.union(read_loads(spark, spec.schema, *loads)) if loads else rows
+    return rows.where(day_of(spec.time).between(*days)) if days and spec.time else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Days | None = None) -> DataFrame:
+    """Read one table, or some ``days`` of it. ``data_dir`` can also be a warehouse, whose raw layer is then read."""
     history_dir = folders.read_line(spark, f"{data_dir}/{HISTORY_NOTE}")
     if history_dir is None:
-        return read_parquet(spark, schema, table_path(data_dir, name))
+        return read_with_history(spark, TABLES[name], table_path(data_dir, name), [], days)
     loads = folders.completed(spark, f"{data_dir}/{RAW}/{name}")
-    return read_with_history(spark, schema, find_table(spark, history_dir, name), loads)
+    return read_with_history(spark, TABLES[name], find_table(spark, history_dir, name), loads, days)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -103,8 +103,8 @@ def completed(spark: SparkSession, parent: str) -> list[str]:
 class OwnFolder:
     """A new folder in ``parent``, under a name of its own. These are the only folders that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{unique_name()}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent}/{prefix}{unique_name()}"
         self._system, self._made = _resolve(spark, self.path)
         self._system.mkdirs(self._made)
 

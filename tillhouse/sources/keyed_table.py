@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources import folders
-from tillhouse.sources.catalog import declare_table, quoted
+from tillhouse.sources.catalog import declare_table
 from tillhouse.sources.files import no_rows
 from tillhouse.sources.scratch import store
 
 Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes the stored rows and the batch, and returns the rows that are to be stored for the keys in the batch."""
 
-_BUCKET = "bucket_of_"
 _PERIOD = "period"
 _REPLAYED = "_REPLAYED"
 
@@ -24,8 +23,7 @@ _REPLAYED = "_REPLAYED"
 class KeyedTable:
     """A table in which a merge rewrites only the partitions that its batch touches.
 
-    ``partition_by`` is one of the keys or an expression over them, such as the month of a date. Without it, rows are
-    spread over hash buckets of the keys: as many as the cluster has cores when the table is created.
+    ``partition_by`` is one of the keys or an expression over them, such as the month of a date.
 
     Plain Parquet has no ``MERGE``. The merged partitions are therefore staged, then written over the old ones, and the
     staged copy is kept until that has succeeded. If the job stops in between, ``read`` takes those partitions from
@@ -39,7 +37,7 @@ class KeyedTable:
         location: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: str | Column | None = None,
+        partition_by: str | Column,
     ):
         self.spark = spark
         self.name = name
@@ -59,16 +57,15 @@ class KeyedTable:
             rows = rows.where(~F.col(self._partition).isin(self._partitions_of(merged))).unionByName(merged)
         return rows.select(self._no_rows.columns)
 
-    def merge(self, batch: DataFrame, combine: Combiner | None = None, remove_where: Column | None = None) -> None:
+    def merge(self, batch: DataFrame, combine: Combiner | None = None) -> None:
         """Replace all stored rows whose key occurs in ``batch``, and keep the others. Null is a key like any other.
 
         By default the whole batch takes their place, repeated keys included. ``combine`` can make the new rows from the
-        batch and the stored ones instead. New rows that meet ``remove_where`` are not stored, which removes their key.
+        batch and the stored ones instead.
         """
 
         def new_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            rows = combine(stored, changes) if combine else changes
-            return self._as_stored(rows if remove_where is None else rows.where(~remove_where.eqNullSafe(True)))
+            return self._as_stored(combine(stored, changes) if combine else changes)
 
         self._finish_stopped_merge()
         if not self._is_written():
@@ -84,21 +81,13 @@ class KeyedTable:
             merged = store(kept.unionByName(new_rows(stored.select(self._no_rows.columns), batch)), f"{staged}/merged")
             folders.mark_complete(self.spark, staged)
             self._overwrite(merged)
-            if remove_where is not None:
-                self._clear_partitions(touched - self._partitions_of(merged))
 
-    def _partitioning(self, partition_by: str | Column | None) -> tuple[str, Column]:
+    def _partitioning(self, partition_by: str | Column) -> tuple[str, Column]:
         if isinstance(partition_by, Column):
             return _PERIOD, partition_by
-        if partition_by is not None:
-            if partition_by not in self.keys:
-                raise ValueError(f"The partition column {partition_by} must be one of the keys {self.keys}.")
-            return partition_by, F.col(partition_by)
-        # The column's name carries the number of buckets, so that every later writer hashes the same way.
-        buckets = self.spark.sparkContext.defaultParallelism
-        if existing := folders.matching(self.spark, f"{self.location}/{_BUCKET}*=*"):
-            buckets = int(existing[0].rpartition(_BUCKET)[2].partition("=")[0])
-        return f"{_BUCKET}{buckets}", F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        if partition_by not in self.keys:
+            raise ValueError(f"The partition column {partition_by} must be one of the keys {self.keys}.")
+        return partition_by, F.col(partition_by)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's types, with their partition."""
@@ -107,7 +96,7 @@ class KeyedTable:
         return typed.withColumn(self._partition, F.coalesce(self._partition_value, missing))
 
     def _partitions_of(self, rows: DataFrame) -> set:
-        """One value per day, period or bucket."""
+        """One value per day or period."""
         return {row[0] for row in self._as_stored(rows).select(self._partition).distinct().collect()}
 
     def _is_written(self) -> bool:
@@ -122,13 +111,6 @@ class KeyedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
         declare_table(self.spark, self.name, self.location, self._stored_schema, [self._partition])
 
-    def _clear_partitions(self, values: set) -> None:
-        """A dynamic overwrite skips a partition that has lost its last row, so that one is overwritten by name."""
-        nothing = self._no_rows.drop(self._partition)
-        for value in values:
-            target = f"{self.name} PARTITION ({self._partition} = {quoted(str(value))})"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{nothing}}", nothing=nothing)
-
     def _stopped_merges(self) -> dict[str, DataFrame]:
         """The folder and merged rows of a merge that was staged but not finished. There is at most one."""
         return {

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from tillhouse.functions.money import MONEY
+from tillhouse.functions.payloads import JSON
 
 TIME = "timestamp_ntz"
-JSON = "json"
 
 _LIMITED_TEXT = re.compile(r"varchar\((\d+)\)")
 
@@ -25,11 +25,18 @@ class TableSpec:
     columns: Mapping[str, str]
     serial: bool = False
     """Whether the warehouse assigns the key."""
+    by_day: bool = False
+    """Whether loads are stored in a folder per day: that of the row's ``time``, or else one that the loader gives."""
 
     @property
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def time(self) -> str | None:
+        """The first column that holds a time."""
+        return next(iter(self.columns_of_type(TIME)), None)
+
     @property
     def text_limits(self) -> dict[str, int]:
         """The most characters that each limited column holds."""
@@ -67,6 +74,7 @@ LOGIN_EVENTS = TableSpec(
         "parameters": JSON,
     },
     serial=True,
+    by_day=True,
 )
 
 SIGNUP_EVENTS = TableSpec(
@@ -86,6 +94,7 @@ SIGNUP_EVENTS = TableSpec(
         "signup_method": "varchar(50)",
     },
     serial=True,
+    by_day=True,
 )
 
 SESSION_EVENTS = TableSpec(
@@ -99,6 +108,7 @@ SESSION_EVENTS = TableSpec(
         "parameters": JSON,
     },
     serial=True,
+    by_day=True,
 )
 
 SHOP_ORDERS = TableSpec(
@@ -114,6 +124,7 @@ SHOP_ORDERS = TableSpec(
         "shipping": MONEY,
         "total": MONEY,
     },
+    by_day=True,
 )
 
 ORDER_ITEMS = TableSpec(
@@ -129,6 +140,7 @@ ORDER_ITEMS = TableSpec(
         "line_total": MONEY,
     },
     serial=True,
+    by_day=True,
 )
 
 PRODUCTS = TableSpec(
@@ -155,6 +167,7 @@ ORDER_STATUS_EVENTS = TableSpec(
         "notes": "string",
     },
     serial=True,
+    by_day=True,
 )
 
 REFUND_RETURN_EVENTS = TableSpec(
@@ -170,6 +183,7 @@ REFUND_RETURN_EVENTS = TableSpec(
         "status": "varchar(20)",
     },
     serial=True,
+    by_day=True,
 )
 
 RAW_TABLES = (
@@ -220,7 +234,7 @@ CLICK_FIELDS = {
     "cart_total": MONEY,
     "items_count": "int",
     "order_id": "string",
-    "order_contents": "string",
+    "order_contents": JSON,
     "rating": "int",
     "review_length": "int",
 }

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources import folders
 from tillhouse.sources.append_table import AppendTable
-from tillhouse.sources.catalog import declare_namespace
+from tillhouse.sources.catalog import declare_namespace, point_table_at
 from tillhouse.sources.files import HISTORY_NOTE, RAW, find_table
+from tillhouse.sources.folded_table import FoldedTable
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import TABLES, TableSpec
 from tillhouse.sources.scratch import temporary_path
@@ -19,6 +20,9 @@ STAGING = "staging"
 MARTS = "marts"
 LIVE = "live"
 
+_BUILD_FOLDERS = ("even", "odd")
+_BUILD_NUMBER = "_BUILD"
+
 
 class Warehouse:
     """Hands out the tables under ``root``, creating namespaces and tables on first use.
@@ -74,12 +78,16 @@ class Warehouse:
         return self._append_tables[name]
 
     def keyed_table(
-        self, layer: str, name: str, schema: str, keys: Sequence[str], partition_by: str | Column | None = None
+        self, layer: str, name: str, schema: str, keys: Sequence[str], partition_by: str | Column
     ) -> KeyedTable:
-        """A table that is maintained by merging; its first merge creates it."""
+        """A table whose merges rewrite the partitions that they touch; its first merge creates it."""
         full_name = f"{self.namespace(layer)}.{name}"
         return KeyedTable(self.spark, full_name, self.location(layer, name), schema, keys, partition_by)
 
+    def folded_table(self, layer: str, name: str, schema: str, fold: str) -> FoldedTable:
+        """A table whose merges only append; its first merge creates it."""
+        return FoldedTable(self.spark, f"{self.namespace(layer)}.{name}", self.location(layer, name), schema, fold)
+
     def publish_view(self, layer: str | None, name: str, select: str) -> DataFrame:
         """Create or replace a view, and return it."""
         full_name = f"{self.namespace(layer)}.{name}"
@@ -87,10 +95,31 @@ class Warehouse:
         return self.spark.table(full_name)
 
     def replace_table(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Rebuild a table whole, and return it."""
-        full_name = f"{self.namespace(layer)}.{name}"
-        rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=self.location(layer, name))
-        return self.spark.table(full_name)
+        """Rebuild a table whole, and return it.
+
+        Builds take turns between two folders, and one counts once its number has been written after its rows. So a
+        build that fails leaves the last good one as it was.
+        """
+        number = max(self._builds(layer, name), default=0) + 1
+        folder = f"{self.location(layer, name)}/{_BUILD_FOLDERS[number % 2]}"
+        rows.write.mode("overwrite").parquet(folder)
+        folders.write_line(self.spark, f"{folder}/{_BUILD_NUMBER}", str(number))
+        return point_table_at(self.spark, f"{self.namespace(layer)}.{name}", folder, rows.schema)
+
+    def rebuilt_table(self, layer: str, name: str) -> DataFrame:
+        """The last good build of a table of ``replace_table``, also in a catalog that does not know it yet."""
+        builds = self._builds(layer, name)
+        if not builds:
+            raise FileNotFoundError(f"{self.location(layer, name)} has never been built.")
+        folder = builds[max(builds)]
+        schema = self.spark.read.parquet(folder).schema
+        return point_table_at(self.spark, f"{self.namespace(layer)}.{name}", folder, schema)
+
+    def _builds(self, layer: str, name: str) -> dict[int, str]:
+        """The folders that hold a finished build, by its number."""
+        paths = [f"{self.location(layer, name)}/{folder}" for folder in _BUILD_FOLDERS]
+        numbers = [folders.read_line(self.spark, f"{path}/{_BUILD_NUMBER}") for path in paths]
+        return {int(number): path for number, path in zip(numbers, paths) if number}
 
     def _settle_history(self, given: str | None) -> str | None:
         """Serial keys and duplicate checks build on the history, so a warehouse must never run with another one."""

@@ -10,49 +10,64 @@ from tillhouse.functions.money import MONEY, MONEY_TOTAL
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.carts import cart_moves, cart_totals, live_lines
 from tillhouse.plans.clickstream import events_of_type
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.schemas import TIME, TableSpec
+from tillhouse.sources.folded_table import FoldedTable
+from tillhouse.sources.schemas import TIME
+from tillhouse.sources.scratch import store, temporary_folder
 from tillhouse.sources.warehouse import LIVE, Warehouse
 from tillhouse.streaming.runner import for_each_batch, replay_job
 
-CART_LOG = TableSpec(
-    "cart_log",
-    {
-        "event_id": "bigint",
-        "session_id": "string",
-        "event_time": TIME,
-        "user_id": "string",
-        "is_add": "boolean",
-        "product_id": "string",
-        "quantity": "int",
-        "unit_price": MONEY,
-    },
+_MOVES = (
+    f"event_id bigint, session_id string, event_time {TIME}, user_id string, is_add boolean, product_id string, "
+    f"quantity int, unit_price {MONEY}"
 )
-"""All adds and removes seen so far, and the purchases, for which ``is_add`` is null."""
 
+# A cart that has been emptied or bought is stored without figures.
+_NEWEST_CARTS = """
+    SELECT session_id, cart.*
+    FROM (
+        SELECT session_id, max_by(struct(items_count, units, cart_total, last_added_at), version) AS cart
+        FROM {changes} GROUP BY session_id
+    )
+    WHERE cart.items_count IS NOT NULL
+"""
 
-def open_carts_table(warehouse: Warehouse) -> KeyedTable:
+
+def open_carts_table(warehouse: Warehouse) -> FoldedTable:
     """One row per open cart."""
     schema = f"session_id string, items_count bigint, units bigint, cart_total {MONEY_TOTAL}, last_added_at {TIME}"
-    return warehouse.keyed_table(LIVE, "open_carts", schema, ["session_id"])
+    return warehouse.folded_table(LIVE, "open_carts", schema, _NEWEST_CARTS)
+
+
+def cart_moves_table(warehouse: Warehouse) -> FoldedTable:
+    """The adds and removes seen so far. Those of bought sessions are dropped when the table is compacted."""
+    return warehouse.folded_table(LIVE, "cart_moves", _MOVES, "SELECT * EXCEPT (version) FROM {changes}")
 
 
 def track_open_carts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``open_carts_table`` up to date, removing carts that are emptied or bought.
 
     A late event can change what every later remove deleted, so no summary of a cart is enough to update it. Each batch
-    is added to a narrow log, once, and the sessions that it touches are replayed from there.
+    adds its moves to a narrow log, once. The log is then scanned once for the unbought sessions that the batch touches,
+    and only their moves are sampled and replayed.
     """
-    log, table = warehouse.append_table(LIVE, CART_LOG), open_carts_table(warehouse)
+    log, table = cart_moves_table(warehouse), open_carts_table(warehouse)
+    each_once = "SELECT DISTINCT session_id FROM {changes}"
+    sold = warehouse.folded_table(LIVE, "bought_sessions", "session_id string", each_once)
+
+    def without_sold(moves: DataFrame) -> DataFrame:
+        return lookup(moves, sold.read(), "session_id", "left_anti")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, f"batch-{batch_id}").select("session_id").distinct()
-        history = log.read()
-        bought = history.where(F.col("is_add").isNull()).select("session_id").distinct()
-        moves = history.where(F.col("is_add").isNotNull())
-        to_replay = lookup(moves, touched.join(bought, "session_id", "left_anti"), "session_id", "left_semi")
-        carts = cart_totals(live_lines(to_replay, probe=moves))
-        table.merge(touched.join(carts, "session_id", "left"), remove_where=F.col("items_count").isNull())
+        scratch = temporary_folder(warehouse.spark)
+        entries = store(batch, f"{scratch.path}/entries")
+        sold.merge(entries.where(F.isnull("is_add")), batch_id)
+        log.merge(entries.where(F.isnotnull("is_add")), batch_id, prune=without_sold)
+        touched = entries.select("session_id").distinct()
+        unbought = touched.join(sold.read_changes().join(touched, "session_id", "left_semi"), "session_id", "left_anti")
+        moves = log.read().join(store(unbought, f"{scratch.path}/sessions"), "session_id", "left_semi")
+        carts = cart_totals(live_lines(store(moves, f"{scratch.path}/moves")))
+        table.merge(touched.join(carts, "session_id", "left"), batch_id)
+        scratch.remove()
 
     purchases = events_of_type(events, "purchase").where(F.col("session_id").isNotNull())
     entries = cart_moves(events).unionByName(purchases.select("event_id", "session_id"), allowMissingColumns=True)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import day_of, seconds_between, shifted_by, time_bucket
-from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.clickstream import events_of_type, timed_events, with_click_fields
 from tillhouse.plans.logins import successful_logins, unregistered_users
+from tillhouse.sources.folded_table import FoldedTable
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
 from tillhouse.streaming.dedupe import first_sightings
@@ -55,22 +55,18 @@ def track_daily_activity(logins: DataFrame, warehouse: Warehouse) -> DataStreamW
     return for_each_batch(totals, warehouse, "daily_activity", lambda changed, _: table.merge(changed))
 
 
-def new_users_table(warehouse: Warehouse) -> KeyedTable:
+def new_users_table(warehouse: Warehouse) -> FoldedTable:
     """Users who logged in without a signup, with their first login."""
-    return warehouse.keyed_table(LIVE, "new_users", "user_id string, first_login timestamp_ntz", ["user_id"])
-
-
-def _keep_earlier_login(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    both = join_null_safe(batch, stored.withColumnRenamed("first_login", "stored_login"), ["user_id"], "left")
-    return both.select("user_id", F.least("first_login", "stored_login").alias("first_login"))
+    earliest = "SELECT user_id, min(first_login) AS first_login FROM {changes} GROUP BY user_id"
+    return warehouse.folded_table(LIVE, "new_users", "user_id string, first_login timestamp_ntz", earliest)
 
 
 def track_new_users(logins: DataFrame, signups: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``new_users_table`` up to date. Taking the earlier of two times is safe to repeat, so it needs no state."""
     table = new_users_table(warehouse)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        table.merge(unregistered_users(batch, signups), _keep_earlier_login)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(unregistered_users(batch, signups), batch_id)
 
     return for_each_batch(logins, warehouse, "new_users", apply)
 

@@ -10,31 +10,31 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import MONEY
 from tillhouse.plans.dimensions import dated_lines
 from tillhouse.plans.order_state import latest_status
+from tillhouse.sources.folded_table import FoldedTable
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
 from tillhouse.streaming.runner import for_each_batch, replay_job
 
 _PRICE_KEYS = ["sale_date", "product_id", "unit_price"]
 
+_NEWEST_EVENTS = """
+    SELECT order_id, newest.status_event_id, newest.status, newest.status_timestamp
+    FROM (SELECT order_id, max(struct(status_timestamp, status_event_id, status)) AS newest FROM {changes} GROUP BY ALL)
+"""
 
-def order_state_table(warehouse: Warehouse) -> KeyedTable:
+
+def order_state_table(warehouse: Warehouse) -> FoldedTable:
     """The newest status event of each order."""
     schema = "order_id string, status_event_id bigint, status string, status_timestamp timestamp_ntz"
-    return warehouse.keyed_table(LIVE, "order_state", schema, ["order_id"])
-
-
-def _keep_newer_event(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    event = F.struct("status_timestamp", "status_event_id", "status")
-    both = batch.join(stored.select("order_id", event.alias("stored")), "order_id", "left")
-    return both.select("order_id", F.greatest(event, "stored").alias("newer")).select("order_id", "newer.*")
+    return warehouse.folded_table(LIVE, "order_state", schema, _NEWEST_EVENTS)
 
 
 def track_order_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``order_state_table`` up to date. An older event that arrives later never overwrites a newer one."""
     table = order_state_table(warehouse)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        table.merge(latest_status(batch), _keep_newer_event)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(latest_status(batch), batch_id)
 
     return for_each_batch(events, warehouse, "order_state", apply)
 
