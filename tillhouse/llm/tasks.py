@@ -25,6 +25,8 @@ Columns = Mapping[str, object]
 PORTION_BYTES = 1 << 20
 """How much text is worked on at once. It bounds a task's memory, except that one text is never divided."""
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str) -> Column:
     """The column as the operators read it: valid UTF-8 and never null."""
@@ -41,26 +43,37 @@ def _portions_of(values: pa.Array) -> Iterator[slice]:
     return portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES)
 
 
-def _fields(rows: DataFrame, schema: str) -> pa.Schema:
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
+    """The Arrow form of ``schema``. Unless the session has chosen a size for Arrow batches, it also gets a small one.
+
+    Spark's own is 64 MB, and a batch is held several times over outside the heap, where no memory manager sees it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * PORTION_BYTES)
+    large = settings.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 
 
-def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's results. Its worker outlives it, so Arrow is kept from holding freed memory in a pool of its own."""
+
     def typed(values, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    return pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in fields], schema=fields)
+    pa.set_memory_pool(pa.system_memory_pool())
+    for columns in results:
+        yield pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in fields], schema=fields)
+    pa.system_memory_pool().release_unused()
 
 
 def with_results(rows: DataFrame, values: Column, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes row for row from ``values``. Only those go to Python."""
-    fields = _fields(rows, schema)
+    fields = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for portion in _portions_of(batch):
-                yield _batch(work(batch[portion]), fields).to_struct_array()
+        results = (work(batch[portion]) for batch in batches for portion in _portions_of(batch))
+        return (batch.to_struct_array() for batch in _as_batches(results, fields))
 
     # Marked so that the optimizer does not run the function a second time for a filter on its results.
     function = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
@@ -73,11 +86,11 @@ def map_portions(
     rows: DataFrame, sized_by: str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition, which it gets in portions by the size of one column."""
-    fields = _fields(rows, schema)
+    fields = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = (batch[portion] for batch in batches for portion in _portions_of(batch[sized_by]))
-        return (_batch(columns, fields) for columns in work(small))
+        return _as_batches(work(small), fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -87,10 +100,10 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Colum
 
     Unlike ``applyInArrow`` this hands over many small groups at once, each whole and in one piece.
     """
-    fields = _fields(rows, schema)
+    fields = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(work(groups), fields) for groups in _whole_groups(batches, key))
+        return _as_batches(map(work, _whole_groups(batches, key)), fields)
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 

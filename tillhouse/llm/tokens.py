@@ -28,10 +28,14 @@ from tillhouse.llm.tasks import Columns, map_portions, text_of, with_results
 from tillhouse.operators.ordered import running_sum, scan_groups
 from tillhouse.sources.scratch import pin
 
+SharedChunks = tuple[np.ndarray, pa.Array]
+"""Sorted digests of chunks, and the packed ids of each."""
+
 PACKED_ID = np.dtype("<u4")
 
+_DIGEST = np.dtype("S16")
 _ENTRY_BYTES = 128
-"""What a shared chunk costs a task's memory beside its ids."""
+"""What a shared chunk counts for beside its text. It bounds their number, however short they are."""
 
 
 def encode_documents(
@@ -80,7 +84,7 @@ def _share_definition(spark: SparkSession, tokenizer_file: str | Path) -> Broadc
 
 
 def _digests(chunks: pa.Array) -> list[bytes]:
-    return [hashlib.sha256(chunk).digest()[:16] for chunk in chunks.cast(pa.binary()).to_pylist()]
+    return [hashlib.sha256(chunk).digest()[: _DIGEST.itemsize] for chunk in chunks.cast(pa.binary()).to_pylist()]
 
 
 def _list_chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -89,8 +93,8 @@ def _list_chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield {"digest": _digests(chunks), "size": pc.binary_length(chunks), "chunk": chunks}
 
 
-def _encode_shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, budget: int) -> dict[bytes, bytes]:
-    """The ids, by digest, of the most used of the chunks that occur more than once, up to ``budget`` bytes."""
+def _encode_shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, budget: int) -> SharedChunks:
+    """The most used of the chunks that occur more than once, up to ``budget`` bytes."""
     list_chunks = partial(map_portions, texts, "text", partial(_list_chunks, chunk_bytes))
     counts = list_chunks("digest binary, size int").groupBy("digest", "size").count()
     repeated = pin(counts.where("count > 1").select("digest", "size", (-F.col("count")).alias("rarity")))
@@ -99,8 +103,15 @@ def _encode_shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes:
 
     chunks = list_chunks("digest binary, chunk string").join(F.broadcast(chosen), "digest", "left_semi").distinct()
     encoded = with_results(chunks, F.col("chunk"), _Coder(definition).encode_chunks, "ids binary")
-    table = encoded.select("digest", "ids").toArrow()
-    return dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist()))
+    table = encoded.select("digest", "ids").toArrow().sort_by("digest")
+    return np.array(table["digest"].to_pylist(), _DIGEST), table["ids"].combine_chunks()
+
+
+def _known_ids(shared: SharedChunks, chunks: pa.Array) -> list[bytes | None]:
+    """The ids of each chunk that is a shared one."""
+    (digests, ids), wanted = shared, np.array(_digests(chunks), _DIGEST)
+    first, stop = (digests.searchsorted(wanted, side) for side in ("left", "right"))
+    return ids.take(pa.array(first, mask=first == stop)).to_pylist()
 
 
 class _Coder:
@@ -120,7 +131,7 @@ class _Coder:
         self, shared: Broadcast, chunk_bytes: int, packed: bool, round_trip: bool, texts: pa.Array
     ) -> Columns:
         chunks, chunk_bounds = cut_chunks(texts, chunk_bytes)
-        known, chunks = list(map(shared.value.get, _digests(chunks))), chunks.to_pylist()
+        known, chunks = _known_ids(shared.value, chunks), chunks.to_pylist()
         encoded, reused = [], []
         for start, stop in pairwise(chunk_bounds.tolist()):
             own = chunks[start:stop]
