@@ -36,10 +36,20 @@ def rows_in_files(rows):
     return sum(pq.read_metadata(unquote(urlparse(path).path)).num_rows for path in rows.inputFiles())
 
 
+def scanned_rows(collected):
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def watch_inputs(monkeypatch, owner, method):
     """The number of rows in the files behind each frame that is given to ``owner.method``."""
     original, sizes = getattr(owner, method), []
-    monkeypatch.setattr(owner, method, lambda self, rows: sizes.append(rows_in_files(rows)) or original(self, rows))
+
+    def watched(self, rows, **options):
+        sizes.append(rows_in_files(rows))
+        return original(self, rows, **options)
+
+    monkeypatch.setattr(owner, method, watched)
     return sizes
 
 
@@ -77,6 +87,12 @@ def test_a_history_that_is_partitioned_by_day_is_pruned(spark, shop, tmp_path):
     dated = read_table(spark, shop, "login_events").withColumn(ROW_DATE, F.to_date("event_time"))
     dated.write.partitionBy(ROW_DATE).parquet(table_path(tmp_path, "login_events"))
     rows = read_table(spark, tmp_path, "login_events", (DAY, DAY))
-    assert len(rows.collect()) == 2
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 2
+    assert len(rows.collect()) == scanned_rows(rows) == 2
+
+
+@pytest.mark.parametrize("size, most_scanned", [(400_000, 60_000), (1_000_000, 50_000)], ids=["sorted", "in folders"])
+def test_one_day_of_a_load_is_read_without_scanning_the_rest(spark, warehouse, size, most_scanned):
+    time = "TIMESTAMP_NTZ '2025-10-01 12:00' + make_dt_interval(id % 20) AS event_time"
+    warehouse.raw("login_events").append(spark.range(size, numPartitions=1).selectExpr("id AS event_id", time))
+    rows = warehouse.raw("login_events").read((DAY, DAY)).select("event_id")
+    assert len(rows.collect()) == size // 20 and scanned_rows(rows) <= most_scanned

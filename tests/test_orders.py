@@ -225,3 +225,8 @@ def test_each_refunded_order_is_paid_once_by_its_cause(spark, warehouse):
     listed = [(line["product_id"], line["refund_amount"]) for line in json.loads(returned[5])]
     assert listed == [("mug", 30), ("lamp", 25.5)]
     assert returned[6:] == (None, "completed")
+
+
+def test_a_notice_pass_has_no_default_time_under_which_a_restart_would_repeat_it(spark, warehouse):
+    with pytest.raises(TypeError, match="as_of"):
+        status.run_notice_pass(warehouse, table(spark, "inbound_records"))

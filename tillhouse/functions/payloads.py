@@ -49,20 +49,26 @@ def _protected_sql(text: str) -> str:
 
 
 def _restored_sql(value: str, text: str) -> str:
-    """SQL for a ``value`` from the protected ``text``, with its numbers as they were written."""
-    unquoted = f"""regexp_replace({value}, concat('"?', {_mark_sql(text)}, '([^"]*)"?'), '$1')"""
-    return f"if(contains({value}, '{_MARK_START}'), {unquoted}, {value})"
+    """SQL for a ``value`` from the protected ``text``, with its numbers as they were written.
+
+    Inside ``transform``, the rare branch is kept out of the generated code, which would grow too large to be compiled.
+    """
+    unquoted = f"""regexp_replace(marked, concat('"?', {_mark_sql(text)}, '([^"]*)"?'), '$1')"""
+    return f"if(contains({value}, '{_MARK_START}'), transform(array({value}), marked -> {unquoted})[0], {value})"
 
 
-def _only_value_sql(text: str, kind: str, around_seal: tuple[str, str], seal_path: str, result: str) -> str:
+def _only_value_sql(
+    text: str, kind: str, around_seal: tuple[str, str], seal_path: str, result: str, exact: bool = True
+) -> str:
     """SQL for ``result``, an expression of ``parts[0]``, if ``text`` is exactly one value of the type ``kind``.
 
     ``from_json`` stops after the first value and would accept ``{} junk``. Parsing ``[text, seal]`` makes it read on to
     the seal, which it only finds in second place if ``text`` is one complete value. A text could close the list early
-    after a seal of its own, so one that has a closing bracket is sealed with its digest.
+    after a seal of its own, so one that has a closing bracket is sealed with its digest. Numbers are protected if
+    ``exact``.
     """
     seal, (before, after) = f"if(contains({text}, ']'), md5({text}), '')", around_seal
-    sealed = f"concat('[', {_protected_sql(text)}, ',{before}', {seal}, '{after}]')"
+    sealed = f"concat('[', {_protected_sql(text) if exact else text}, ',{before}', {seal}, '{after}]')"
     is_whole = f"size(parts) = 2 AND {seal_path} = {seal}"
     parsed = f"from_json({sealed}, 'array<{kind}>', {_STANDARD_JSON})"
     return f"get(transform(array({parsed}), parts -> if({is_whole}, {result}, NULL)), 0)"
@@ -70,11 +76,11 @@ def _only_value_sql(text: str, kind: str, around_seal: tuple[str, str], seal_pat
 
 def json_object_sql(text: str, keys: Iterable[str] = ()) -> str:
     """SQL for a struct of the texts under ``keys``, which is null unless the column ``text`` is one JSON object."""
-    keys = (*keys, _END_KEY)
-    kind = f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"
+    keys = list(keys)
+    kind = f"struct<{', '.join(f'`{key}`: string' for key in (*keys, _END_KEY))}>"
     values = ", ".join(f"{_restored_sql(f'parts[0].`{key}`', text)} AS `{key}`" for key in keys)
     result = f"if(parts[0] IS NULL, NULL, struct({values}))"
-    return _only_value_sql(text, kind, (f'{{"{_END_KEY}":"', '"}'), f"get(parts, 1).{_END_KEY}", result)
+    return _only_value_sql(text, kind, (f'{{"{_END_KEY}":"', '"}'), f"get(parts, 1).{_END_KEY}", result, bool(keys))
 
 
 def is_json_object(column: str) -> Column:
@@ -84,7 +90,7 @@ def is_json_object(column: str) -> Column:
 
 def is_json_value(column: str) -> Column:
     """Whether ``column`` holds exactly one complete JSON value of any kind; never null."""
-    return F.expr(_only_value_sql(column, "string", ('"', '"'), "get(parts, 1)", "true")).isNotNull()
+    return F.expr(_only_value_sql(column, "string", ('"', '"'), "get(parts, 1)", "true", exact=False)).isNotNull()
 
 
 def nested_json(column: str, key: str, text: Column) -> Column:

@@ -32,7 +32,7 @@ def import_history(warehouse: Warehouse, data_dir: str) -> None:
         if spec is ORDER_ITEMS:
             days = given["shop_orders"].select("order_id", day_of("order_date").alias(ROW_DATE))
             rows = lookup(rows, days, "order_id")
-        warehouse.raw(spec.name).append(rows, IMPORT_LOAD, expected_rows=given[spec.name].count())
+        warehouse.raw(spec.name).append(rows, IMPORT_LOAD, expected_rows=given[spec.name].count(), in_day_folders=True)
 
     in_parallel(warehouse.spark, *[partial(copy, spec) for spec in RAW_TABLES])
 

@@ -52,7 +52,7 @@ def load_session_starts(
         known = table.read((day, day)).select("event_id")
         todays = successful_logins(read_logins((day, day)), day)
         mode, starts = "incremental", todays.join(known, "event_id", "left_anti")
-    table.append(starts.withColumns({"load_day": F.lit(day), "load_mode": F.lit(mode)}))
+    table.append(starts.withColumns({"load_day": F.lit(day), "load_mode": F.lit(mode)}), in_day_folders=True)
     log.info("session starts: %s load for %s", mode, day)
     return table
 

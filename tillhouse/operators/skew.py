@@ -34,6 +34,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are made from. Unlike the estimate of their own size, no join inflates it."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+
+
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's size limit for broadcast joins."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
+from tillhouse.operators.skew import input_bytes
 from tillhouse.sources import folders
 from tillhouse.sources.catalog import declare_table, quoted
 from tillhouse.sources.files import ROW_DATE, Days, read_loads, read_parquet, read_with_history
@@ -17,6 +18,7 @@ from tillhouse.sources.schemas import TableSpec
 SOURCE_RECORD = "source_record_id"
 """The inbound record that a row was loaded from. It is stored with the row, so that the two cannot disagree."""
 
+_SMALL_LOAD_BYTES = 4 << 20
 _HISTORY = "history"
 _LOAD_ID = re.compile(rf"(?!{_HISTORY}\Z)[A-Za-z0-9_-]+")
 
@@ -92,11 +94,20 @@ class AppendTable:
         folder = self._loads().get(load_id)
         return self._read_folders(folder) if folder else None
 
-    def append(self, rows: DataFrame, load_id: str | None = None, expected_rows: int | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        expected_rows: int | None = None,
+        in_day_folders: bool = False,
+    ) -> DataFrame:
         """Store ``rows`` as one load and return them as stored. Columns that they lack are null.
 
         A load that is given a ``load_id`` happens once: repeating it returns the rows stored the first time. One
         whose files do not hold ``expected_rows`` fails, and never becomes visible.
+
+        A small load with late rows would scatter into many tiny files. Unless it is asked for ``in_day_folders``, it
+        keeps its days as a sorted column instead, by whose statistics a scan skips them.
         """
         load_id = load_id or f"load-{folders.unique_name()}"
         if not _LOAD_ID.fullmatch(load_id):
@@ -112,7 +123,10 @@ class AppendTable:
         if self.spec.by_day:
             time = self.spec.time or (ROW_DATE if ROW_DATE in given else F.lit(None))
             dated = rows.select(*columns, day_of(time).alias(ROW_DATE))
-            dated.hint("rebalance", ROW_DATE).write.partitionBy(ROW_DATE).parquet(folder)
+            if in_day_folders or input_bytes(rows) > _SMALL_LOAD_BYTES:
+                dated.hint("rebalance", ROW_DATE).write.partitionBy(ROW_DATE).parquet(folder)
+            else:
+                dated.sortWithinPartitions(ROW_DATE).write.parquet(folder)
         else:
             rows.select(columns).write.parquet(folder)
         if expected_rows is not None and (found := self._read_folders(folder).count()) != expected_rows:

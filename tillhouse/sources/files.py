@@ -7,10 +7,11 @@ too, can be stored by day, in folders named ``row_date=YYYY-MM-DD``.
 
 from collections.abc import Collection
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import day_of
@@ -63,7 +64,7 @@ def read_loads(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
 
 
 def _paths_of_days(spark: SparkSession, load: str, days: Days, with_undated: bool) -> list[str]:
-    """A load's folders for ``days``, and any files that it does not store by day."""
+    """A load's folders for ``days``, and any files that lie in no day's folder."""
     first, last = map(date.isoformat, days)
     patterns = [f"{ROW_DATE}={commonprefix([first, last])}*", "*.parquet", *[f"{ROW_DATE}={_NO_DAY}"] * with_undated]
     found = {path: path.rpartition("=")[2] for path in folders.matching(spark, f"{load}/{{{','.join(patterns)}}}")}
@@ -77,16 +78,18 @@ def read_with_history(
 
     Rows without a time of their own can only be told apart by their folders, so those of unknown day are all included.
     """
+    parts = [spark.read.schema(spec.schema).parquet(history)] if history else []
     if days:
-        loads = [path for load in loads for path in _paths_of_days(spark, load, days, with_undated=not spec.time)]
-    if not history:
-        rows = read_loads(spark, spec.schema, *loads)
-    else:
-        rows = spark.read.schema(spec.schema).parquet(history)
-        if days and ROW_DATE in rows.columns:
-            rows = rows.where(day_of(ROW_DATE).between(*days) | (day_of(ROW_DATE).isNull() & (not spec.time)))
-        rows = rows if rows.columns == list(spec.columns) else rows.select(*spec.columns)
-        rows = rows.union(read_loads(spark, spec.schema, *loads)) if loads else rows
+        paths = [path for load in loads for path in _paths_of_days(spark, load, days, with_undated=not spec.time)]
+        is_wanted, is_unknown = day_of(ROW_DATE).between(*days), F.isnull(ROW_DATE)
+        in_history = is_wanted if spec.time else is_wanted | is_unknown
+        parts = [part.where(in_history) if ROW_DATE in part.columns else part for part in parts]
+        if paths or not history:
+            parts.append(read_loads(spark, f"{spec.schema}, {ROW_DATE} date", *paths).where(is_wanted | is_unknown))
+    elif loads or not history:
+        parts.append(read_loads(spark, spec.schema, *loads))
+    declared = list(spec.columns)
+    rows = reduce(DataFrame.union, [part if part.columns == declared else part.select(declared) for part in parts])
     return rows.where(day_of(spec.time).between(*days)) if days and spec.time else rows
 
 
