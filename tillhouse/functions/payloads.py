@@ -30,7 +30,9 @@ _MARK_START = "~#"
 _PLAIN_OBJECT = r"\A[^}'\x00-\x1f]*\}\z"
 
 # A number that a double may print otherwise: -0, very large or small, very long, with a last zero or with an exponent.
-_FRAGILE_NUMBER = r"[:,\[]\s*+(?=[-\d])(?:-0\b|-?(?:\d{8,}+\.|0\.000|[\d.]{17}|\d++\.\d+0\b|[\d.]++[eE]))"
+_FRAGILE_NUMBER = (
+    r"[:,\[]\s*+(?=[-\d][-+.\deE]*+\s*+[,\]}])(?:-0\b|-?(?:\d{8,}+\.|0\.000|[\d.]{17}|\d++\.\d+0\b|[\d.]++[eE]))"
+)
 
 # All up to the next value that is a number but no plain integer, with strings passed over whole; then that number.
 _NEXT_FRACTION = (
