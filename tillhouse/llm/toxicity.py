@@ -31,6 +31,9 @@ from tillhouse.sources.scratch import pin
 _STEM_CHARACTERS = 5
 _MIN_LIFT = 3
 """A cue must be this many times as common among toxic documents as among the others."""
+_MIN_BLAMED = 3
+_MAX_SPARED_PER_BLAMED = 6
+_SECOND_PENALTY = 0.4
 _BIAS = -6.0
 _STEPS = 400
 
@@ -71,7 +74,8 @@ class _Sentences:
         sentences = np.searchsorted(self._words.bounds, uses, "right") - 1
         sentences, words = np.divmod(distinct(sentences * size + self._words.ids[uses]), size)
         pairs, kinds = np.nonzero(is_known[words])
-        return sentences[pairs], places[words[pairs], kinds]
+        # In the order of the terms, sums do not depend on what else is in the batch.
+        return np.divmod(np.sort(sentences[pairs] * (len(terms) + 1) + places[words[pairs], kinds]), len(terms) + 1)
 
 
 @dataclass(frozen=True)
@@ -111,9 +115,9 @@ def train_toxicity(
     """Learn from the whole texts of at most ``sample_documents`` labelled documents.
 
     A first fit finds the sentences to blame. A second learns from those alone, with half of the cues hidden at each
-    step, so that a rare cue gains weight even if a common one always stands beside it. ``penalty`` shrinks the weights,
-    the more the less evidence there is for a cue. Null labels are ignored, and a repeated id counts once. Without a
-    toxic example the model has no cue and finds nothing toxic.
+    step, so that a rare cue gains weight even if a common one always stands beside it. ``penalty`` shrinks the first
+    fit's weights, the more the less evidence there is for a cue. Null labels are ignored, and a repeated id counts
+    once. Without a toxic example the model has no cue and finds nothing toxic.
     """
     sample = pin(labelled_sample(documents, labels, label_column, sample_documents, id_column, text_column))
     cues, evidence = _likeliest_cues(sample, max_cues)
@@ -124,9 +128,8 @@ def train_toxicity(
     begins_sentence = run_starts(owners) | run_starts(numbers)
     bags = _Bags(rows["label"].to_numpy().astype(bool), owners[begins_sentence], np.cumsum(begins_sentence) - 1, places)
 
-    penalties = penalty / np.maximum(evidence, 0.1) ** 2
-    weights, leak = bags.fit(penalties, dropout=0)
-    weights, _ = bags.without_bystanders(weights).fit(penalties, dropout=0.5)
+    weights, leak = bags.fit(penalty / np.maximum(evidence, 0.1) ** 2, dropout=0)
+    weights, _ = bags.without_bystanders(weights).fit(np.full(len(cues), _SECOND_PENALTY), dropout=0.5)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -199,7 +202,8 @@ class _Bags:
 
         A document is clean with probability exp(-hazard), where the hazard adds up the leak's and its sentences'.
         """
-        weights, leak_logit = np.full(len(penalties), -_BIAS / 2), np.array([_BIAS])
+        weights, leak_logit = np.zeros(len(penalties)), np.array([_BIAS])
+        weights[self.cues] = -_BIAS / 2
         optimizer, random = Adam([weights, leak_logit]), np.random.default_rng(0)
         for step in range(_STEPS):
             is_seen = random.random(len(self.cues)) >= dropout
@@ -214,7 +218,15 @@ class _Bags:
         return weights, float(sigmoid(leak_logit)[0])
 
     def without_bystanders(self, weights: np.ndarray) -> _Bags:
-        """The sample without those sentences of toxic documents that ``weights`` do not blame."""
-        is_blamed = _blamed(sigmoid(self.logits(weights[self.cues])), self.owners, 0.5)
-        stays = (is_blamed | ~self.is_toxic[self.owners])[self.sentences]
+        """The sample without the sentences of toxic documents that ``weights`` do not blame, and without chance cues.
+
+        Those are spread over a toxic document, while a true cue gathers in its blamed sentences.
+        Left in, their small weights would add up over a long clean text.
+        """
+        in_toxic = self.is_toxic[self.owners][self.sentences]
+        in_blamed = _blamed(sigmoid(self.logits(weights[self.cues])), self.owners, 0.5)[self.sentences]
+        count = partial(np.bincount, minlength=len(weights))
+        blamed, spared = count(self.cues[in_toxic & in_blamed]), count(self.cues[in_toxic & ~in_blamed])
+        is_true_cue = (blamed >= _MIN_BLAMED) & (blamed * _MAX_SPARED_PER_BLAMED > spared)
+        stays = (in_blamed | ~in_toxic) & is_true_cue[self.cues]
         return replace(self, sentences=self.sentences[stays], cues=self.cues[stays])
