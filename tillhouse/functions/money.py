@@ -28,7 +28,8 @@ def parse_decimal(text: Column, kind: str = MONEY) -> Column:
     digits, exponent = (F.regexp_extract(text, NUMBER, group) for group in (1, 2))
     is_in_reach = F.abs(exponent.try_cast("double")) <= F.length(text) + _MAX_DECIMAL_DIGITS
     is_zero = exponent.startswith("-") | digits.rlike(r"\A[0.]+\z")
-    return F.when(~(text.contains("e") | text.contains("E")) | is_in_reach, text).when(is_zero, "0").try_cast(kind)
+    with_exponent = F.when(is_in_reach, text).when(is_zero, "0")
+    return F.when(text.contains("e") | text.contains("E"), with_exponent).otherwise(text).try_cast(kind)
 
 
 def to_cents(amount: Column) -> Column:

@@ -103,7 +103,7 @@ def nested_json(column: str, key: str, text: Column) -> Column:
     """
     may_be_string = text.isNotNull() & F.col(column).rlike(rf'"{key}"\s*:\s*"|\\u00[2-7]')
     value = F.from_json(column, f"`{key}` variant")[key]
-    return F.when(may_be_string & (F.schema_of_variant(value) == "STRING"), F.to_json(value)).otherwise(text)
+    return F.coalesce(F.when(may_be_string, F.when(F.schema_of_variant(value) == "STRING", F.to_json(value))), text)
 
 
 def from_text(text: Column, kind: str) -> Column:
