@@ -14,7 +14,7 @@ from tillhouse.operators import calendar, temporal
 from tillhouse.operators.absorption import ConvergenceError, absorption_probabilities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.substrings import count_containing
+from tillhouse.operators.substrings import count_containing, index_texts
 
 
 def test_day_ranges_are_empty_when_they_run_backwards(spark):
@@ -65,6 +65,19 @@ def test_substring_counts(spark):
     assert dict(found.collect()) == {needle: count for needle, count in expected.items() if count}
 
 
+def test_only_the_grams_asked_for_are_indexed(spark):
+    texts = frame(spark, "text string", [("red mug",), ("red mug",), ("blue rug",)])
+    index = index_texts(texts, frame(spark, "gram string", [("ug",), ("ug",), ("blue",), ("x",)]))
+    expected = [("blue", "blue rug", 1), ("ug", "blue rug", 1), ("ug", "red mug", 2)]
+    assert values(index, "gram", "text", "copies") == expected
+
+
+def test_a_gram_of_every_text_is_counted_whole_over_its_blocks(spark, as_if_large):
+    texts = frame(spark, "text string", [(f"mug {number}",) for number in range(200)])
+    needles = frame(spark, "needle string", [("",), ("mug",), ("g 1",), ("rug",)])
+    assert dict(count_containing(needles, texts, block_texts=7).collect()) == {"": 200, "mug": 200, "g 1": 111}
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(4)
     links = list(pairwise(rng.sample(range(200), 200))) + [(300, spoke) for spoke in range(250, 400)]

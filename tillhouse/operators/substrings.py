@@ -17,35 +17,47 @@ def _grams(text: str, width: Column) -> Column:
     return F.explode(F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, width))))
 
 
-def count_containing(needles: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each distinct ``needle`` that occurs in some ``text``, the number of rows of ``texts`` that contain it.
+def _needle_grams(needles: DataFrame) -> DataFrame:
+    """Each distinct ``needle`` with every ``gram`` of the largest width that fits into it."""
+    widest = F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= F.length("needle")))
+    sized = needles.where(F.col("needle").isNotNull()).distinct().withColumn("width", widest)
+    return sized.select("needle", _grams("needle", F.col("width")).alias("gram"))
 
-    Texts are indexed by their substrings of a few widths. A text that contains a needle contains all its substrings,
-    so the needle is only compared with the texts under the rarest of its widest ones.
-    """
-    postings = pin(
+
+def index_texts(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each distinct ``text``, with its number of ``copies``, under every one of ``grams`` that it holds."""
+    postings = (
         texts.where(F.col("text").isNotNull())
         .groupBy("text")
         .agg(F.count("*").alias("copies"))
         .withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS))))
         .select("text", "copies", _grams("text", F.col("width")).alias("gram"))
     )
+    return lookup(postings, grams.select("gram").distinct(), "gram", "left_semi")
+
+
+def count_containing(needles: DataFrame, texts: DataFrame, block_texts: int = 10_000) -> DataFrame:
+    """For each distinct ``needle`` that occurs in some ``text``, the number of rows of ``texts`` that contain it.
+
+    Texts are indexed by those substrings of a few widths that some needle has. A text that contains a needle contains
+    all its substrings, so the needle is only compared with the texts under the rarest of its widest ones. Where even
+    that one is common, its texts are spread over tasks in blocks of about ``block_texts``.
+    """
+    needle_grams = _needle_grams(needles)
+    postings = pin(index_texts(texts, needle_grams))
     frequencies = postings.groupBy("gram").agg(F.count("*").alias("texts"))
-    widest = F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= F.length("needle")))
-    needle_grams = (
-        needles.where(F.col("needle").isNotNull())
-        .distinct()
-        .withColumn("width", widest)
-        .select("needle", _grams("needle", F.col("width")).alias("gram"))
-    )
+    blocks = F.ceil(F.col("texts") / block_texts)
     # Null sorts first, so a needle with a substring that no text has picks that one and is compared with nothing.
     anchors = (
         lookup(needle_grams, frequencies, "gram")
         .groupBy("needle")
-        .agg(F.min(F.struct("texts", "gram"))["gram"].alias("gram"))
+        .agg(F.min(F.struct("texts", "gram")).alias("rarest"))
+        .select("needle", "rarest.*")
+        .select("needle", "gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     )
+    spread = lookup(postings, frequencies, "gram", "inner").withColumn("block", F.pmod(F.xxhash64("text"), blocks))
     return (
-        anchors.join(postings, "gram")
+        anchors.join(spread, ["gram", "block"])
         .where(F.contains("text", "needle"))
         .groupBy("needle")
         .agg(F.sum("copies").alias("matches"))
