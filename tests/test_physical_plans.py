@@ -66,6 +66,11 @@ def test_a_cart_replay_parses_once_and_shuffles_once(raw):
     assert plan.count("json_tuple(") == count_nodes(plan, "Exchange") == 1
 
 
+def test_sessions_are_summarized_without_sorting_the_clicks(raw):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(clickstream.summarize_sessions(raw["session_events"])), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
 def test_flattening_payloads_needs_no_shuffle(raw):
     assert count_nodes(plan_of(clickstream.flatten_payloads(raw["session_events"])), "Exchange") == 0
 

@@ -63,29 +63,40 @@ def collapse_retries(events: DataFrame) -> DataFrame:
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per session. Reviews count as events, but not towards its start, end and duration."""
+    """One row per session. Reviews count as events, but not towards its start, end and duration.
+
+    Spark sorts its input to take the minimum of a text, so the clicks are first reduced to a row per session and user.
+    """
     visit_time = F.when(~F.col("event_type").eqNullSafe("review_submit"), F.col("event_time"))
-    event_count = F.count("*")
-    length_band = (
-        F.when(event_count <= SHORT_SESSION_EVENTS, "short")
-        .when(event_count <= MEDIUM_SESSION_EVENTS, "medium")
-        .otherwise("long")
-    )
-    return (
+    by_user = (
         events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
+        .groupBy("session_id", "user_id")
         .agg(
-            F.min("user_id").alias("user_id"),
             F.min(visit_time).alias("started_at"),
             F.max(visit_time).alias("ended_at"),
-            seconds_between(F.min(visit_time), F.max(visit_time)).cast("double").alias("duration_seconds"),
-            event_count.alias("event_count"),
+            F.count("*").alias("event_count"),
             F.count_if(is_type("product_view")).alias("product_views"),
             F.count_if(is_type("add_to_cart")).alias("cart_adds"),
             any_row(is_type("purchase")).alias("purchased"),
-            length_band.alias("length_band"),
         )
     )
+    started_at, ended_at, event_count = F.min("started_at"), F.max("ended_at"), F.sum("event_count")
+    length_band = (
+        F.when(event_count <= SHORT_SESSION_EVENTS, "short")
+        .when(event_count <= MEDIUM_SESSION_EVENTS, "medium")
+        .otherwise("long")
+    )
+    return by_user.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        started_at.alias("started_at"),
+        ended_at.alias("ended_at"),
+        seconds_between(started_at, ended_at).cast("double").alias("duration_seconds"),
+        event_count.alias("event_count"),
+        F.sum("product_views").alias("product_views"),
+        F.sum("cart_adds").alias("cart_adds"),
+        any_row(F.col("purchased")).alias("purchased"),
+        length_band.alias("length_band"),
+    )
 
 
 def browsing_moves(events: DataFrame) -> DataFrame:
