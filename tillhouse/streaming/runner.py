@@ -41,11 +41,16 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     A folder of enough files is streamed where it lies. Any other table is first copied, unchanged, into smaller files.
     """
     rows, folder = read_table(spark, data_dir, table), find_table(spark, data_dir, table)
-    if folder is None or len(rows.inputFiles()) < max(2, batches):
+    if folder is None or _count_files(rows) < max(2, batches):
         folder = temporary_path(spark)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = read_parquet(spark, TABLES[table].schema, folder)
-    return read_file_stream(spark, folder, table, max(1, len(rows.inputFiles()) // batches))
+    return read_file_stream(spark, folder, table, max(1, _count_files(rows) // batches))
+
+
+def _count_files(rows: DataFrame) -> int:
+    """Counted in the listing that Spark already holds, without fetching the names."""
+    return len(rows._jdf.inputFiles())
 
 
 def _checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
