@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, values
+from tillhouse.llm import byte_bpe
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.chunking import cut_chunks
 from tillhouse.llm.tokens import decode_documents, encode_documents
@@ -44,6 +45,24 @@ def test_pieces_agree_with_the_tokenizer_on_what_is_white_space(library, bpe):
     assert np.frombuffer(bpe.encode(text), bpe.id_type).tolist() == library.encode(text).ids
 
 
+def test_texts_of_one_batch_do_not_affect_each_other_and_the_cache_stays_bounded(library, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_PIECES", 50)
+    bpe, draw = ByteBpe(tokenizer_file.read_text(encoding="utf-8")), random.Random(5)
+    fragments = [*FRAGMENTS, ",", "!", "\u2003", "\u3000", "\x85", " " + "b" * 70]
+    for _ in range(30):
+        texts = ["".join(draw.choices(fragments, k=draw.randint(0, 12))) for _ in range(100)]
+        found = [np.frombuffer(ids, bpe.id_type).tolist() for ids in bpe.encode_all(pa.array(texts)).to_pylist()]
+        assert found == [library.encode(text).ids for text in texts]
+    assert len(bpe._pieces) < 500 and max(map(len, bpe._pieces)) <= 64
+
+
+def test_a_special_token_with_punctuation_stays_whole(tokenizer_file):
+    library = Tokenizer.from_file(str(tokenizer_file))
+    library.add_special_tokens(["<end.of,turn>"])
+    bpe, text = ByteBpe(library.to_str()), "Well, yes.<end.of,turn> No!"
+    assert np.frombuffer(bpe.encode(text), bpe.id_type).tolist() == library.encode(text).ids
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(random.Random(2), 2_000, "bé kü 漢 mo nu ra")
     texts = [passage, "", f"a different start {passage} and end"]

@@ -14,18 +14,24 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_bytes, from_bytes, list_sums
+from tillhouse.llm.arrays import as_bytes, bounds_of, distinct, from_bytes, list_sums
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]*+")
 _PIECE_BACKWARDS = regex.compile(rf"(?r)[{_SPACE}]*+[^{_SPACE}]*+")
+_SPACES = [space.encode() for space in re.findall(f"[{_SPACE}]", "".join(map(chr, range(1 << 16))))]
+_IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_STOPS = b".,;:!?"
 
 _MAX_REMEMBERED_PIECES = 500_000
 _MAX_REMEMBERED_LENGTH = 64
+_PLAIN_WORD = r"^ \pL+$"
 
 
 def check_byte_level(definition: str) -> None:
@@ -49,21 +55,71 @@ def _byte_alphabet() -> dict[int, int]:
     return {256 + number: byte for number, byte in enumerate(unprintable)}
 
 
+def _follows_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character that ends before each of ``places`` in UTF-8 ``data`` is white space."""
+    found = _IS_ASCII_SPACE[data[places - 1]]
+    wide = np.flatnonzero(data[places - 1] >= 0x80)
+    tails = data[places[wide] - 1].astype(np.int32)
+    for width in (2, 3):
+        tails |= data.take(places[wide] - width, mode="clip").astype(np.int32) << 8 * (width - 1)
+        found[wide] |= np.isin(tails, [int.from_bytes(space) for space in _SPACES if len(space) == width])
+    return found
+
+
+def _cut_words(texts: pa.Array, is_stop: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Stretches of ``texts`` that can be encoded apart, and their bounds by text.
+
+    They end where ASCII white space begins a piece. They also end between a letter and a punctuation mark, where the
+    split pattern starts afresh too, so that a word is the same wherever it stands in a sentence.
+    """
+    data, bounds = from_bytes(texts)
+    spaces, stops = (np.flatnonzero(is_kind.take(data[1:])) + 1 for is_kind in (_IS_ASCII_SPACE, is_stop))
+    cuts = spaces[~_follows_space(data, spaces)], stops[_IS_ASCII_LETTER[data[stops - 1]]]
+    edges = distinct(np.concatenate([*cuts, bounds]))
+    return as_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)
+
+
 class _PieceCache(dict):
     """The packed ids of recently seen pieces."""
 
-    def __init__(self, tokenizer: Tokenizer, type_code: str):
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, token_bytes: np.ndarray):
         self._tokenizer = tokenizer
-        self._type_code = type_code
+        self._id_type = id_type
+        self._token_bytes = token_bytes
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array(self._type_code, self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
+        packed = self._encode(piece)
         if len(piece) <= _MAX_REMEMBERED_LENGTH:
+            self._make_room()
             self[piece] = packed
         return packed
 
+    def get_all(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct ``pieces``. New plain words go to the tokenizer as one text, which is faster."""
+        self._make_room()
+        found = pa.array(map(self.get, pieces.to_numpy(zero_copy_only=False)), pa.binary())
+        is_new = pc.and_(found.is_null(), pc.less_equal(pc.binary_length(pieces), _MAX_REMEMBERED_LENGTH))
+        is_new_word = pc.and_(is_new, pc.match_substring_regex(pieces, _PLAIN_WORD))
+        found = pc.replace_with_mask(found, is_new_word, self._learn(pieces.filter(is_new_word)))
+        others = pa.array(map(self.__getitem__, pieces.filter(found.is_null()).to_pylist()), pa.binary())
+        return pc.replace_with_mask(found, found.is_null(), others)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Each word begins with a blank, so no token spans two, and the tokens' lengths tell where a word's ids end."""
+        data, bounds = from_bytes(words)
+        ids = np.frombuffer(self._encode(data.tobytes().decode()), self._id_type)
+        id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+        packed = as_bytes(ids, id_bounds * self._id_type.itemsize, pa.binary())
+        self.update(zip(words.to_numpy(zero_copy_only=False), packed.to_numpy(zero_copy_only=False)))
+        return packed
+
+    def _encode(self, text: str) -> bytes:
+        return array(self._id_type.char, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _make_room(self) -> None:
+        if len(self) >= _MAX_REMEMBERED_PIECES:
+            self.clear()
+
 
 class ByteBpe:
     """The tokenizer of a ``definition`` in JSON. Ids are packed as ``id_type``, the smallest type that holds them."""
@@ -80,11 +136,20 @@ class ByteBpe:
         data, bounds = from_bytes(self._tokens)
         self._characters_begun = list_sums(data & 0xC0 != 0x80, bounds)
         self.id_type = np.dtype("H" if max(tokens) < 1 << 16 else "I")
-        self._pieces = _PieceCache(tokenizer, self.id_type.char)
+        self._pieces = _PieceCache(tokenizer, self.id_type, np.diff(bounds))
+        specials = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values()).encode()
+        self._is_stop = np.isin(np.arange(256), [stop for stop in _STOPS if stop not in specials])
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text`` on its own."""
-        return b"".join(map(self._pieces.__getitem__, PIECE.findall(text)))
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of ``texts`` on its own. Each distinct word is looked up once."""
+        words, bounds = _cut_words(texts, self._is_stop)
+        words = words.dictionary_encode()
+        data, word_bounds = from_bytes(self._pieces.get_all(words.dictionary).take(words.indices))
+        return as_bytes(data, word_bounds[bounds], pa.binary())
 
     def mend(self, text: str, packed: bytes, joins: Iterable[int]) -> bytes:
         """The ids of ``text`` from those of its chunks, which were encoded apart and meet at the characters ``joins``.

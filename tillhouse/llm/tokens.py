@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_bytes, as_lists, bounds_of, from_bytes, from_lists
+from tillhouse.llm.arrays import as_bytes, as_lists, bounds_of, from_bytes, from_lists, list_sums
 from tillhouse.llm.byte_bpe import ByteBpe, check_byte_level
 from tillhouse.llm.chunking import cut_chunks
 from tillhouse.llm.tasks import Columns, map_portions, text_of, with_results
@@ -107,11 +107,11 @@ def _encode_shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes:
     return np.array(table["digest"].to_pylist(), _DIGEST), table["ids"].combine_chunks()
 
 
-def _known_ids(shared: SharedChunks, chunks: pa.Array) -> list[bytes | None]:
-    """The ids of each chunk that is a shared one."""
+def _known_ids(shared: SharedChunks, chunks: pa.Array) -> pa.Array:
+    """The ids of each chunk that is a shared one, and null for the others."""
     (digests, ids), wanted = shared, np.array(_digests(chunks), _DIGEST)
     first, stop = (digests.searchsorted(wanted, side) for side in ("left", "right"))
-    return ids.take(pa.array(first, mask=first == stop)).to_pylist()
+    return ids.take(pa.array(first, mask=first == stop)).cast(pa.binary())
 
 
 class _Coder:
@@ -125,19 +125,18 @@ class _Coder:
         return ByteBpe(self._definition.value)
 
     def encode_chunks(self, chunks: pa.Array) -> Columns:
-        return {"ids": list(map(self._bpe.encode, chunks.to_pylist()))}
+        return {"ids": self._bpe.encode_all(chunks)}
 
     def encode_texts(
         self, shared: Broadcast, chunk_bytes: int, packed: bool, round_trip: bool, texts: pa.Array
     ) -> Columns:
         chunks, chunk_bounds = cut_chunks(texts, chunk_bytes)
-        known, chunks = _known_ids(shared.value, chunks), chunks.to_pylist()
-        encoded, reused = [], []
+        known = _known_ids(shared.value, chunks)
+        apart = pc.replace_with_mask(known, known.is_null(), self._bpe.encode_all(chunks.filter(known.is_null())))
+        chunks, apart, encoded = chunks.to_pylist(), apart.to_pylist(), []
         for start, stop in pairwise(chunk_bounds.tolist()):
             own = chunks[start:stop]
-            apart = b"".join([ids or self._bpe.encode(chunk) for ids, chunk in zip(known[start:stop], own)])
-            encoded.append(self._bpe.mend("".join(own), apart, accumulate(map(len, own[:-1]))))
-            reused.append(len(own) - known[start:stop].count(None))
+            encoded.append(self._bpe.mend("".join(own), b"".join(apart[start:stop]), accumulate(map(len, own[:-1]))))
 
         ids = np.frombuffer(b"".join(encoded), self._bpe.id_type).astype(PACKED_ID)
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64)) // self._bpe.id_type.itemsize
@@ -145,7 +144,7 @@ class _Coder:
             "token_ids": as_bytes(ids, bounds * PACKED_ID.itemsize, pa.binary()) if packed else as_lists(ids, bounds),
             "n_tokens": np.diff(bounds),
             "n_chunks": np.diff(chunk_bounds),
-            "n_reused": reused,
+            "n_reused": list_sums(known.is_valid().to_numpy(zero_copy_only=False), chunk_bounds),
             "decoded": self._bpe.decode(ids, bounds) if round_trip else None,
         }
 
