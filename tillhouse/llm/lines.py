@@ -3,6 +3,9 @@
 Lines are hashed where they lie, and two Bloom filters (``bloom``) tell which hashes may repeat. Only those suspects are
 shuffled with their full keys, to be counted exactly and to choose the document that keeps each. The texts then lose
 lines by number.
+
+A filter that is too large to be broadcast is probed where its shards lie. The keys then travel, and are counted, as
+their SHA-256 digests. So at any size the texts are shuffled at most once, to meet the numbers of the lines they lose.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def drop_repeated_lines(
     if min_documents < 2 or min_length < 1 or keep not in _KEEPERS:
         raise ValueError("A shared line needs two documents and one character, and is kept in the first or last.")
     rows = documents.where(F.col(id_column).isNotNull()).select(
-        _row_key(id_column, text_column).alias("row"), F.lit(0).alias("line"), text_of(text_column).alias("text")
+        _row_key(id_column, text_column).alias("row"), text_of(text_column).alias("text")
     )
     suspects = pin(_suspected_lines(rows, min_length))
     holders = [F.count_distinct("row.id").alias("holders"), _KEEPERS[keep]("row.id").alias("keeper")]
@@ -74,15 +77,11 @@ def _row_key(id_column: str, text_column: str) -> Column:
 
 def _suspected_lines(rows: DataFrame, min_length: int) -> DataFrame:
     """The ``row``, ``line`` number and ``key`` of every long enough line that may occur twice."""
-    hashes = pin(_hashed_lines(rows, min_length))
-    repeats = RepeatFilter(hashes)
-    if may_broadcast(rows.sparkSession, repeats.size):
-        return repeats.suspects(_hashed_lines(rows, min_length, ", key string")).drop("hash")
-    # The filter is too large to go to the texts, so the hashes go to the filter and the suspects are then fetched.
-    marked = _with_line_numbers(rows, repeats.suspects(hashes), "row", "numbers", "inner")
-    split = marked.select("row", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    picked = split.select("row", "lines", F.explode("numbers").alias("line")).withColumn("text", F.get("lines", "line"))
-    return _hashed_lines(picked.drop("lines"), min_length, ", key string").drop("hash")
+    repeats = RepeatFilter(pin(_hashed_lines(rows, min_length).select("hash")))
+    lines = _hashed_lines(rows, min_length, ", key string")
+    if not may_broadcast(rows.sparkSession, repeats.size):
+        lines = pin(lines.withColumn("key", F.unhex(F.sha2("key", 256))))
+    return repeats.suspects(lines).drop("hash")
 
 
 def _hashed_lines(rows: DataFrame, min_length: int, more_columns: str = "") -> DataFrame:
@@ -91,14 +90,14 @@ def _hashed_lines(rows: DataFrame, min_length: int, more_columns: str = "") -> D
 
 
 def _hash_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The long enough lines of texts that begin at a given ``line`` number."""
+    """The long enough lines of each text, numbered from 0."""
     for batch in batches:
         lines, bounds = split_lines(batch["text"])
         keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines))
         long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
         keys, owners = keys.take(long_enough), owners_of(bounds)[long_enough]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys.cast(pa.binary()).to_pylist()), np.uint64)
-        numbers = batch["line"].to_numpy()[owners] + long_enough - bounds[owners]
+        numbers = long_enough - bounds[owners]
         yield {"row": batch["row"].take(owners), "line": numbers, "hash": hashes.view(np.int64), "key": keys}
 
 
