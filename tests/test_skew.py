@@ -13,6 +13,8 @@ from tillhouse.operators import ordered
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.skew import find_hot_keys
+from tillhouse.sources.schemas import LOGIN_EVENTS, SESSION_EVENTS
+from tillhouse.streaming.logins import quick_purchases
 
 ROWS = 3_000
 KEEP_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}
@@ -81,6 +83,16 @@ def test_no_task_gets_a_whole_hot_group(spark, rows, as_if_large):
         assert largest_task_share(rows.join(rows.groupBy("key").count(), "key", "left")) > 0.3
 
 
+def test_a_burst_of_logins_in_one_session_is_matched_in_several_tasks(spark):
+    login = {"session_id": "kiosk", "user_id": "u", "event_time": "2025-03-01 10:00", "status": "success"}
+    purchase = {"event_id": 1, "session_id": "kiosk", "event_time": "2025-03-01 10:05", "event_type": "purchase"}
+    logins = frame(spark, LOGIN_EVENTS.schema, [login | {"event_id": number} for number in range(ROWS)])
+    with settings(spark, KEEP_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = quick_purchases(logins, frame(spark, SESSION_EVENTS.schema, [purchase]))
+        assert values(pairs, "login_event_id") == list(range(ROWS))
+        assert largest_task_share(pairs) < 0.4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(rows, as_if_large, how):
     sizes = rows.groupBy("key").count().where("count <> 3")

@@ -18,6 +18,7 @@ from tillhouse.streaming.dedupe import first_sightings
 from tillhouse.streaming.runner import for_each_batch, read_folder, replay_job, to_folder
 
 QUICK_PURCHASE = timedelta(minutes=30)
+LOGIN_SALTS = 8
 
 
 def forward_successful_logins(logins: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -71,11 +72,15 @@ def track_new_users(logins: DataFrame, signups: DataFrame, warehouse: Warehouse)
     return for_each_batch(logins, warehouse, "new_users", apply)
 
 
-def quick_purchases(logins: DataFrame, events: DataFrame, within: timedelta = QUICK_PURCHASE) -> DataFrame:
+def quick_purchases(
+    logins: DataFrame, events: DataFrame, within: timedelta = QUICK_PURCHASE, salts: int = LOGIN_SALTS
+) -> DataFrame:
     """Each pair of a successful login and a purchase in its session at most ``within`` later; streams or tables.
 
     The join key includes a bucket of time, one ``within`` wide, so a long busy session is spread over many tasks and
-    a purchase only meets the logins of its own bucket and the one before.
+    a purchase only meets the logins of its own bucket and the one before. A burst within one bucket is split too: each
+    login draws one of ``salts``, and the far fewer purchases are repeated for all of them. A stream's state holds the
+    buckets and salts, so changing either needs a new checkpoint.
     """
     bucket = time_bucket("event_time", within)
     starts = timed_events(successful_logins(logins)).select(
@@ -84,6 +89,7 @@ def quick_purchases(logins: DataFrame, events: DataFrame, within: timedelta = QU
         "user_id",
         F.col("event_time").alias("login_time"),
         bucket.alias("bucket"),
+        F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),
     )
     purchases = with_click_fields(events_of_type(timed_events(events), "purchase"), "order_id").select(
         F.col("event_id").alias("purchase_event_id"),
@@ -92,8 +98,9 @@ def quick_purchases(logins: DataFrame, events: DataFrame, within: timedelta = QU
         F.col("event_time").alias("purchase_time"),
         F.explode(F.array(bucket, bucket - 1)).alias("bucket"),
     )
+    purchases = purchases.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return (
-        starts.join(purchases, ["session_id", "bucket"])
+        starts.join(purchases, ["session_id", "bucket", "salt"])
         .where(F.col("purchase_time").between(F.col("login_time"), shifted_by("login_time", within)))
         .select(
             "login_event_id",
