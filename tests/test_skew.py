@@ -99,6 +99,13 @@ def test_salted_lookup_equals_a_plain_join(rows, as_if_large, how):
     assert values(lookup(rows, sizes, "key", how)) == values(rows.join(sizes, "key", how))
 
 
+def test_salting_accepts_any_column_names_and_types(rows, as_if_large):
+    odd = {"a.b": F.lit(1), "c`d": F.array(F.create_map("kind", "id")), "payload": F.parse_json(F.lit("{}"))}
+    joined = lookup(rows.withColumns(odd), rows.groupBy("key").count(), "key")
+    assert set(joined.columns) == {*rows.columns, *odd, "count"}
+    assert values(joined, "id", "count") == values(rows.join(rows.groupBy("key").count(), "key", "left"), "id", "count")
+
+
 def test_serial_ids_continue_without_gaps(spark, rows, as_if_large):
     stored = frame(spark, "serial bigint", [(4,), (70,)])
     numbered = ordered.assign_serial_ids(rows.repartition(5), stored, "serial", ["id"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import estimated_bytes, find_hot_keys, is_broadcast_by_spark
@@ -31,11 +31,21 @@ def lookup(
     if hot is None:
         return rows.join(table, keys, how)
     salts = F.when(hot.matches(), max(hot.slices.values())).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn(_SALT, F.pmod(_row_hash(rows), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their names. Spark refuses to hash maps and variants, so they count as text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.hash(*[hashable(name, kind) for name, kind in rows.dtypes])
+
+
 def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Those of many wide ``rows`` whose unique integer key is in the one column of ``wanted``.
 
