@@ -32,7 +32,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is 0.8 alike in five-word shingles. Texts without words all stay."""
+    """Keep one row, with the smallest id, of each group 0.8 alike in five-word shingles. Wordless texts all stay."""
     return drop_near_duplicates(docs.select(COLUMNS), MinHash(shingle_words=5, threshold=0.8))
 
 

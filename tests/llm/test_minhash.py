@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, smallest_reachable, with_clashes, words_of
 from tests.support import values
@@ -92,7 +93,15 @@ def test_dropping_with_null_and_repeated_ids_and_extra_columns(spark):
     given = with_clashes(documents(spark, [*rows, (3, None), (4, None)]), "kept", "node", "signature")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert values(kept, "doc_id", "text") == [*rows[:2], (2, "own text"), (3, None), (4, None), (None, "alone")]
+    assert values(kept, "doc_id", "text") == [rows[0], (2, "own text"), (3, None), (4, None), (None, "alone")]
+
+
+def test_one_row_of_each_group_stays_whatever_ties(spark, without_broadcasts):
+    rows = [(1, numbered(0, 100)), (1, numbered(0, 101)), (None, numbered(200, 100)), (None, numbered(200, 101))]
+    rows += [(2, "same text", "fr"), *[(2, "same text", "de")] * 100, (3, ""), (3, "")]
+    given = with_clashes(documents(spark, rows), "whole").withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    kept = drop_near_duplicates(given)
+    assert values(kept, "doc_id", "lang") == [(1, None), (2, "de"), (3, None), (3, None), (None, None)]
 
 
 def test_no_documents(spark):

@@ -48,7 +48,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     assert ids["toxicity"] == ids["line_dedup"] == Counter([*range(10, len(texts)), 40, None])
     assert [row.doc_id for row in kept["line_dedup"] if FOOTER in (row.text or "")] == [14]
     assert all((row.n_chars or 0) == len(row.text or "") for row in kept["line_dedup"])
-    assert ids["line_dedup"] - ids["near_dedup"] == Counter([50, 51])
+    assert ids["line_dedup"] - ids["near_dedup"] == Counter([40, 50, 51])
     assert set(ids["mixing"]) <= set(ids["near_dedup"]) and [ids["mixing"][n] for n in (30, 31, 32)] == [3, 3, 3]
     library = Tokenizer.from_file(str(tokenizer_file))
     expected = Counter((row.doc_id, *library.encode(row.text).ids) for row in kept["mixing"])

@@ -103,11 +103,31 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, method: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, with all their columns."""
-    dropped = pin(_components(documents, method, id_column, text_column).where(~F.col("kept")).select("row"))
+    """Exactly one row of each group of ``group_near_duplicates``, with all its columns: that with the smallest id.
+
+    Where ids repeat or are all null, the text's digest and then the other columns break the tie, and a row that is
+    repeated whole stays once. Texts without a word form no groups, so they all stay.
+    """
+    judged = _components(documents, method, id_column, text_column)
+    ties = judged.where("kept").groupBy("component").agg(F.min("row").alias("winner"), F.count("*").alias("rivals"))
+    ties = pin(ties.where("rivals > 1"))
     key = spare_name(documents, "row")
     keyed = documents.withColumn(key, _row_key(id_column, text_column))
-    return attach(keyed, dropped.toDF(key), key, "left_anti", dropped.count() * _ROW_KEY_BYTES).drop(key)
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        return attach(keyed, keys.toDF(key), key, how, keys.count() * _ROW_KEY_BYTES)
+
+    beaten_or_tied = lookup(judged, ties, "component").where(~F.col("kept") | F.isnotnull("winner"))
+    kept = matched(pin(beaten_or_tied.select("row").distinct()), "left_anti")
+    if not ties.isEmpty():
+        kept = kept.union(_one_per_key(matched(ties.select("winner"), "left_semi"), key))
+    return kept.drop(key)
+
+
+def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """For each key the row that sorts first as JSON, which orders columns of any type."""
+    packed = rows.select(key, F.struct("*").alias("whole"))
+    return packed.groupBy(key).agg(F.min_by("whole", F.to_json("whole")).alias("whole")).select("whole.*")
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
@@ -137,8 +157,9 @@ def _components(documents: DataFrame, method: MinHash, id_column: str, text_colu
         placed.groupBy("component").agg(F.min("row.id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
     )
     component_id = F.coalesce("smallest", "row.id")
+    kept = component_id.eqNullSafe(F.col("row.id"))
     return lookup(placed, smallest, "component").select(
-        "row", "size", component_id.alias("component_id"), component_id.eqNullSafe(F.col("row.id")).alias("kept")
+        "row", "size", "component", component_id.alias("component_id"), kept.alias("kept")
     )
 
 
