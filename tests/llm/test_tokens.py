@@ -12,6 +12,7 @@ from tillhouse.llm import byte_bpe
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.chunking import cut_chunks
 from tillhouse.llm.tokens import decode_documents, encode_documents
+from tillhouse.llm.word_cache import WordCache
 
 FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "'s", "'ll", "'", "the", "ing", "A", "123", "..."]
 FRAGMENTS += ["é", "漢", "😀", "<|endoftext|>", "<|", "aaaaaaa"]
@@ -28,32 +29,51 @@ def bpe(tokenizer_file):
 
 
 def test_joins_anywhere_are_mended_exactly(library, bpe):
+    def encode(piece):
+        return np.array(library.encode(piece).ids, bpe.id_type).tobytes()
+
     draw, broken = random.Random(1), 0
     for _ in range(3_000):
         text = "".join(draw.choices(FRAGMENTS, k=draw.randint(8, 30)))
         cuts = sorted(draw.sample(range(1, len(text)), draw.randint(1, len(text) // 2)))
         chunks = [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
-        apart = b"".join(map(bpe.encode, chunks))
-        mended = bpe.mend(text, apart, accumulate(map(len, chunks[:-1])))
+        apart = b"".join(bpe.encode_all(pa.array(chunks)).to_pylist())
+        mended = bpe.mend(text, apart, accumulate(map(len, chunks[:-1])), encode)
         assert np.frombuffer(mended, bpe.id_type).tolist() == library.encode(text).ids, chunks
         broken += mended != apart
     assert broken > 2_000
 
 
+@pytest.mark.parametrize("most_fragments", [0, 3, 200])
+def test_a_whole_batch_is_mended_exactly(library, bpe, most_fragments):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, most_fragments))) for _ in range(300)]
+    chunks, bounds = cut_chunks(pa.array(texts), 16)
+    mended = bpe.mend_all(pa.array(texts), chunks, bpe.encode_all(chunks), bounds)
+    assert [np.frombuffer(ids, bpe.id_type).tolist() for ids in mended] == [library.encode(text).ids for text in texts]
+
+
+def test_the_word_cache_matches_only_whole_words_and_skips_long_ones():
+    cache = WordCache(1_024)
+    cache.put(pa.array(["a", "é" * 11, "b" * 24, "c", ""]), pa.array([b"\0\1\0", b"x" * 23, b"y", b"z" * 24, b"e"]))
+    asked = pa.array(["a\0", "b" * 24, "é" * 11, "c", "", "a"])
+    assert cache.get(asked).to_pylist() == [None, None, b"x" * 23, None, None, b"\0\1\0"]
+
+
 def test_pieces_agree_with_the_tokenizer_on_what_is_white_space(library, bpe):
     text = "".join(f"a{c}{c} b {c}\n\n.{c}" for c in map(chr, [*range(0x3100), 0xFEFF]))
     assert np.frombuffer(bpe.encode(text), bpe.id_type).tolist() == library.encode(text).ids
 
 
 def test_texts_of_one_batch_do_not_affect_each_other_and_the_cache_stays_bounded(library, tokenizer_file, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_WORDS", 50)
     bpe, draw = ByteBpe(tokenizer_file.read_text(encoding="utf-8")), random.Random(5)
     fragments = [*FRAGMENTS, ",", "!", "\u2003", "\u3000", "\x85", " " + "b" * 70]
     for _ in range(30):
         texts = ["".join(draw.choices(fragments, k=draw.randint(0, 12))) for _ in range(100)]
         found = [np.frombuffer(ids, bpe.id_type).tolist() for ids in bpe.encode_all(pa.array(texts)).to_pylist()]
         assert found == [library.encode(text).ids for text in texts]
-    assert len(bpe._pieces) < 500 and max(map(len, bpe._pieces)) <= 64
+    assert len(bpe._cache) == 50
 
 
 def test_a_special_token_with_punctuation_stays_whole(tokenizer_file):

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_bytes, bounds_of, distinct, from_bytes, list_sums
+from tillhouse.llm.arrays import as_bytes, bounds_of, distinct, from_bytes, list_sums, portions
+from tillhouse.llm.word_cache import WordCache
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -29,9 +31,9 @@ _IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _STOPS = b".,;:!?"
 
-_MAX_REMEMBERED_PIECES = 500_000
-_MAX_REMEMBERED_LENGTH = 64
-_PLAIN_WORD = r"^ \pL+$"
+_REMEMBERED_WORDS = 1 << 19
+_BYTES_AT_ONCE = 1 << 13
+"""How many bytes of new words go to the tokenizer together. It needs over a hundred times that in memory."""
 
 
 def check_byte_level(definition: str) -> None:
@@ -79,53 +81,17 @@ def _cut_words(texts: pa.Array, is_stop: np.ndarray) -> tuple[pa.Array, np.ndarr
     return as_bytes(data, edges, pa.string()), np.searchsorted(edges, bounds)
 
 
-class _PieceCache(dict):
-    """The packed ids of recently seen pieces."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, token_bytes: np.ndarray):
-        self._tokenizer = tokenizer
-        self._id_type = id_type
-        self._token_bytes = token_bytes
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._encode(piece)
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
-            self._make_room()
-            self[piece] = packed
-        return packed
-
-    def get_all(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of distinct ``pieces``. New plain words go to the tokenizer as one text, which is faster."""
-        self._make_room()
-        found = pa.array(map(self.get, pieces.to_numpy(zero_copy_only=False)), pa.binary())
-        is_new = pc.and_(found.is_null(), pc.less_equal(pc.binary_length(pieces), _MAX_REMEMBERED_LENGTH))
-        is_new_word = pc.and_(is_new, pc.match_substring_regex(pieces, _PLAIN_WORD))
-        found = pc.replace_with_mask(found, is_new_word, self._learn(pieces.filter(is_new_word)))
-        others = pa.array(map(self.__getitem__, pieces.filter(found.is_null()).to_pylist()), pa.binary())
-        return pc.replace_with_mask(found, found.is_null(), others)
-
-    def _learn(self, words: pa.Array) -> pa.Array:
-        """Each word begins with a blank, so no token spans two, and the tokens' lengths tell where a word's ids end."""
-        data, bounds = from_bytes(words)
-        ids = np.frombuffer(self._encode(data.tobytes().decode()), self._id_type)
-        id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
-        packed = as_bytes(ids, id_bounds * self._id_type.itemsize, pa.binary())
-        self.update(zip(words.to_numpy(zero_copy_only=False), packed.to_numpy(zero_copy_only=False)))
-        return packed
-
-    def _encode(self, text: str) -> bytes:
-        return array(self._id_type.char, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _make_room(self) -> None:
-        if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
+def _are_whole_pieces(words: pa.Array) -> np.ndarray:
+    """Whether each of the non-empty ``words`` begins with ASCII white space and does not end in any white space."""
+    data, bounds = from_bytes(words)
+    return _IS_ASCII_SPACE[data[bounds[:-1]]] & ~_follows_space(data, bounds[1:])
 
 
 class ByteBpe:
     """The tokenizer of a ``definition`` in JSON. Ids are packed as ``id_type``, the smallest type that holds them."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         alphabet, vocabulary = _byte_alphabet(), tokenizer.get_vocab(with_added_tokens=False)
@@ -136,7 +102,8 @@ class ByteBpe:
         data, bounds = from_bytes(self._tokens)
         self._characters_begun = list_sums(data & 0xC0 != 0x80, bounds)
         self.id_type = np.dtype("H" if max(tokens) < 1 << 16 else "I")
-        self._pieces = _PieceCache(tokenizer, self.id_type, np.diff(bounds))
+        self._token_bytes = np.diff(bounds)
+        self._cache = WordCache(_REMEMBERED_WORDS)
         specials = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values()).encode()
         self._is_stop = np.isin(np.arange(256), [stop for stop in _STOPS if stop not in specials])
 
@@ -148,10 +115,29 @@ class ByteBpe:
         """The packed ids of each of ``texts`` on its own. Each distinct word is looked up once."""
         words, bounds = _cut_words(texts, self._is_stop)
         words = words.dictionary_encode()
-        data, word_bounds = from_bytes(self._pieces.get_all(words.dictionary).take(words.indices))
+        data, word_bounds = from_bytes(self._encode_words(words.dictionary).take(words.indices))
         return as_bytes(data, word_bounds[bounds], pa.binary())
 
-    def mend(self, text: str, packed: bytes, joins: Iterable[int]) -> bytes:
+    def mend_all(self, texts: pa.Array, chunks: pa.Array, apart: pa.Array, bounds: np.ndarray) -> list[bytes]:
+        """``mend`` each of ``texts``, given their ``chunks``, those chunks' ids and their ``bounds`` by text.
+
+        The two pieces at a join nearly always settle it, so they are encoded beforehand for the whole batch.
+        """
+        pieces, _ = _cut_words(texts, np.zeros_like(self._is_stop))
+        after = from_bytes(pieces)[1].searchsorted(from_bytes(chunks)[1][1:-1])
+        near = pieces.take(distinct(np.concatenate([after - 1, after[after < len(pieces)]])))
+        ready = dict(zip(near.to_pylist(), self.encode_all(near).to_pylist()))
+
+        def encode(piece: str) -> bytes:
+            return ready.get(piece) or self._tokenize(piece)
+
+        lengths, apart = pc.utf8_length(chunks).to_pylist(), apart.to_pylist()
+        return [
+            self.mend(text, b"".join(apart[start:stop]), accumulate(lengths[start:stop][:-1]), encode)
+            for text, (start, stop) in zip(texts.to_pylist(), pairwise(bounds.tolist()))
+        ]
+
+    def mend(self, text: str, packed: bytes, joins: Iterable[int], encode: Callable[[str], bytes]) -> bytes:
         """The ids of ``text`` from those of its chunks, which were encoded apart and meet at the characters ``joins``.
 
         From the start of the piece before a join, a window is encoded anew and widened piece by piece until its last
@@ -168,10 +154,10 @@ class ByteBpe:
                 continue
             start = _PIECE_BACKWARDS.match(text, mended, join).start()
             stop = PIECE.match(text, start).end()
-            parts += [packed[offset(mended) : offset(start)], self._pieces[text[start:stop]]]
+            parts += [packed[offset(mended) : offset(start)], encode(text[start:stop])]
             while stop < len(text):
                 start, stop = stop, PIECE.match(text, stop).end()
-                parts.append(self._pieces[text[start:stop]])
+                parts.append(encode(text[start:stop]))
                 if parts[-1] == packed[offset(start) : offset(stop)]:
                     break
             mended = stop
@@ -182,3 +168,28 @@ class ByteBpe:
         unknown = len(self._tokens) - 1
         data, token_bounds = from_bytes(self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
         return [text.decode(errors="replace") for text in as_bytes(data, token_bounds[bounds], pa.binary()).to_pylist()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct ``words``. Only those that the cache lacks reach the tokenizer."""
+        found = self._cache.get(words)
+        new = words.filter(found.is_null())
+        is_piece = pa.array(_are_whole_pieces(new))
+        ids = pc.replace_with_mask(pa.nulls(len(new), pa.binary()), is_piece, self._tokenize_run(new.filter(is_piece)))
+        others = pa.array(map(self._tokenize, new.filter(ids.is_null()).to_pylist()), pa.binary())
+        ids = pc.replace_with_mask(ids, ids.is_null(), others)
+        self._cache.put(new, ids)
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _tokenize_run(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of whole ``pieces``, which go to the tokenizer as running text because that is faster.
+
+        No token spans two of them, so the tokens' lengths tell where a piece's ids end.
+        """
+        data, bounds = from_bytes(pieces)
+        runs = (data[bounds[some.start] : bounds[some.stop]] for some in portions(np.diff(bounds), _BYTES_AT_ONCE))
+        ids = np.frombuffer(b"".join(self._tokenize(run.tobytes().decode()) for run in runs), self.id_type)
+        id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+        return as_bytes(ids, id_bounds * self.id_type.itemsize, pa.binary())
+
+    def _tokenize(self, text: str) -> bytes:
+        return array(self.id_type.char, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

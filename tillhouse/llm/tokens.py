@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -133,10 +132,7 @@ class _Coder:
         chunks, chunk_bounds = cut_chunks(texts, chunk_bytes)
         known = _known_ids(shared.value, chunks)
         apart = pc.replace_with_mask(known, known.is_null(), self._bpe.encode_all(chunks.filter(known.is_null())))
-        chunks, apart, encoded = chunks.to_pylist(), apart.to_pylist(), []
-        for start, stop in pairwise(chunk_bounds.tolist()):
-            own = chunks[start:stop]
-            encoded.append(self._bpe.mend("".join(own), b"".join(apart[start:stop]), accumulate(map(len, own[:-1]))))
+        encoded = self._bpe.mend_all(texts, chunks, apart, chunk_bounds)
 
         ids = np.frombuffer(b"".join(encoded), self._bpe.id_type).astype(PACKED_ID)
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64)) // self._bpe.id_type.itemsize
