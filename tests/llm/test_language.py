@@ -41,6 +41,17 @@ def test_odd_and_very_long_texts(spark, dictionaries):
     assert scores[:3] == (0, 0, 0) and all(0.9 < score <= 1 for score in scores[3:])
 
 
+def test_a_long_text_is_judged_by_all_of_its_words(spark, dictionaries):
+    draw = random.Random(3)
+    lesser, greater = prose(draw, 25_000, SYLLABLES["aa"]), prose(draw, 150_000, SYLLABLES["bb"])
+    assert len(lesser) > 128 << 10 and len(greater) > 1 << 20
+    texts = [f"{lesser} {greater}", f"{greater} {lesser}", greater, greater[:100_000]]
+    found = identify_languages(documents(spark, enumerate(texts)), dictionaries)
+    _, languages, margins = zip(*values(found, "doc_id", "language", "margin"))
+    assert languages == ("bb",) * 4
+    assert margins[2] == pytest.approx(margins[3], rel=0.25)
+
+
 def test_a_narrow_margin_is_rejected(spark, dictionaries):
     twins = {"zz": dictionaries["aa"], "aa": dictionaries["aa"]}
     found = identify_languages(documents(spark, [(1, "bake limo")]), twins)

@@ -1,7 +1,8 @@
 """Language identification by compression.
 
-Each language has a Zstandard raw-content dictionary of its common words. A text is compressed once with each, and
-belongs to the language that makes it smallest, unless the runner-up comes too close. Predicting shuffles nothing.
+Each language has a Zstandard raw-content dictionary of its common words. A text is compressed once with each, piece by
+piece, and belongs to the language that makes it smallest, unless the runner-up comes too close. Predicting shuffles
+nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ _MAX_WORD_CHARACTERS = 64
 _SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 5, "search_log": 3, "hash_log": 17, "chain_log": 16}
 _PADDING = b" " * 32
 """Zstandard looks for no match in the last bytes of its input."""
+_PIECE_BYTES = 32 << 10
+"""A frame cannot refer to its dictionary once it has passed its window, so each piece of a text gets its own frame."""
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LETTER_OR_SPACE = np.where(np.isin(_BYTES, list(string.ascii_letters.encode())) | (_BYTES > 127), _BYTES, ord(" "))
@@ -46,6 +49,11 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(as_bytes(data[is_kept], bounds_of(is_kept)[bounds], pa.string()))
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    """All of ``text`` in consecutive padded pieces, of which there is at least one."""
+    return [b" " + text[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(text) or 1, _PIECE_BYTES)]
+
+
 def train_dictionaries(
     documents: DataFrame,
     sample_documents: int = 2_000,
@@ -130,8 +138,10 @@ class _Compressors:
         best, margins, scores = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         filled = np.flatnonzero(pc.binary_length(texts).to_numpy())
         if len(filled) and self._by_language:
-            padded = [b" " + text + _PADDING for text in _plain(texts.take(filled)).cast(pa.binary()).to_pylist()]
-            sizes = np.array([[len(each.compress(text)) for text in padded] for each in self._by_language.values()])
+            divided = [_pieces(text) for text in _plain(texts.take(filled)).cast(pa.binary()).to_pylist()]
+            pieces, bounds = [piece for text in divided for piece in text], bounds_of([len(text) for text in divided])
+            sizes = np.array([[len(each.compress(piece)) for piece in pieces] for each in self._by_language.values()])
+            sizes = np.add.reduceat(sizes, bounds[:-1], axis=1)
             ranked = np.sort(sizes, axis=0)
             best[filled] = sizes.argmin(axis=0)
             margins[filled] = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1
