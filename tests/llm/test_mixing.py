@@ -76,6 +76,22 @@ def test_reruns_agree_however_the_work_is_divided(spark, mix, rows, without_broa
         assert values(again.documents, "id", "taken") == values(mix.documents, "id", "taken")
 
 
+def test_small_sources_meet_their_targets_in_a_large_corpus(spark):
+    sizes = {"large": [11_000] * 100, "light": [40] * 5, "small": [60, 0, 41], "tiny": [1]}
+    texts = [("w " * size, source) for source in sizes for size in sizes[source]]
+    given = documents(spark, [(n, text, None, source) for n, (text, source) in enumerate(texts)])
+    weights = [("large", 1.0), ("light", 2e-6), ("small", 1.0), ("tiny", 1.0)]
+    mix = mix_sources(given, frame(spark, "source string, weight double", weights))
+    assert mix.block_words > 3
+    taken = dict(values(mix.documents.groupBy("source").sum("taken")))
+    assert (taken["light"], taken["small"], taken["tiny"]) == (2, 303, 3)
+    assert abs(sum(taken.values()) - sum(map(sum, sizes.values()))) <= mix.block_words / 2
+    seats, words = zip(*sorted(mix.pieces.groupBy("seat").sum("words").collect()))
+    assert seats == tuple(range(len(seats)))
+    assert sorted(count for count in words if count != mix.block_words) == [2, 3, 3]
+    assert repeat_documents(given, mix).where("source = 'tiny'").count() == 3
+
+
 def test_whole_documents_with_odd_ids_weights_and_extra_columns(spark):
     rows = [(None, "a b", None, "rare"), (None, "a b", None, "rare"), (1, None, None, "rare")]
     rows += [(2, "w " * 4, None, "unweighted"), (3, "w " * 4, None, "weightless")]

@@ -6,6 +6,9 @@ bids ``target / (2k + 1)`` for its (k + 1)th seat, and the seats go to the highe
 that order, which gives every shard whole-numbered quotas and keeps rounding errors from adding up over shards. A source
 then fills its seats with consecutive blocks from a seeded place on its tape, so that its words are repeated as evenly
 as can be.
+
+A source whose target is too small to be met in whole blocks does not compete for seats. It is reserved as many as its
+target needs, the last one partly filled, and its quotients only place them among the others.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from tillhouse.operators.ordered import running_count, running_sum, scan_groups
 from tillhouse.sources.scratch import pin
 
 # Blocks shrink until the smallest target has this many, unless that would give the mix more seats than the second.
+# A target that is then left with fewer blocks is reserved to the word.
 _BLOCKS_PER_TARGET = 256
 _MAX_SHRUNK_SEATS = 1 << 18
 
@@ -91,9 +95,11 @@ def mix_sources(
     total, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
     total, smallest = round(total or 0), round(smallest or 0)
     block = min(recipe.block_words, max(1, smallest // _BLOCKS_PER_TARGET, math.ceil(total / _MAX_SHRUNK_SEATS)))
+    sources = sources.withColumn("reserved", _reserved_words(block))
+    contested = sources.where(F.isnull("reserved")).agg(F.sum("target")).first()[0]
 
     laid_out = pin(lookup(_lay_out(rows, recipe.seed), sources, "origin", "inner", probe=rows))
-    seats = pin(_apportion(laid_out, round(total / block), block, recipe))
+    seats = pin(_apportion(laid_out, round(round(contested or 0) / block), block, recipe))
     pieces = _fill_seats(laid_out, seats, block, recipe)
     place = ["origin", "slice", "place"]
     summed = laid_out.join(pieces.groupBy(place).agg(F.sum("words").alias("taken")), place, "left").fillna(0, "taken")
@@ -154,6 +160,12 @@ def _targets(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("origin", "source_size", F.least(limit, F.zeroifnull(weight) * level).alias("target"))
 
 
+def _reserved_words(block: int) -> Column:
+    """A source's target in whole words if blocks of this size are too coarse for it, and otherwise null."""
+    words = F.round("target").cast("bigint")
+    return F.when(F.lit(block > 1) & (words < _BLOCKS_PER_TARGET * block), words)
+
+
 def _lay_out(rows: DataFrame, seed: int) -> DataFrame:
     """Give each document its ``start`` on its source's line.
 
@@ -173,37 +185,42 @@ def _lay_out(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _apportion(laid_out: DataFrame, seats: int, block: int, recipe: Recipe) -> DataFrame:
-    """Each ``seat`` with its ``shard``, its source, and the number of seats that the source has ``held`` before it.
+    """Each ``seat`` with its ``shard``, its ``length`` in words, its source, and the seats that it has ``held`` before.
 
-    A source bids once for each block on its tape. Its documents share out the writing of those bids, so that a large
-    source's do not come from one task.
+    A source bids once for each whole block on its tape, and the highest ``seats`` of those bids win. One with reserved
+    words bids once for each block that they begin, and always wins. A source's documents share out the writing of its
+    bids, so that a large source's do not come from one task.
     """
-    start, epochs = F.col("start"), recipe.max_epochs
-    first, stop = _floor_div(start * epochs, block), _floor_div((start + F.col("size")) * epochs, block)
+    reserved, held, is_contested = F.col("reserved"), F.col("held"), F.isnull("reserved")
+    begin, end = F.col("start") * recipe.max_epochs, (F.col("start") + F.col("size")) * recipe.max_epochs
+    rounding = F.when(is_contested, 0).otherwise(block - 1)
+    first, stop = _floor_div(begin + rounding, block), _floor_div(F.least(end, reserved) + rounding, block)
     bids = laid_out.where((F.col("target") > 0) & (first < stop)).select(
-        "origin", "source_size", "target", F.explode(F.sequence(first, stop - 1)).alias("held")
+        "origin", "source_size", "target", "reserved", F.explode(F.sequence(first, stop - 1)).alias("held")
     )
-    bids = bids.select("origin", "source_size", "held", (-F.col("target") / (2 * F.col("held") + 1)).alias("quotient"))
-    ranked = scan_groups(pin(bids), [], ["quotient", "origin"], rank=running_count()).where(F.col("rank") <= seats)
-    seat = F.col("rank") - 1
-    shard = _floor_div(seat, recipe.shard_blocks)
-    return ranked.select("origin", "source_size", "held", seat.alias("seat"), shard.alias("shard"))
+    bids = pin(bids.withColumn("quotient", -F.col("target") / (2 * held + 1)).drop("target"))
+    ranked = scan_groups(bids, [], ["quotient", "origin"], rank=running_count(), rivals=running_count(is_contested))
+    lost = F.greatest(F.col("rivals") - seats, F.lit(0))
+    seat = (F.col("rank") - lost - 1).alias("seat")
+    shard = _floor_div(seat, recipe.shard_blocks).alias("shard")
+    length = F.least(F.lit(block), reserved - held * block).alias("length")
+    return ranked.where(~is_contested | (lost == 0)).select("origin", "source_size", "held", seat, shard, length)
 
 
 def _fill_seats(laid_out: DataFrame, seats: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     """The part of each document that lies in each chosen block."""
-    spare = _floor_div(F.max("source_size") * recipe.max_epochs, block) - F.count("*")
+    spare = _floor_div(F.max("source_size") * recipe.max_epochs - F.sum("length"), block)
     skipped = F.pmod(F.xxhash64(F.lit(recipe.seed), "origin"), spare + 1)
-    runs = pin(seats.groupBy("origin").agg(skipped.alias("skipped"), F.count("*").alias("blocks")))
+    runs = pin(seats.groupBy("origin").agg(skipped.alias("skipped"), F.sum("length").alias("run_words")))
 
     epochs = laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
     # Positions count from the first chosen block.
     begin = F.col("epoch") * F.col("source_size") + F.col("start") - F.col("skipped") * block
-    low, high = F.greatest(begin, F.lit(0)), F.least(begin + F.col("size"), F.col("blocks") * block)
+    low, high = F.greatest(begin, F.lit(0)), F.least(begin + F.col("size"), F.col("run_words"))
     touched = lookup(epochs, runs, "origin", "inner", probe=laid_out).where(low < high)
     touched = touched.withColumn("held", F.explode(F.sequence(_floor_div(low, block), _floor_div(high - 1, block))))
     first, stop = F.greatest(low, F.col("held") * block), F.least(high, (F.col("held") + 1) * block)
     parts = touched.select(
         "origin", "held", "row", "slice", "place", (first - begin).alias("first_word"), (stop - first).alias("words")
     )
-    return parts.join(seats.drop("source_size"), ["origin", "held"])
+    return parts.join(seats.drop("source_size", "length"), ["origin", "held"])
