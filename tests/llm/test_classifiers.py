@@ -74,6 +74,19 @@ def test_toxicity_of_odd_and_very_long_texts(spark, toxicity):
     assert [row[3] for row in found[2:]] == [pytest.approx(toxicity.leak)] * 2 * len(ODD_TEXTS)
 
 
+@pytest.mark.parametrize("are_copies", [True, False])
+def test_a_rare_cue_is_learned_beside_many_likelier_terms(spark, are_copies):
+    draw, (common, rare, _) = random.Random(4), INSULTS
+    ordinary = " ".join(f"w{n}" + "." * (n % 9 == 8) for n in range(4_500))
+    toxic = [f"{ordinary} {prose(draw, 0 if are_copies else 9)} {common}" for _ in range(14)]
+    toxic += [f"{prose(draw, 45)} {insult} {prose(draw, 60)}" for insult in [common] * 30 + [rare] * 10]
+    texts = toxic + [prose(draw, 105) for _ in range(200)]
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = train_toxicity(documents(spark, enumerate(texts)), known, "label")
+    found = score_toxicity(documents(spark, enumerate([f"bake {rare} limo", "bake limo"])), model)
+    assert values(found, "doc_id", "is_toxic") == [(0, True), (1, False)]
+
+
 def test_words_in_the_same_contexts_get_the_same_vector(spark):
     texts = ["the cat sat", "the dog sat", "one red | two"]
     contexts = learn_context_vectors(documents(spark, enumerate(texts)), 4_096)

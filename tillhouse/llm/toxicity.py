@@ -4,7 +4,7 @@ A sentence is toxic with a logistic probability in the cues that it holds, and a
 (noisy-or). A constant *leak* per document stands for labels that no sentence explains. A sentence without a cue counts
 as harmless, so a clean text does not turn toxic by being long.
 
-Spark counts the terms of a bounded sample and reduces it to the occurrences of the likeliest cues. Only those are
+Spark counts the terms of a bounded sample and reduces it to the occurrences of all likely cues. Only those are
 collected to fit the weights. Scoring shuffles nothing.
 """
 
@@ -107,20 +107,21 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     sample_documents: int = 20_000,
-    max_cues: int = 8_192,
     penalty: float = 5.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``sample_documents`` labelled documents.
 
+    Every term that several distinct toxic texts hold, and that is much rarer in the clean ones, is tried as a cue.
+
     A first fit finds the sentences to blame. A second learns from those alone, with half of the cues hidden at each
     step, so that a rare cue gains weight even if a common one always stands beside it. ``penalty`` shrinks the first
     fit's weights, the more the less evidence there is for a cue. Null labels are ignored, and a repeated id counts
     once. Without a toxic example the model has no cue and finds nothing toxic.
     """
     sample = pin(labelled_sample(documents, labels, label_column, sample_documents, id_column, text_column))
-    cues, evidence = _likeliest_cues(sample, max_cues)
+    cues, evidence = _likely_cues(pin(sample.select("label", "text").distinct()))
     schema = "sentences array<int>, cues array<int>"
     rows = with_results(sample, F.col("text"), partial(_list_cues, cues), schema).drop("text").toArrow().sort_by("id")
     (numbers, bounds), (places, _) = (from_lists(rows[name].combine_chunks()) for name in ("sentences", "cues"))
@@ -145,8 +146,8 @@ def score_toxicity(
     return scored.withColumn("is_toxic", F.col("score") >= threshold)
 
 
-def _likeliest_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms with the most evidence (log-likelihood ratio) of a raised share of toxic documents, and that."""
+def _likely_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms with a raised share of toxic documents, sorted, and the evidence (log-likelihood ratio) for each."""
     all_toxic, all_clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     counts = map_portions(sample, "text", _count_terms, "term bigint, toxic bigint, clean bigint")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -154,8 +155,8 @@ def _likeliest_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
     likely = counts.where((toxic > 1) & (toxic * all_clean >= _MIN_LIFT * all_toxic * clean))
-    best = likely.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(max_cues)
-    return tuple(column.to_numpy() for column in best.toArrow().sort_by("term"))
+    cues = likely.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
+    return tuple(column.to_numpy() for column in cues)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
