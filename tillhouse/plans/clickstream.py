@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import any_row, ratio
 from tillhouse.functions.payloads import record_list, with_payload
 from tillhouse.functions.times import seconds_between
+from tillhouse.operators.grouping import aggregate_many_groups
 from tillhouse.operators.ordered import OrderedGroups, next_row, previous_row
 from tillhouse.sources.files import read_table
 from tillhouse.sources.schemas import CLICK_FIELDS, PURCHASED_LINE_FIELDS, SESSION_EVENTS
@@ -58,7 +59,7 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
 def collapse_retries(events: DataFrame) -> DataFrame:
     """One row for each set of events that differ only in their id: the lowest id, and the number of ``copies``."""
     content = SESSION_EVENTS.supplied_columns
-    groups = events.groupBy(content).agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
+    groups = aggregate_many_groups(events, content, F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
     return groups.select("event_id", *content, "copies")
 
 
